@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _month_number(mon: Column) -> Column:
-    expr = F.lit(None).cast("int")
+    expr = F.lit(None).try_cast("int")
     for i, name in reversed(list(enumerate(MONTHS, start=1))):
         expr = F.when(F.upper(mon) == name, F.lit(i)).otherwise(expr)
     return expr
@@ -38,20 +38,20 @@ def parse_dd_mon_rr(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     ok = t.rlike(_DD_MON_RR)
-    day = F.regexp_extract(t, _DD_MON_RR, 1).cast("int")
+    day = F.regexp_extract(t, _DD_MON_RR, 1).try_cast("int")
     month = _month_number(F.regexp_extract(t, _DD_MON_RR, 2))
-    yy = F.regexp_extract(t, _DD_MON_RR, 3).cast("int")
+    yy = F.regexp_extract(t, _DD_MON_RR, 3).try_cast("int")
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok & month.isNotNull(), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok & month.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_hhmm(c: Column | str) -> Column:
     """``HMM``/``HHMM`` text to minutes after midnight; NULL when malformed or out of range."""
     t = F.trim(_col(c))
     padded = F.lpad(t, 4, "0")
-    hours = F.substring(padded, 1, 2).cast("int")
-    minutes = F.substring(padded, 3, 2).cast("int")
+    hours = F.substring(padded, 1, 2).try_cast("int")
+    minutes = F.substring(padded, 3, 2).try_cast("int")
     ok = t.rlike(_HHMM) & (hours <= 23) & (minutes <= 59)
     return F.when(ok, hours * 60 + minutes)
 

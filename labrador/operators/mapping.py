@@ -9,7 +9,7 @@ result row meets at most one map row and ambiguity becomes a count, not a fan-ou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
@@ -264,22 +264,20 @@ def clone_unit_map(unit_map: DataFrame, source: str, target: str) -> DataFrame:
 def diff_unit_dictionary(before: DataFrame, after: DataFrame) -> DataFrame:
     """Insert, update and delete log between two unit dictionaries keyed by
     (laboratory, source): action, laboratory, source, old_preferred, new_preferred."""
-    b = before.select("laboratory", "source", F.col("preferred").alias("old_preferred")).distinct()
-    a = after.select("laboratory", "source", F.col("preferred").alias("new_preferred")).distinct()
-    key = (b.laboratory.eqNullSafe(a.laboratory)) & (b.source.eqNullSafe(a.source))
-    j = b.join(a, key, "full_outer")
+    b = before.select(F.col("laboratory").alias("_b_lab"), F.col("source").alias("_b_src"),
+                      F.col("preferred").alias("old_preferred")).distinct()
+    a = after.select(F.col("laboratory").alias("_a_lab"), F.col("source").alias("_a_src"),
+                     F.col("preferred").alias("new_preferred")).distinct()
+    key = F.col("_b_lab").eqNullSafe(F.col("_a_lab")) & F.col("_b_src").eqNullSafe(F.col("_a_src"))
+    j = b.withColumn("_b", F.lit(True)).join(a.withColumn("_a", F.lit(True)), key, "full_outer")
     action = (
-        F.when(b.laboratory.isNull() & b.source.isNull(), F.lit("INSERT"))
-        .when(a.laboratory.isNull() & a.source.isNull(), F.lit("DELETE"))
+        F.when(F.col("_b").isNull(), F.lit("INSERT"))
+        .when(F.col("_a").isNull(), F.lit("DELETE"))
         .when(~F.col("old_preferred").eqNullSafe(F.col("new_preferred")), F.lit("UPDATE"))
     )
     return j.select(
         action.alias("action"),
-        F.coalesce(b.laboratory, a.laboratory).alias("laboratory"),
-        F.coalesce(b.source, a.source).alias("source"),
+        F.coalesce("_b_lab", "_a_lab").alias("laboratory"),
+        F.coalesce("_b_src", "_a_src").alias("source"),
         "old_preferred", "new_preferred",
     ).filter(F.col("action").isNotNull())
-
-
-def null_safe(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

@@ -442,3 +442,113 @@ def archive_run_log(spark: SparkSession, base: str) -> DataFrame:
     return log.withColumn(
         "archived", F.coalesce(F.col("log_name").like(LOG_PATTERN), F.lit(False)) & (F.col("log_type") == LOG_TYPE) & old
     )
+
+
+# --- composed runs -------------------------------------------------------------------
+
+
+def validate_ledger(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.plans import runs
+
+    t = _t(spark, base)
+    return runs.validate_ledger(t.lab_ledger, dimensions(t))
+
+
+def process_and_route(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.plans import runs
+
+    t = _t(spark, base)
+    return runs.process_and_route(t.lab_ledger, dimensions(t), t.stored_panels)
+
+
+def study_load_readiness(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.plans import runs
+
+    t = _t(spark, base)
+    return runs.readiness(t.lab_ledger, t.enrolments, dimensions(t))
+
+
+def full_lab_load(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.plans import runs
+
+    return runs.full_load(spark, base)
+
+
+def load_one_study(spark: SparkSession, base: str, study: str = BACKFILL_STUDY) -> DataFrame:
+    from labrador.plans import runs
+
+    return runs.full_load(spark, base, study=study)
+
+
+def to_load_cells(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.plans import runs
+
+    t = _t(spark, base)
+    dims = dimensions(t)
+    rows = t.lab_ledger.filter(F.col("status").isin(config.ST_READY, config.ST_RELOAD, config.ST_UPDATE,
+                                                    config.ST_DEFERRED))
+    placed = runs.place(rows, dims, t.stored_panels, t.stored_answers)
+    from labrador.operators import cells
+
+    return cells.to_load_cells(placed.filter(F.col("status") != config.ST_ERROR), t.form_design)
+
+
+def pad_missing_repeats(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.operators import cells
+
+    t = _t(spark, base)
+    return cells.pad_missing_repeats(to_load_cells(spark, base), design.flatten_design(t.form_design))
+
+
+def pad_missing_panels(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.operators import cells
+
+    t = _t(spark, base)
+    return cells.pad_missing_panels(t.stored_panels, design.sibling_panels(t.form_design))
+
+
+def export_load_file(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the load file for the rows ready to load, in file order."""
+    from labrador.operators import cells
+    from labrador.plans import runs
+
+    lines = cells.load_file_lines(runs.export_cells(spark, base))
+    return lines.filter(~F.col("bad")).orderBy("study", "panel", "position", "slot", "sample_ts", "question",
+                                               "repeat")
+
+
+def write_load_file(spark: SparkSession, base: str) -> DataFrame:
+    """The load file of the ready rows, written under the checkpoint folder and read back."""
+    import uuid
+
+    from labrador.operators import cells
+    from labrador.plans import runs
+    from labrador.session import ensure_checkpoint_dir
+
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/load-files/{uuid.uuid4().hex}"
+    cells.write_load_file(runs.export_cells(spark, base), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def apply_load_cells(spark: SparkSession, base: str, run_ts=dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Stored answers after applying the ready rows' cells (closed rows carry the run time)."""
+    from labrador.operators import cells
+    from labrador.plans import runs
+
+    t = _t(spark, base)
+    c = runs.export_cells(spark, base).filter(F.col("kind") != "PAD_PANEL")
+    _, answers = cells.apply_cells(c, t.stored_panels, t.stored_answers, run_ts)
+    return answers
+
+
+def reconcile_loaded(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.operators import cells
+
+    t = _t(spark, base)
+    return cells.reconcile(t.lab_ledger, t.stored_panels, t.stored_answers)
+
+
+def load_correction_waves(spark: SparkSession, base: str) -> DataFrame:
+    from labrador.plans import runs
+
+    return runs.correction_waves(_t(spark, base).lab_ledger)
