@@ -152,17 +152,20 @@ def sequence_corrections(rows: DataFrame) -> DataFrame:
     """Versions of one result (status N, same result key) in record-id order.
 
     wave = position in the chain from 1, predecessor_id = the previous version, status N
-    for the first and D (deferred) for the later ones. Chains of any length are numbered
-    in buckets of record ids, so no single task holds a whole long chain.
+    for the first and D (deferred) for the later ones. A row with a NULL key column
+    matches nothing, so it is a chain of its own (wave 1). Chains of any length are
+    numbered in buckets of record ids, so no single task holds a whole long chain.
     """
-    todo = rows.filter((F.col("status") == config.ST_NEW) & _key_present(RESULT_KEY)).select(
-        "record_id", *RESULT_KEY
-    )
+    new = rows.filter(F.col("status") == config.ST_NEW)
+    todo = new.filter(_key_present(RESULT_KEY)).select("record_id", *RESULT_KEY)
     ranked = ranked_within(
         todo, RESULT_KEY, "record_id", F.floor(F.col("record_id") / RECORD_BUCKET),
         rank_name="wave", previous_name="predecessor_id",
+    ).select("record_id", "wave", "predecessor_id")
+    alone = new.filter(~_key_present(RESULT_KEY)).select(
+        "record_id", F.lit(1).alias("wave"), F.lit(None).cast("bigint").alias("predecessor_id")
     )
-    return ranked.select(
+    return ranked.unionByName(alone).select(
         "record_id", "wave", "predecessor_id",
         F.when(F.col("wave") == 1, F.lit(config.ST_NEW)).otherwise(F.lit(config.ST_DEFERRED)).alias("status"),
     )

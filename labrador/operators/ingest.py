@@ -97,6 +97,7 @@ def backfill(results: DataFrame, ledger: DataFrame, patients: DataFrame) -> Data
         lines.join(bounded_broadcast(patients.select("patient_id").distinct()), "patient_id", "left_semi")
         .join(known, "result_id", "left_anti")
         .distinct()
+        .select("result_id", "inserted_ts", "text_result", "patient_id")
     )
 
 

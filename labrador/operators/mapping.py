@@ -57,13 +57,13 @@ def count_mappings(test_map: DataFrame) -> DataFrame:
     """
     direct = direct_counts(test_map).drop("analyte")
     via = crosswalk_counts(test_crosswalk(test_map)).select(
-        "test_id", F.col("map_version").alias("_v"), F.col("via_crosswalk").alias("_via")
+        F.col("test_id").alias("_t"), F.col("map_version").alias("_v"), F.col("via_crosswalk").alias("_via")
     )
     joined = direct.join(
         F.broadcast(via),
-        (direct.test_id == via.test_id) & (direct.map_version == F.col("_v")),
+        (F.col("test_id") == F.col("_t")) & (F.col("map_version") == F.col("_v")),
         "left",
-    ).drop(via.test_id)
+    )
     return joined.select(
         "test_id", "laboratory", "map_version", "direct",
         F.when(

@@ -176,15 +176,9 @@ def fan_out_enrolments(ledger: DataFrame, enrolments: DataFrame) -> DataFrame:
         F.col("position").alias("_own_position"),
         "sample_ts", "test_id", "result",
     )
-    positions = enrolment_positions(enrolments)
-    # Only patients with more than one position can receive copies.
-    multi = (
-        positions.groupBy("patient_id", "laboratory")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .drop("_n")
-    )
-    targets = positions.join(multi, ["patient_id", "laboratory"], "left_semi")
+    # The roster is far smaller than the ledger; a hot patient's rows meet a handful of
+    # positions, broadcast when the roster fits, else split by adaptive skew handling.
+    targets = bounded_broadcast(enrolment_positions(enrolments))
     offers = placed.join(targets, ["patient_id", "laboratory"]).filter(
         ~((F.col("study") == F.col("_own_study")) & (F.col("position") == F.col("_own_position")))
     )

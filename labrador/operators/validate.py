@@ -10,7 +10,7 @@ are grouped to one row per key before they meet the ledger.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,61 +31,86 @@ def new_rows(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("status") == config.ST_NEW)
 
 
-@dataclass
 class Dimensions:
-    """Lookups shared by the validation, routing and placement jobs."""
-
-    controls: DataFrame
-    stops: DataFrame
-    placements: DataFrame
-    panel_counts: DataFrame
-    analytes: DataFrame
-    units: DataFrame
-    windows: DataFrame
-    repeats: DataFrame
-    forms: DataFrame
-    qualifiers: DataFrame
-    maps: map_ops.MapLookups
-    test_map: DataFrame
-    unit_map: DataFrame
+    """Lookups shared by the validation, routing and placement jobs.
+
+    Each lookup is derived on first use, so a job that needs one check pays only for
+    the lookups that check reads (each broadcast behind its own size check).
+    """
+
+    def __init__(self, enrolments: DataFrame, study_controls: DataFrame, test_map: DataFrame,
+                 unit_map: DataFrame, design: DataFrame):
+        self.enrolments = enrolments
+        self.study_controls = study_controls
+        self.test_map = test_map
+        self.unit_map = unit_map
+        self.design = design
 
     @classmethod
     def build(cls, enrolments: DataFrame, study_controls: DataFrame, test_map: DataFrame,
               unit_map: DataFrame, design: DataFrame) -> "Dimensions":
-        placements = design_ops.flatten_design(design)
-        forms = design.groupBy("study", "panel", "subset").agg(
-            F.countDistinct(F.when(F.col("form_active") & F.col("book_active"), F.col("form"))).alias("_forms"),
-            F.bool_or(F.col("form_active") & F.col("form_needs_time")).alias("_needs_time"),
-            F.bool_or(F.col("form_active") & F.col("book_active")).alias("_active"),
-        )
-        qualifiers = (
-            design.filter(F.col("qualifier").isNotNull())
-            .select("study", "panel", F.col("qualifier").alias("qualifying_value"))
-            .distinct()
-        )
+        return cls(enrolments, study_controls, test_map, unit_map, design)
+
+    @cached_property
+    def controls(self) -> DataFrame:
+        return bounded_broadcast(effective_controls(self.enrolments, self.study_controls))
+
+    @cached_property
+    def stops(self) -> DataFrame:
+        return bounded_broadcast(own_stop_flags(self.study_controls))
+
+    @cached_property
+    def placements(self) -> DataFrame:
+        return bounded_broadcast(design_ops.flatten_design(self.design))
+
+    @cached_property
+    def panel_counts(self) -> DataFrame:
+        return bounded_broadcast(design_ops.panel_placements(design_ops.flatten_design(self.design)))
+
+    @cached_property
+    def analytes(self) -> DataFrame:
+        return bounded_broadcast(design_ops.valid_analytes(self.design))
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return bounded_broadcast(design_ops.valid_units(self.unit_map))
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        # Grows with the roster: one row per position, joined by shuffle.
+        return enrolment_windows(self.enrolments)
+
+    @cached_property
+    def repeats(self) -> DataFrame:
         ids = F.lpad(F.regexp_replace("patient_id", r"[\s-]", ""), 7, "0")
-        repeats = (
-            enrolments.groupBy("study", ids.alias("_rp_patient"))
+        return (
+            self.enrolments.groupBy("study", ids.alias("_rp_patient"))
             .agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") > 1)
             .select("study", "_rp_patient")
         )
-        return cls(
-            controls=bounded_broadcast(effective_controls(enrolments, study_controls)),
-            stops=bounded_broadcast(own_stop_flags(study_controls)),
-            placements=bounded_broadcast(placements),
-            panel_counts=bounded_broadcast(design_ops.panel_placements(placements)),
-            analytes=bounded_broadcast(design_ops.valid_analytes(design)),
-            units=bounded_broadcast(design_ops.valid_units(unit_map)),
-            windows=enrolment_windows(enrolments),
-            repeats=repeats,
-            forms=bounded_broadcast(forms),
-            qualifiers=bounded_broadcast(qualifiers),
-            maps=map_ops.MapLookups(test_map),
-            test_map=test_map,
-            unit_map=unit_map,
+
+    @cached_property
+    def forms(self) -> DataFrame:
+        design = self.design
+        return bounded_broadcast(design.groupBy("study", "panel", "subset").agg(
+            F.countDistinct(F.when(F.col("form_active") & F.col("book_active"), F.col("form"))).alias("_forms"),
+            F.bool_or(F.col("form_active") & F.col("form_needs_time")).alias("_needs_time"),
+            F.bool_or(F.col("form_active") & F.col("book_active")).alias("_active"),
+        ))
+
+    @cached_property
+    def qualifiers(self) -> DataFrame:
+        return bounded_broadcast(
+            self.design.filter(F.col("qualifier").isNotNull())
+            .select("study", "panel", F.col("qualifier").alias("qualifying_value"))
+            .distinct()
         )
 
+    @cached_property
+    def maps(self) -> map_ops.MapLookups:
+        return map_ops.MapLookups(self.test_map)
+
 
 def with_controls(rows: DataFrame, controls: DataFrame) -> DataFrame:
     """Attach the effective controls of each row's (study, laboratory) as ``ctl_*``."""
