@@ -18,3 +18,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str, ...],
+                   how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL, keeping one copy of each key column.
+
+    Group keys such as (study, position, panel, subset) may hold a NULL that still
+    names a group; ``<=>`` keeps such rows together and is planned as an equi-join.
+    For inner, left, semi and anti joins only.
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_ns_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(F.col(f"_ns_{k}"))
+    return left.join(r, cond, how).drop(*[f"_ns_{k}" for k in keys])

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labrador.functions.dims import null_safe_join
+
 
 def ranked_within(
     df: DataFrame,
@@ -45,7 +47,8 @@ def ranked_within(
         F.lag("_last").over(w_groups).alias("_prev_last"),
     )
     w_rows = Window.partitionBy(*g, b).orderBy(order_col)
-    joined = with_bucket.join(offsets, on=[*g, b], how="inner")
+    # Group keys may hold NULLs that still name one group.
+    joined = null_safe_join(with_bucket, offsets, [*g, b], "inner")
     out = joined.withColumn(rank_name, (F.col("_offset") + F.row_number().over(w_rows)).cast("int"))
     if previous_name:
         out = out.withColumn(

@@ -28,24 +28,28 @@ NOT_INHERITED = {"stop": False, "find_visit": True}
 def effective_controls(studies: DataFrame, controls: DataFrame) -> DataFrame:
     """One row per (study, laboratory) of each study in ``studies`` (column ``study``).
 
-    Columns: study, laboratory, then the settings of the controls table.
+    Columns: study, laboratory, then the settings of the controls table. The ``ALL``
+    rows are looked up by key (study ``ALL``, and laboratory ``CDW`` for the last
+    fallback) with broadcast equi-joins against the fixed controls table.
     """
     ctl = controls.select("study", "laboratory", *SETTINGS).distinct()
-    defaults = ctl.filter(F.col("study") == config.DEFAULT_STUDY).drop("study")
-    lab_default = defaults.select("laboratory", *[F.col(s).alias(f"_lab_{s}") for s in SETTINGS])
-    base_default = defaults.filter(F.col("laboratory") == config.DEFAULT_LABORATORY).select(
-        *[F.col(s).alias(f"_base_{s}") for s in SETTINGS]
-    )
+    defaults = ctl.filter(F.col("study") == config.DEFAULT_STUDY)
+    lab_default = F.broadcast(defaults.select(
+        F.col("study").alias("_lab_study"), F.col("laboratory").alias("_lab_laboratory"),
+        *[F.col(s).alias(f"_lab_{s}") for s in SETTINGS]))
+    base_default = F.broadcast(defaults.filter(F.col("laboratory") == config.DEFAULT_LABORATORY).select(
+        F.col("study").alias("_base_study"), *[F.col(s).alias(f"_base_{s}") for s in SETTINGS]))
     wanted = studies.select("study").where(F.col("study").isNotNull()).distinct()
     wanted = wanted.filter(F.col("study") != config.DEFAULT_STUDY)
 
     own = ctl.filter(F.col("study") != config.DEFAULT_STUDY).join(
         bounded_broadcast(wanted), "study", "left_semi"
     )
-    # The default laboratory's ALL row is one fixed row, attached as a scalar subquery.
-    base = base_default.select(F.struct(*base_default.columns).alias("_b")).limit(1).scalar()
-    resolved = own.join(F.broadcast(lab_default), "laboratory", "left").select(
-        "*", *[base.getField(f"_base_{s}").alias(f"_base_{s}") for s in SETTINGS]
+    inherit_from = F.lit(config.DEFAULT_STUDY)
+    resolved = (
+        own.join(lab_default, (inherit_from == F.col("_lab_study"))
+                 & (F.col("laboratory") == F.col("_lab_laboratory")), "left")
+        .join(base_default, inherit_from == F.col("_base_study"), "left")
     )
     cols = []
     for s in SETTINGS:
@@ -55,12 +59,10 @@ def effective_controls(studies: DataFrame, controls: DataFrame) -> DataFrame:
             cols.append(F.coalesce(F.col(s), F.col(f"_lab_{s}"), F.col(f"_base_{s}")).alias(s))
     with_own = resolved.select("study", "laboratory", *cols)
 
-    studies_with_rows = own.select("study").distinct()
-    without = wanted.join(studies_with_rows, "study", "left_anti")
-    # Each study without rows of its own receives the whole, fixed set of ALL rows.
-    all_rows = defaults.agg(F.collect_list(F.struct("laboratory", *SETTINGS))).scalar()
-    copied = without.select("study", F.explode(all_rows).alias("_d")).select(
-        "study", *[F.col(f"_d.{c}").alias(c) for c in ("laboratory", *SETTINGS)]
+    # Each study without rows of its own takes every ALL row, looked up by study 'ALL'.
+    without = wanted.join(own.select("study").distinct(), "study", "left_anti")
+    copied = without.join(lab_default, inherit_from == F.col("_lab_study")).select(
+        "study", F.col("_lab_laboratory").alias("laboratory"), *[F.col(f"_lab_{s}").alias(s) for s in SETTINGS]
     )
     return with_own.unionByName(copied)
 

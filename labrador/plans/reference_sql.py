@@ -44,13 +44,13 @@ WHERE s.study NOT IN (SELECT study FROM study_controls)
 """
 
 _FLAT = """
-SELECT study, panel, subset, question AS analyte, visit,
+SELECT study, panel, subset, analyte, visit,
        min(default_repeat) AS default_repeat, min(display_order) AS display_order,
        min(visit_order) AS visit_order
 FROM form_design
 WHERE book_default AND book_active AND form_active AND question_type = 'LAB TEST'
   AND default_repeat IS NOT NULL
-GROUP BY study, panel, subset, question, visit
+GROUP BY study, panel, subset, analyte, visit
 """
 
 _ANALYTES = """
@@ -484,16 +484,16 @@ ended AS (SELECT study, position, panel, subset, sample_ts, visit FROM (
               AND gv.subset = p.subset AND gv.visit = p.visit
             WHERE p.end_ts IS NOT NULL) WHERE rn = 1),
 reuse AS (SELECT t.*, coalesce(c.v, e.visit) AS rv FROM times t
-          LEFT JOIN cur c ON c.study = t.study AND c.position = t.position AND c.panel = t.panel
+          LEFT JOIN cur c ON c.study = t.study AND c.position IS NOT DISTINCT FROM t.position AND c.panel = t.panel
             AND c.subset = t.subset AND c.sample_ts = t.sample_ts
-          LEFT JOIN ended e ON e.study = t.study AND e.position = t.position AND e.panel = t.panel
+          LEFT JOIN ended e ON e.study = t.study AND e.position IS NOT DISTINCT FROM t.position AND e.panel = t.panel
             AND e.subset = t.subset AND e.sample_ts = t.sample_ts),
 fresh AS (SELECT *, row_number() OVER (PARTITION BY study, position, panel, subset ORDER BY sample_ts) AS k
           FROM reuse WHERE rv IS NULL),
 groups AS (SELECT DISTINCT study, position, panel, subset FROM fresh),
 room AS (SELECT g.study, g.position, g.panel, g.subset, gv.visit, gv.vo,
                 coalesce((SELECT max(p.slot) FROM stored_panels p WHERE p.study = g.study
-                            AND p.position = g.position AND p.panel = g.panel AND p.subset = g.subset
+                            AND p.position IS NOT DISTINCT FROM g.position AND p.panel = g.panel AND p.subset = g.subset
                             AND p.visit = gv.visit), 0) AS top
          FROM groups g JOIN gv ON gv.study = g.study AND gv.panel = g.panel AND gv.subset = g.subset),
 cum AS (SELECT *, greatest(95 - top, 0) AS cap,
@@ -502,7 +502,7 @@ cum AS (SELECT *, greatest(95 - top, 0) AS cap,
         FROM room),
 placed AS (SELECT f.study, f.position, f.panel, f.subset, f.sample_ts, c.visit,
                   CAST(c.top + (f.k - c.before) AS INTEGER) AS slot
-           FROM fresh f LEFT JOIN cum c ON c.study = f.study AND c.position = f.position
+           FROM fresh f LEFT JOIN cum c ON c.study = f.study AND c.position IS NOT DISTINCT FROM f.position
              AND c.panel = f.panel AND c.subset = f.subset AND f.k > c.before AND f.k <= c.before + c.cap),
 outcome AS (SELECT study, position, panel, subset, sample_ts, rv AS visit, CAST(NULL AS INTEGER) AS slot
             FROM reuse WHERE rv IS NOT NULL
@@ -510,7 +510,7 @@ outcome AS (SELECT study, position, panel, subset, sample_ts, rv AS visit, CAST(
 SELECT r.record_id, o.visit, o.slot,
        CASE WHEN o.visit IS NULL THEN 'E' ELSE 'L' END AS status,
        CASE WHEN o.visit IS NULL THEN 'SubEvent Has Reached 95+.  Lab Not Loaded.' END AS reason
-FROM r JOIN outcome o ON o.study = r.study AND o.position = r.position AND o.panel = r.panel
+FROM r JOIN outcome o ON o.study = r.study AND o.position IS NOT DISTINCT FROM r.position AND o.panel = r.panel
   AND o.subset = r.subset AND o.sample_ts IS NOT DISTINCT FROM r.sample_ts
 """
 

@@ -122,12 +122,16 @@ def readiness(ledger: DataFrame, enrolments: DataFrame, dims: validate.Dimension
     return out.groupBy("study", "outcome", "reason").agg(F.count(F.lit(1)).alias("results"))
 
 
-def place(routed: DataFrame, dims: validate.Dimensions, panels: DataFrame, answers: DataFrame) -> DataFrame:
+def place(routed: DataFrame, dims: validate.Dimensions, panels: DataFrame, answers: DataFrame,
+          checkpoint: bool = True) -> DataFrame:
     """Visits, slots, documents and repeats for rows to load (L, S, W, D).
 
     Returns those rows with visit, slot, document_id and repeat set; rows that cannot
-    be placed come back with status E and a reason.
+    be placed come back with status E and a reason. The rows to place feed every
+    branch (inserts, fixed visits, updates, repeats), so they are materialised once.
     """
+    if checkpoint:
+        routed = cut_lineage(routed)
     ready = routed.filter((F.col("status") == config.ST_READY) & F.col("panel").isNotNull()
                           & F.col("subset").isNotNull())
     ready = validate.with_controls(ready, dims.controls)
@@ -148,6 +152,8 @@ def place(routed: DataFrame, dims: validate.Dimensions, panels: DataFrame, answe
         "status", F.coalesce(F.col("_st"), F.col("status"))).drop("_st").join(
         live, list(changes.DOCUMENT_KEY), "left")
     placed = ins.unionByName(upd.select(*ins.columns))
+    if checkpoint:
+        placed = cut_lineage(placed)
     ok = placed.filter(F.col("status") != config.ST_ERROR)
     ins_rep = slots.assign_insert_repeats(ok.filter(F.col("status").isin(config.ST_READY, config.ST_RELOAD)),
                                           dims.placements, panels, answers).select("record_id", "repeat")
@@ -156,9 +162,10 @@ def place(routed: DataFrame, dims: validate.Dimensions, panels: DataFrame, answe
         "record_id", "repeat", F.col("reason").alias("_rep_reason"))
     reps = ins_rep.withColumn("_rep_reason", F.lit(None).cast("string")).unionByName(upd_rep)
     out = placed.join(reps, "record_id", "left")
-    return out.withColumn("status", F.when(F.col("_rep_reason").isNotNull(), F.lit(config.ST_ERROR))
+    out = out.withColumn("status", F.when(F.col("_rep_reason").isNotNull(), F.lit(config.ST_ERROR))
                           .otherwise(F.col("status"))).withColumn(
         "reason", F.coalesce("reason", "_rep_reason")).drop("_rep_reason")
+    return cut_lineage(out) if checkpoint else out
 
 
 def load_cells(placed: DataFrame, design_rows: DataFrame, placements: DataFrame) -> DataFrame:
@@ -195,9 +202,9 @@ def number_new_rows(existing: DataFrame, new: DataFrame, run_ts) -> DataFrame:
         "created_ts", run).withColumn("modified_ts", run).drop("_g", "_key", "_n")
 
 
-def _as_ledger(df: DataFrame) -> DataFrame:
+def _as_ledger(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     cols = []
-    for c in LEDGER_COLUMNS:
+    for c in (*LEDGER_COLUMNS, *extra):
         cols.append(F.col(c) if c in df.columns else F.lit(None).alias(c))
     return df.select(*cols)
 
@@ -217,7 +224,9 @@ def full_load(spark: SparkSession, base: str, run_ts=dt.datetime(2026, 1, 1),
         observations = ingest.ingest_observations(t.lab_observations, ledger).withColumn(
             "received_ts", F.lit(None).cast("timestamp_ntz"))
         manual = ingest.manual_ledger_rows(ingest.intake_batches(t.manual_hold, t.intake_controls))
-        arrivals = _as_ledger(warehouse).unionByName(_as_ledger(observations)).unionByName(_as_ledger(manual))
+        keep = ("received_ts",)
+        arrivals = _as_ledger(warehouse, keep).unionByName(_as_ledger(observations, keep)).unionByName(
+            _as_ledger(manual, keep).withColumn("received_ts", F.col("received_ts").cast("timestamp_ntz")))
         numbered = number_new_rows(ledger, arrivals.drop("record_id", "created_ts", "modified_ts"), run_ts)
         ledger = ledger.unionByName(_as_ledger(numbered))
         filled = roster.assign_study(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)

@@ -3,13 +3,11 @@
 Adaptive execution re-plans joins and partition counts from real shuffle sizes and
 splits skewed join partitions, which matters here: one patient may hold a large share
 of all results. Checkpoints go to the folder the cluster names in
-``spark.checkpoint.dir``; a folder is chosen only when none is configured.
+``spark.checkpoint.dir``; the jobs never choose a folder of their own.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -22,7 +20,7 @@ SETTINGS = {
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
-                app_name: str = "labrador") -> SparkSession:
+                app_name: str = "labrador", checkpoint_folder: str | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,13 +28,13 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
         builder = builder.config(k, v)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    return spark
+    if checkpoint_folder:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The configured checkpoint folder, if any."""
+    """The reliable checkpoint folder the session names, if any."""
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d
@@ -44,10 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's checkpoint folder; pick a local one only when none is set."""
+    """Use the folder named by ``spark.checkpoint.dir`` (a shared, reliable store).
+
+    The jobs never pick a folder themselves: a machine-local folder would not survive
+    the loss of an executor. Callers that run locally (tests, examples) set one first.
+    """
     d = checkpoint_dir(spark)
     if not d:
-        d = tempfile.mkdtemp(prefix="labrador-checkpoints-")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running multi-stage jobs")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
@@ -56,8 +58,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and continue from there.
 
-    Long validation and routing chains build large plans; a checkpoint keeps planning
-    time flat and lets a lost executor recompute from the written files.
+    Long validation and placement chains feed one intermediate into many branches; a
+    checkpoint keeps the plan small, reads the intermediate instead of recomputing it
+    per branch, and lets a lost executor recover from written files.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
