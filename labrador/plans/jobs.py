@@ -552,3 +552,12 @@ def load_correction_waves(spark: SparkSession, base: str) -> DataFrame:
     from labrador.plans import runs
 
     return runs.correction_waves(_t(spark, base).lab_ledger)
+
+
+def grade_results(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity grade of every ledger result that has an analyte."""
+    from labrador.operators import grading
+
+    rows = _t(spark, base).lab_ledger.filter(F.col("analyte").isNotNull()).select(
+        "record_id", "analyte", "unit", "result", "normal_range")
+    return grading.grade_results(rows, grading.band_table(spark))
