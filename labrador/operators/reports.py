@@ -123,3 +123,27 @@ def archive_run_log(log: DataFrame, name_pattern: str, log_type: str, cutoff) ->
     return log.withColumn(
         "archived", F.coalesce(F.col("log_name").like(name_pattern), F.lit(False)) & (F.col("log_type") == log_type) & old
     )
+
+
+def visible_studies(studies: DataFrame, users: DataFrame, grants: DataFrame,
+                    memberships: DataFrame) -> DataFrame:
+    """Studies each user may see: (user_id, study, via).
+
+    ``studies``: study, program. ``users``: user_id, is_super. ``grants``: grantee (a user
+    or a group), study_pattern and program_pattern (SQL LIKE, either may be NULL).
+    ``memberships``: user_id, group_id. A super user sees every study; other users see
+    studies matching a grant held directly or through a group. The study list is small
+    and broadcast, so pattern matching is a broadcast nested-loop join.
+    """
+    direct = grants.select(F.col("grantee").alias("user_id"), "study_pattern", "program_pattern",
+                           F.lit("DIRECT").alias("via"))
+    grouped = memberships.join(grants, F.col("group_id") == F.col("grantee")).select(
+        "user_id", "study_pattern", "program_pattern", F.lit("GROUP").alias("via"))
+    supers = users.filter(F.coalesce(F.col("is_super"), F.lit(False))).select(
+        "user_id", F.lit("%").alias("study_pattern"), F.lit(None).cast("string").alias("program_pattern"),
+        F.lit("SUPER").alias("via"))
+    held = direct.unionByName(grouped).unionByName(supers)
+    s = bounded_broadcast(studies.select("study", "program").distinct())
+    match = F.expr("coalesce(study LIKE study_pattern, false) OR coalesce(program LIKE program_pattern, false)")
+    seen = held.join(s, match)
+    return seen.groupBy("user_id", "study").agg(F.min("via").alias("via"))
