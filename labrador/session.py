@@ -20,7 +20,8 @@ SETTINGS = {
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
-                app_name: str = "labrador", checkpoint_folder: str | None = None) -> SparkSession:
+                app_name: str = "labrador", checkpoint_folder: str | None = None,
+                conf: dict[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +31,8 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_folder:
         builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
