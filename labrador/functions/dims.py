@@ -20,6 +20,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def fits_broadcast(*sources: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when every source table has at most ``max_rows`` rows.
+
+    Lookups derived from these tables by filters, projections and aggregations are no
+    larger than their source, so one count per source bounds all of them.
+    """
+    return all(src.limit(max_rows + 1).count() <= max_rows for src in sources)
+
+
+def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:
+    """``broadcast(df)`` when its size has been bounded by ``fits_broadcast``."""
+    return F.broadcast(df) if bounded else df
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str, ...],
                    how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL equals NULL, keeping one copy of each key column.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
-from labrador.functions.dims import bounded_broadcast
+from labrador.functions.dims import bounded_broadcast, broadcast_if, fits_broadcast
 
 
 def test_crosswalk(test_map: DataFrame) -> DataFrame:
@@ -85,9 +85,13 @@ class MapLookups:
             F.countDistinct("analyte").alias("_n"), F.min("analyte").alias("_a")
         )
         cross = crosswalk_counts(test_crosswalk(test_map))
-        self.versioned = bounded_broadcast(versioned)
-        self.versionless = bounded_broadcast(versionless)
-        self.crosswalk = bounded_broadcast(cross)
+        # All three are aggregates of the test map; the crosswalk pairs tests within an
+        # equivalence class, so it is bounded by the map's rows times the class size and
+        # keeps its own check.
+        small = fits_broadcast(test_map)
+        self.versioned = broadcast_if(versioned, small)
+        self.versionless = broadcast_if(versionless, small)
+        self.crosswalk = bounded_broadcast(cross) if small else cross
 
 
 def mapped_analyte(rows: DataFrame, lookups: MapLookups, name: str = "mapped_analyte") -> DataFrame:

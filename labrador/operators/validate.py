@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
-from labrador.functions.dims import bounded_broadcast
+from labrador.functions.dims import bounded_broadcast, broadcast_if, fits_broadcast
 from labrador.functions.text import is_blank, null_safe_concat
 from labrador.operators import design as design_ops
 from labrador.operators import mapping as map_ops
@@ -51,6 +51,14 @@ class Dimensions:
               unit_map: DataFrame, design: DataFrame) -> "Dimensions":
         return cls(enrolments, study_controls, test_map, unit_map, design)
 
+    @cached_property
+    def _design_small(self) -> bool:
+        return fits_broadcast(self.design)
+
+    @cached_property
+    def _units_small(self) -> bool:
+        return fits_broadcast(self.unit_map)
+
     @cached_property
     def controls(self) -> DataFrame:
         return bounded_broadcast(effective_controls(self.enrolments, self.study_controls))
@@ -61,19 +69,19 @@ class Dimensions:
 
     @cached_property
     def placements(self) -> DataFrame:
-        return bounded_broadcast(design_ops.flatten_design(self.design))
+        return broadcast_if(design_ops.flatten_design(self.design), self._design_small)
 
     @cached_property
     def panel_counts(self) -> DataFrame:
-        return bounded_broadcast(design_ops.panel_placements(design_ops.flatten_design(self.design)))
+        return broadcast_if(design_ops.panel_placements(design_ops.flatten_design(self.design)), self._design_small)
 
     @cached_property
     def analytes(self) -> DataFrame:
-        return bounded_broadcast(design_ops.valid_analytes(self.design))
+        return broadcast_if(design_ops.valid_analytes(self.design), self._design_small)
 
     @cached_property
     def units(self) -> DataFrame:
-        return bounded_broadcast(design_ops.valid_units(self.unit_map))
+        return broadcast_if(design_ops.valid_units(self.unit_map), self._units_small)
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -93,18 +101,19 @@ class Dimensions:
     @cached_property
     def forms(self) -> DataFrame:
         design = self.design
-        return bounded_broadcast(design.groupBy("study", "panel", "subset").agg(
+        return broadcast_if(design.groupBy("study", "panel", "subset").agg(
             F.countDistinct(F.when(F.col("form_active") & F.col("book_active"), F.col("form"))).alias("_forms"),
             F.bool_or(F.col("form_active") & F.col("form_needs_time")).alias("_needs_time"),
             F.bool_or(F.col("form_active") & F.col("book_active")).alias("_active"),
-        ))
+        ), self._design_small)
 
     @cached_property
     def qualifiers(self) -> DataFrame:
-        return bounded_broadcast(
+        return broadcast_if(
             self.design.filter(F.col("qualifier").isNotNull())
             .select("study", "panel", F.col("qualifier").alias("qualifying_value"))
-            .distinct()
+            .distinct(),
+            self._design_small,
         )
 
     @cached_property
