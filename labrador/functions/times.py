@@ -77,3 +77,39 @@ def parse_iso_seconds(c: Column | str) -> Column:
 def to_minute(c: Column | str) -> Column:
     """A timestamp cut to the minute, keeping its zone-less type."""
     return F.date_trunc("minute", _col(c)).cast("timestamp_ntz")
+
+
+# Text formats of sample and report times in the feeds.
+FEED_TIME_FORMATS = ("MON_DD_YYYY_AMPM", "ISO", "YYYYMMDD", "MMDDRRHH24MI", "DD_MON_RR")
+
+
+def _pivot_year(yy: Column) -> Column:
+    """Two-digit year: 00-49 is 2000-2049, 50-99 is 1950-1999."""
+    y = yy.cast("int")
+    return F.when(y < CENTURY_PIVOT, y + 2000).otherwise(y + 1900)
+
+
+def parse_feed_time(c: Column | str, fmt: str) -> Column:
+    """Timestamp of feed time text in one of ``FEED_TIME_FORMATS``; NULL when it does not parse.
+
+    MON_DD_YYYY_AMPM: ``Jan  5 2024 10:15:30:000AM`` (milliseconds dropped);
+    ISO: ``YYYY-MM-DD HH:MI:SS`` with any fraction dropped; YYYYMMDD: the date prefix;
+    MMDDRRHH24MI: ten digits with a two-digit year; DD_MON_RR: ``05-JAN-24``.
+    """
+    c = F.trim(_col(c))
+    if fmt == "MON_DD_YYYY_AMPM":
+        m = F.regexp_extract(c, r"^([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})(?::\d{1,3})?\s*([AaPp][Mm])$", 0)
+        norm = F.regexp_replace(F.regexp_replace(m, r":\d{1,3}\s*([AaPp][Mm])$", " $1"), r"\s+", " ")
+        return F.when(m != "", F.try_to_timestamp(F.initcap(norm), F.lit("MMM d yyyy h:mm:ss a")).cast("timestamp_ntz"))
+    if fmt == "ISO":
+        return parse_iso_seconds(c)
+    if fmt == "YYYYMMDD":
+        d = F.regexp_extract(c, r"^(\d{8})", 1)
+        return F.when(d != "", F.try_to_timestamp(d, F.lit("yyyyMMdd")).cast("timestamp_ntz"))
+    if fmt == "MMDDRRHH24MI":
+        ok = c.rlike(r"^\d{10}$")
+        text = F.concat(_pivot_year(F.substring(c, 5, 2)).cast("string"), F.substring(c, 1, 4), F.substring(c, 7, 4))
+        return F.when(ok, F.try_to_timestamp(text, F.lit("yyyyMMddHHmm")).cast("timestamp_ntz"))
+    if fmt == "DD_MON_RR":
+        return parse_dd_mon_rr(c).cast("timestamp_ntz")
+    raise ValueError(f"unknown feed time format {fmt!r}")

@@ -334,3 +334,13 @@ def adapt_site_rows(rows: DataFrame, laboratory: str | None = None, study: str |
         trimmed_or_null("visit").alias("visit"),
         trimmed_or_null("qualifying_value").alias("qualifying_value"),
     )
+
+
+def normalize_feed_times(rows: DataFrame, column: str, fmt: str, target: str = "sample_ts") -> tuple[DataFrame, DataFrame]:
+    """(rows with ``target`` parsed from ``column`` in format ``fmt``, rows whose text does
+    not parse). Rows with NULL text stay in the first set with ``target`` NULL."""
+    from labrador.functions.times import parse_feed_time
+
+    parsed = rows.withColumn(target, parse_feed_time(column, fmt))
+    bad = F.col(column).isNotNull() & F.col(target).isNull()
+    return parsed.filter(~bad), parsed.filter(bad)

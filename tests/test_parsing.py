@@ -28,3 +28,40 @@ def test_parse_manual_times(spark):
     got = {r.record_id: (r.sample_ts, r.bad) for r in ingest.parse_manual_times(hold).collect()}
     for record_id, _, _, want in ROWS:
         assert got[record_id] == (want, want is None), record_id
+
+
+FEED_TIMES = [
+    ("MON_DD_YYYY_AMPM", "Jan  5 2024 10:15:30:000AM", dt.datetime(2024, 1, 5, 10, 15, 30)),
+    ("MON_DD_YYYY_AMPM", "DEC 31 2023  1:02:03:123PM", dt.datetime(2023, 12, 31, 13, 2, 3)),
+    ("ISO", "2024-03-05 07:08:09.123456", dt.datetime(2024, 3, 5, 7, 8, 9)),
+    ("YYYYMMDD", "20240305 ignored", dt.datetime(2024, 3, 5)),
+    ("MMDDRRHH24MI", "0305241730", dt.datetime(2024, 3, 5, 17, 30)),
+    ("MMDDRRHH24MI", "0305991730", dt.datetime(1999, 3, 5, 17, 30)),
+    ("MMDDRRHH24MI", "1305241730", None),
+    ("DD_MON_RR", "05-mar-24", dt.datetime(2024, 3, 5)),
+    ("ISO", "2024-02-30 00:00:00", None),
+]
+
+
+def test_feed_time_formats(spark):
+    for i, (fmt, text, want) in enumerate(FEED_TIMES):
+        rows = spark.createDataFrame([(i, text)], "id long, t string")
+        good, bad = ingest.normalize_feed_times(rows, "t", fmt)
+        got = [r.sample_ts for r in good.collect()]
+        assert got == ([want] if want is not None else []), (fmt, text)
+        assert bad.count() == (0 if want is not None else 1), (fmt, text)
+
+
+def test_site_csv_short_rows_are_good(spark, tmp_path):
+    from labrador.sources.site_files import read_site_csv
+
+    # Made-up site file: a quoted field, a short row, a long row and an unclosed quote.
+    path = tmp_path / "site.csv"
+    path.write_text('1000001,05-JAN-24,930,"Sodium, serum",140,mmol/L,135-145\n'
+                    "1000002,05-JAN-24,1000,Potassium\n"
+                    "1000003,05-JAN-24,1000,K,4.1,mmol/L,3.5-5.0,extra\n"
+                    '"1000004,05-JAN-24,1000,K,4.1\n')
+    rows, bad = read_site_csv(spark, str(path), "manual")
+    got = {r.patient_id: (r.test_name, r.result) for r in rows.collect()}
+    assert got == {"1000001": ("Sodium, serum", "140"), "1000002": ("Potassium", None)}
+    assert bad.count() == 2
