@@ -471,7 +471,7 @@ def study_load_readiness(spark: SparkSession, base: str) -> DataFrame:
 def full_lab_load(spark: SparkSession, base: str) -> DataFrame:
     from labrador.plans import runs
 
-    return runs.full_load(spark, base)
+    return runs.full_load(spark, base, requeue_rules=REQUEUE_RULES)
 
 
 def load_one_study(spark: SparkSession, base: str, study: str = BACKFILL_STUDY) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labrador import config
 from labrador.functions.ranking import ranked_within
-from labrador.operators import cells, changes, design, ingest, mapping, roster, slots, validate
+from labrador.operators import cells, changes, design, ingest, mapping, reprocess, roster, slots, validate
 from labrador.session import cut_lineage
 from labrador.sources.tables import Tables
 
@@ -52,7 +52,7 @@ def validate_ledger(ledger: DataFrame, dims: validate.Dimensions) -> DataFrame:
 
 
 def process_and_route(ledger: DataFrame, dims: validate.Dimensions, panels: DataFrame,
-                      checkpoint: bool = False) -> DataFrame:
+                      checkpoint: bool = False, route: bool = True) -> DataFrame:
     """Validate new rows, mark duplicates, then route and classify the survivors.
 
     Returns one row per changed record: record_id, status, reason, analyte, panel,
@@ -72,6 +72,9 @@ def process_and_route(ledger: DataFrame, dims: validate.Dimensions, panels: Data
         "record_id", F.lit(config.ST_DUPLICATE).alias("status"),
         F.concat(F.lit("Duplicate of record "), F.col("survivor_id").cast("string")).alias("reason"))
     deduped = apply_outcomes(after_loaded, batch)
+    if not route:
+        touched = checked.select("record_id")
+        return deduped.join(touched, "record_id", "left_semi").select(*OUTCOME_COLUMNS)
     routed = changes.route_for_review(deduped, dims.controls)
     routed = routed.withColumn("reason", F.when(F.col("status") == config.ST_ERROR,
                                                  F.lit("No review setting for study")))
@@ -209,58 +212,116 @@ def _as_ledger(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def full_load(spark: SparkSession, base: str, run_ts=dt.datetime(2026, 1, 1),
-              study: str | None = None, checkpoint: bool = True) -> DataFrame:
-    """The daily load over the tables in ``base``; returns the ledger after the run.
+# Stages each run mode performs: ingest new feed rows, enrol (re-queue, assign studies,
+# fan out), validate (with duplicates), route, and load (place, cells, merge, verify).
+MODES = {
+    "FULL": ("ingest", "enrol", "validate", "route", "load"),
+    "GET_PROC": ("ingest", "enrol", "validate"),
+    "GET_PROC_MARK": ("ingest", "enrol", "validate", "route"),
+    "WAITING": ("enrol", "validate", "route", "load"),
+    "WAIT_PROC": ("enrol", "validate"),
+    "WAIT_PROC_MARK": ("enrol", "validate", "route"),
+    "BATCH": ("load",),
+    "WAIT_PROC_MARK_LOAD": ("validate", "route", "load"),
+}
+
+
+def ingest_arrivals(t: Tables, ledger: DataFrame, run_ts) -> DataFrame:
+    """The ledger plus new rows from the warehouse feed, the observation feed and site
+    batches that reached the ledger stage, numbered after the highest record id."""
+    warehouse = ingest.take_warehouse_results(t.lab_results, ledger, t.enrolments).drop("inserted_ts")
+    observations = ingest.ingest_observations(t.lab_observations, ledger).withColumn(
+        "received_ts", F.lit(None).cast("timestamp_ntz"))
+    manual = ingest.manual_ledger_rows(ingest.intake_batches(t.manual_hold, t.intake_controls))
+    keep = ("received_ts",)
+    arrivals = _as_ledger(warehouse, keep).unionByName(_as_ledger(observations, keep)).unionByName(
+        _as_ledger(manual, keep).withColumn("received_ts", F.col("received_ts").cast("timestamp_ntz")))
+    numbered = number_new_rows(ledger, arrivals.drop("record_id", "created_ts", "modified_ts"), run_ts)
+    return ledger.unionByName(_as_ledger(numbered))
+
+
+def enrol(t: Tables, ledger: DataFrame, run_ts, requeue_rules=None, fan_out: bool = True,
+          checkpoint: bool = True) -> DataFrame:
+    """Re-queue rejects matching the rules, fill missing studies from the roster, and copy
+    results of multiply enrolled patients to positions that lack them.
+
+    The ledger after study assignment feeds the fan-out's offers, its existence check and
+    the numbering of copies, so it is materialised once."""
+    if requeue_rules:
+        hits, _ = reprocess.apply_requeue_rules(ledger, list(requeue_rules))
+        ledger = apply_outcomes(ledger, hits.drop("rule_no"), run_ts)
+    filled = roster.assign_study(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)
+    ledger = apply_outcomes(ledger, filled.filter(F.col("study").isNotNull()))
+    if checkpoint:
+        ledger = cut_lineage(ledger)
+    if not fan_out:
+        return ledger
+    copies = roster.fan_out_enrolments(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)
+    src = ledger.select([F.col(c).alias(f"_s_{c}") for c in LEDGER_COLUMNS])
+    copied = copies.join(src, copies.source_record_id == src._s_record_id).select(
+        *[(F.col(c) if c in ("study", "position", "status") else F.col(f"_s_{c}")).alias(c)
+          for c in LEDGER_COLUMNS if c not in ("record_id", "created_ts", "modified_ts")])
+    copied = copied.withColumn("analyte", F.lit(None).cast("string")).withColumn(
+        "panel", F.lit(None).cast("string")).withColumn("subset", F.lit(None).cast("string"))
+    return ledger.unionByName(_as_ledger(number_new_rows(ledger, copied.withColumn(
+        "received_ts", F.lit(None).cast("timestamp_ntz")), run_ts)))
+
+
+def load(t: Tables, dims: validate.Dimensions, routed: DataFrame, run_ts) -> DataFrame:
+    """Place the rows ready to load, build and apply their cells, and mark verified rows."""
+    placed = place(routed.filter(F.col("status").isin(config.ST_READY, config.ST_RELOAD, config.ST_UPDATE,
+                                                      config.ST_DEFERRED)), dims, t.stored_panels, t.stored_answers)
+    c = load_cells(placed, t.form_design, dims.placements)
+    new_panels, new_answers = cells.apply_cells(c, t.stored_panels, t.stored_answers, run_ts)
+    verified = cells.reconcile(placed.filter(F.col("status") != config.ST_ERROR), new_panels, new_answers)
+    after = apply_outcomes(routed, placed.select("record_id", "status", "reason", "visit"), run_ts)
+    return apply_outcomes(after, verified, run_ts)
 
-    With ``study`` set, only that study's waiting rows are processed and loaded, and
-    re-queueing and fan-out are skipped.
+
+def run_pipeline(spark: SparkSession, base: str, mode: str = "FULL", study: str | None = None,
+                 run_ts=dt.datetime(2026, 1, 1), requeue_rules=None, checkpoint: bool = True) -> DataFrame:
+    """One run over the tables in ``base`` in the given mode; returns the ledger after it.
+
+    With ``study`` set (mode WAIT_PROC_MARK_LOAD), only that study's rows are processed
+    and loaded; re-queueing and fan-out do not run.
     """
+    stages = MODES[mode]
     t = Tables(spark, base)
     dims = _dims(t)
     ledger = t.lab_ledger
-    if study is None:
-        warehouse = ingest.take_warehouse_results(t.lab_results, ledger, t.enrolments).drop("inserted_ts")
-        observations = ingest.ingest_observations(t.lab_observations, ledger).withColumn(
-            "received_ts", F.lit(None).cast("timestamp_ntz"))
-        manual = ingest.manual_ledger_rows(ingest.intake_batches(t.manual_hold, t.intake_controls))
-        keep = ("received_ts",)
-        arrivals = _as_ledger(warehouse, keep).unionByName(_as_ledger(observations, keep)).unionByName(
-            _as_ledger(manual, keep).withColumn("received_ts", F.col("received_ts").cast("timestamp_ntz")))
-        numbered = number_new_rows(ledger, arrivals.drop("record_id", "created_ts", "modified_ts"), run_ts)
-        ledger = ledger.unionByName(_as_ledger(numbered))
-        filled = roster.assign_study(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)
-        ledger = apply_outcomes(ledger, filled.filter(F.col("study").isNotNull()))
-        copies = roster.fan_out_enrolments(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)
-        src = ledger.select([F.col(c).alias(f"_s_{c}") for c in LEDGER_COLUMNS])
-        copied = copies.join(src, copies.source_record_id == src._s_record_id).select(
-            *[(F.col(c) if c in ("study", "position", "status") else F.col(f"_s_{c}")).alias(c)
-              for c in LEDGER_COLUMNS if c not in ("record_id", "created_ts", "modified_ts")])
-        copied = copied.withColumn("analyte", F.lit(None).cast("string")).withColumn(
-            "panel", F.lit(None).cast("string")).withColumn("subset", F.lit(None).cast("string"))
-        ledger = ledger.unionByName(_as_ledger(number_new_rows(ledger, copied.withColumn(
-            "received_ts", F.lit(None).cast("timestamp_ntz")), run_ts)))
-        work = ledger
-    else:
-        work = ledger.filter(F.col("study") == study)
+    if "ingest" in stages:
+        ledger = ingest_arrivals(t, ledger, run_ts)
+        if checkpoint:
+            ledger = cut_lineage(ledger)
+    if "enrol" in stages:
+        ledger = enrol(t, ledger, run_ts, requeue_rules, checkpoint=checkpoint)
+    work = ledger.filter(F.col("study") == study) if study is not None else ledger
     if checkpoint:
         work = cut_lineage(work)
-    outcomes = process_and_route(work, dims, t.stored_panels, checkpoint=checkpoint)
-    routed = apply_outcomes(work, outcomes, run_ts)
-    placed = place(routed.filter(F.col("status").isin(config.ST_READY, config.ST_RELOAD, config.ST_UPDATE,
-                                                      config.ST_DEFERRED)), dims, t.stored_panels, t.stored_answers)
-    c = load_cells(placed, t.form_design, dims.placements)
-    new_panels, new_answers = cells.apply_cells(c, t.stored_panels, t.stored_answers, run_ts)
-    verified = cells.reconcile(placed.filter(F.col("status") != config.ST_ERROR), new_panels, new_answers)
-    placed_out = placed.select("record_id", "status", "reason", "visit")
-    after = apply_outcomes(routed, placed_out, run_ts)
-    after = apply_outcomes(after, verified, run_ts)
+    if "validate" in stages:
+        outcomes = process_and_route(work, dims, t.stored_panels, checkpoint=checkpoint, route="route" in stages)
+        work = apply_outcomes(work, outcomes, run_ts)
+    if "load" in stages:
+        work = load(t, dims, work, run_ts)
+    after = work
     if study is not None:
-        after = ledger.join(after.select("record_id"), "record_id", "left_anti").unionByName(after.select(
-            *ledger.columns))
+        after = ledger.join(work.select("record_id"), "record_id", "left_anti").unionByName(
+            work.select(*ledger.columns))
     return after.select(*LEDGER_COLUMNS)
 
 
+def full_load(spark: SparkSession, base: str, run_ts=dt.datetime(2026, 1, 1),
+              study: str | None = None, checkpoint: bool = True, requeue_rules=None) -> DataFrame:
+    """The daily load over the tables in ``base``; returns the ledger after the run.
+
+    With ``study`` set, only that study's waiting rows are processed and loaded, and
+    re-queueing and fan-out are skipped.
+    """
+    if study is None:
+        return run_pipeline(spark, base, "FULL", run_ts=run_ts, requeue_rules=requeue_rules, checkpoint=checkpoint)
+    return run_pipeline(spark, base, "WAIT_PROC_MARK_LOAD", study=study, run_ts=run_ts, checkpoint=checkpoint)
+
+
 def export_cells(spark: SparkSession, base: str) -> DataFrame:
     """Load cells of the rows the ledger holds ready (L, S, W, D): placed, given repeats,
     padded with empty default repeats and with empty sibling panels of stored forms."""
