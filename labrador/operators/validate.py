@@ -347,14 +347,14 @@ def other_labs(rows: DataFrame, dims: Dimensions, analyte: str = "analyte", pane
     rows = with_controls(rows, dims.controls)
     todo = F.col(analyte).isNotNull() & F.col(panel).isNull()
     allowed = F.coalesce(F.col("ctl_load_other"), F.lit(False))
-    return (
-        rows.withColumn("other_panel", F.when(todo & allowed, F.lit(config.OTHER_LABS_PANEL)))
-        .withColumn("other_subset", F.when(todo & allowed, F.lit(config.OTHER_LABS_SUBSET)))
-        .withColumn("other_visit", F.when(todo & allowed, F.lit(config.OTHER_LABS_VISIT)))
-        .withColumn(name, F.when(todo & ~allowed, null_safe_concat(
+    return rows.withColumns({
+        "other_panel": F.when(todo & allowed, F.lit(config.OTHER_LABS_PANEL)),
+        "other_subset": F.when(todo & allowed, F.lit(config.OTHER_LABS_SUBSET)),
+        "other_visit": F.when(todo & allowed, F.lit(config.OTHER_LABS_VISIT)),
+        name: F.when(todo & ~allowed, null_safe_concat(
             F.lit("Study/Lab "), F.col("study"), F.lit("/"), F.col("laboratory"),
-            F.lit(' does not load "Other Labs".'))))
-    )
+            F.lit(' does not load "Other Labs".'))),
+    })
 
 
 # --- single checks ------------------------------------------------------------------
@@ -393,26 +393,25 @@ def validate(rows: DataFrame, dims: Dimensions) -> DataFrame:
     r = rule_double_mapped(r, dims)
     r = rule_single_panel(r, dims)
     r = place_on_panel(r, dims)
-    r = (
-        r.withColumn("panel", F.coalesce("placed_panel", "panel"))
-        .withColumn("subset", F.coalesce("placed_subset", "subset"))
-        .withColumn("visit", F.when(F.col("placed_panel").isNotNull(), F.col("placed_visit")).otherwise(F.col("visit")))
-        .drop("placed_panel", "placed_subset", "placed_visit")
-    )
+    r = r.withColumns({
+        "panel": F.coalesce("placed_panel", "panel"),
+        "subset": F.coalesce("placed_subset", "subset"),
+        "visit": F.when(F.col("placed_panel").isNotNull(), F.col("placed_visit")).otherwise(F.col("visit")),
+    }).drop("placed_panel", "placed_subset", "placed_visit")
     r = other_labs(r, dims)
-    r = (
-        r.withColumn("panel", F.coalesce("panel", "other_panel"))
-        .withColumn("subset", F.coalesce("subset", "other_subset"))
-        .withColumn("visit", F.when(F.col("other_panel").isNotNull(), F.col("other_visit")).otherwise(F.col("visit")))
-        .drop("other_panel", "other_subset", "other_visit")
-    )
+    r = r.withColumns({
+        "panel": F.coalesce("panel", "other_panel"),
+        "subset": F.coalesce("subset", "other_subset"),
+        "visit": F.when(F.col("other_panel").isNotNull(), F.col("other_visit")).otherwise(F.col("visit")),
+    }).drop("other_panel", "other_subset", "other_visit")
     r = rule_mapped(r, dims)
     r = rule_form(r, dims)
     r = map_ops.normalized_unit(r, dims.unit_map)
     r = rule_unit(r, dims)
     r = rule_qualifier(r, dims)
     reason = F.coalesce(*[F.col(c) for c in CHAIN_ORDER])
-    out = r.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNotNull(), F.lit(config.ST_ERROR)).otherwise(F.lit(config.ST_NEW))
-    )
+    out = r.withColumns({
+        "reason": reason,
+        "status": F.when(reason.isNotNull(), F.lit(config.ST_ERROR)).otherwise(F.lit(config.ST_NEW)),
+    })
     return drop_controls(out.drop(*CHAIN_ORDER, "unit_conflict"))

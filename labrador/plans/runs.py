@@ -37,12 +37,12 @@ def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, run_ts=None) -> DataF
     cols = [c for c in outcomes.columns if c != "record_id"]
     o = outcomes.select("record_id", *[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_o_hit"))
     out = ledger.join(o, "record_id", "left")
-    for c in cols:
-        out = out.withColumn(c, F.when(F.col("_o_hit"), F.col(f"_o_{c}")).otherwise(F.col(c)))
+    # One projection for all replaced columns keeps the plan shallow.
+    replaced = {c: F.when(F.col("_o_hit"), F.col(f"_o_{c}")).otherwise(F.col(c)) for c in cols}
     if run_ts is not None and "modified_ts" in ledger.columns:
-        out = out.withColumn("modified_ts", F.when(F.col("_o_hit"), F.lit(run_ts).cast("timestamp_ntz"))
-                             .otherwise(F.col("modified_ts")))
-    return out.drop(*[f"_o_{c}" for c in cols], "_o_hit")
+        replaced["modified_ts"] = F.when(F.col("_o_hit"), F.lit(run_ts).cast("timestamp_ntz")).otherwise(
+            F.col("modified_ts"))
+    return out.select(*[replaced.get(c, F.col(c)).alias(c) for c in ledger.columns])
 
 
 def validate_ledger(ledger: DataFrame, dims: validate.Dimensions) -> DataFrame:
