@@ -77,6 +77,69 @@ TWO_SIDED = {
                            (4, None, None, 120, False, "BELOW")]),
 }
 
+
+
+def _up(grade: int, lo: float | None, hi: float | None) -> tuple:
+    """Band (lo, hi]: ``lo`` None means the upper normal limit, ``hi`` None no limit."""
+    return (grade, ULN if lo is None else ABS, 1.0 if lo is None else float(lo), 0,
+            None if hi is None else ABS, None if hi is None else float(hi), 1)
+
+
+def _down(grade: int, hi: float | None, lo: float | None) -> tuple:
+    """Band [lo, hi): ``hi`` None means the lower normal limit, ``lo`` None no limit."""
+    return (grade, None if lo is None else ABS, None if lo is None else float(lo), 1,
+            LLN if hi is None else ABS, 1.0 if hi is None else float(hi), 0)
+
+
+def _between(grade: int, lo: float, hi: float) -> tuple:
+    """Band [lo, hi], both ends included."""
+    return (grade, ABS, float(lo), 1, ABS, float(hi), 1)
+
+
+# Further bands, written out per analyte: (units, side not graded, bands). Gaps between
+# bands (albumin 2.9-3, bicarbonate 15-16) and the empty magnesium grade-2 band in mg/dL
+# are kept as the grading tables define them.
+BANDS = {
+    "ALBUMIN_SERUM": [(("G/DL", "GM/DL"), "HIGH", [_down(1, None, 3), _between(2, 2.0, 2.9), _down(3, 2.0, None)]),
+                      (("G/L",), "HIGH", [_down(1, None, 30), _between(2, 20, 29), _down(3, 20, None)])],
+    "ANC": [(("1000/MM3",), "HIGH", [_down(1, 2.0, 1.5), _down(2, 1.5, 1.0), _down(3, 1.0, 0.5), _down(4, 0.5, None)]),
+            (("1000/MICROL", "K/UL"), "HIGH", [_down(2, 1.32, 1.0), _down(3, 1.0, 0.5), _down(4, 0.5, None)])],
+    "BICARB_SERUM": [(ION_UNITS, "HIGH", [_down(1, None, 16), _between(2, 11, 15), _between(3, 8, 10),
+                                          _down(4, 8, None)])],
+    "CALCIUM": [(("MG/DL",), None, [_up(1, None, 11.5), _down(1, None, 8.0), _up(2, 11.5, 12.5), _down(2, 8.0, 7.0),
+                                    _up(3, 12.5, 13.5), _down(3, 7.0, 6.0), _up(4, 13.5, None), _down(4, 6.0, None)]),
+                (("MMOL/L",), None, [_up(1, None, 2.9), _down(1, None, 2.0), _up(2, 2.9, 3.1), _down(2, 2.0, 1.75),
+                                     _up(3, 3.1, 3.4), _down(3, 1.75, 1.5), _up(4, 3.4, None), _down(4, 1.5, None)]),
+                (("MEQ/L",), None, [_up(1, None, 5.8), _down(1, None, 4.0), _up(2, 5.8, 6.2), _down(2, 4.0, 3.5),
+                                    _up(3, 6.2, 6.8), _down(3, 3.5, 3.0), _up(4, 6.8, None), _down(4, 3.0, None)])],
+    "CHOLESTEROL_TOTAL": [(("MG/DL",), "LOW", [_up(1, None, 300), _up(2, 300, 400), _up(3, 400, 500),
+                                               _up(4, 500, None)]),
+                          (("MMOL/L",), "LOW", [_up(1, None, 7.75), _up(2, 7.75, 10.34), _up(3, 10.34, 12.92),
+                                                _up(4, 12.92, None)])],
+    "INORG_PHOS": [(("MG/DL",), "HIGH", [_down(1, None, 2.5), _down(2, 2.5, 2.0), _down(3, 2.0, 1.0),
+                                         _down(4, 1.0, None)]),
+                   (("MMOL/L",), "HIGH", [_down(1, None, 0.8), _down(2, 0.8, 0.6), _down(3, 0.6, 0.3),
+                                          _down(4, 0.3, None)])],
+    "LYMPHOCYTES_ABS": [(("1000/MICROL", "K/UL"), "HIGH", [_down(3, None, None)]),
+                        (("1000/MM3",), "HIGH", [_down(1, None, 1.0), _down(2, 1.0, 0.5), _down(3, 0.5, None)])],
+    "MAGNESIUM": [(("MG/DL",), None, [_up(1, None, 3.0), _down(1, None, 1.2), _down(2, 0.9, 1.2), _up(3, 3.0, 8.0),
+                                      _down(3, 0.9, 0.7), _up(4, 8.0, None), _down(4, 0.7, None)]),
+                  (("MMOL/L",), None, [_up(1, None, 1.23), _down(1, None, 0.5), _down(2, 0.5, 0.4),
+                                       _up(3, 1.23, 3.30), _down(3, 0.4, 0.3), _up(4, 3.30, None), _down(4, 0.3, None)]),
+                  (("MEQ/L",), None, [_up(1, None, 2.46), _down(1, None, 1.0), _down(2, 1.0, 0.8), _up(3, 2.46, 6.6),
+                                      _down(3, 0.8, 0.6), _up(4, 6.6, None), _down(4, 0.6, None)])],
+    "PH": [((None,), None, [_down(1, None, 7.3), _up(1, None, 7.5), _down(3, 7.3, None), _up(3, 7.5, None)])],
+    "URIC_ACID": [(("MG/DL",), "LOW", [_up(1, None, 10.0), _up(4, 10.0, None)]),
+                  (("MMOL/L",), "LOW", [_up(1, None, 0.59), _up(4, 0.59, None)])],
+}
+for _name in ("GLUCOSE", "GLUC_FASTING", "GLUC_NONFASTING"):
+    BANDS[_name] = [
+        (("MG/DL",), None, [_up(1, None, 160), _down(1, None, 55), _up(2, 160, 250), _down(2, 55, 40),
+                            _up(3, 250, 500), _down(3, 40, 30), _up(4, 500, None), _down(4, 30, None)]),
+        (("MMOL/L",), None, [_up(1, None, 8.9), _down(1, None, 3.0), _up(2, 8.9, 13.9), _down(2, 3.0, 2.2),
+                             _up(3, 13.9, 27.8), _down(3, 2.2, 1.7), _up(4, 27.8, None), _down(4, 1.7, None)]),
+    ]
+
 BAND = StructType([
     StructField("grade", IntegerType()),
     StructField("lo_kind", StringType()), StructField("lo", DoubleType()), StructField("lo_incl", IntegerType()),
@@ -114,6 +177,9 @@ def _rows() -> list[tuple]:
                           int(bool(lo_incl)), hi_kind, float(hi) if hi is not None else (1.0 if hi_kind else None),
                           int(bool(hi_incl))))
         out += [(analyte, u, None, bands) for u in units]
+    for analyte, variants in BANDS.items():
+        for units, side, bands in variants:
+            out += [(analyte, u, side, bands) for u in units]
     return out
 
 

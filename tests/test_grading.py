@@ -33,6 +33,16 @@ CASES = [
     (18, "FIBRINOGEN", "MG/DL", "49", "200-400", "4"),
     # analytes without bands are not graded
     (19, "GLUCOSE_UNKNOWN", "MG/DL", "500", "70-110", None),
+    # inclusive ranges leave gaps that grade nothing beyond the direction check
+    (20, "ALBUMIN_SERUM", "G/DL", "2.95", "3.5-5.0", None),
+    (21, "ALBUMIN_SERUM", "G/DL", "2.9", "3.5-5.0", "2"),
+    (22, "GLUCOSE", "MG/DL", "501", "70-110", "4"),
+    (23, "GLUCOSE", "MG/DL", "54.9", "70-110", "2"),
+    (24, "PH", None, "7.2", "7.35-7.45", "3"),
+    (25, "PH", "U", "7.2", "7.35-7.45", "-1"),
+    (26, "MAGNESIUM", "MG/DL", "1.0", "1.6-2.6", None),
+    (27, "LYMPHOCYTES_ABS", "K/UL", "0.2", "1.0-4.8", "3"),
+    (28, "URIC_ACID", "MG/DL", "10.5", "3.0-7.0", "4"),
 ]
 
 
