@@ -85,13 +85,14 @@ class Dimensions:
 
     @cached_property
     def windows(self) -> DataFrame:
-        # Grows with the roster: one row per position, joined by shuffle.
-        return enrolment_windows(self.enrolments)
+        # One row per position: roster-sized, far smaller than the ledger, so broadcast
+        # when it fits; a position holding many results then never skews a shuffle.
+        return bounded_broadcast(enrolment_windows(self.enrolments))
 
     @cached_property
     def repeats(self) -> DataFrame:
         ids = F.lpad(F.regexp_replace("patient_id", r"[\s-]", ""), 7, "0")
-        return (
+        return bounded_broadcast(
             self.enrolments.groupBy("study", ids.alias("_rp_patient"))
             .agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") > 1)

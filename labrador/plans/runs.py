@@ -198,7 +198,9 @@ def number_new_rows(existing: DataFrame, new: DataFrame, run_ts) -> DataFrame:
     top = existing.agg(F.max("record_id")).scalar()
     keyed = new.withColumn("_g", F.lit(0)).withColumn(
         "_key", F.struct(F.col("laboratory"), F.col("source_id"), F.col("received_ts"), F.col("result")))
-    ranked = ranked_within(keyed, ["_g"], "_key", F.struct("laboratory", F.substring("source_id", 1, 6)),
+    # Buckets of at most about a thousand source ids each, in the order of the key, so
+    # numbering never gathers all new rows in one task.
+    ranked = ranked_within(keyed, ["_g"], "_key", F.struct("laboratory", F.substring("source_id", 1, 10)),
                            rank_name="_n")
     run = F.lit(run_ts).cast("timestamp_ntz")
     return ranked.withColumn("record_id", (F.coalesce(top, F.lit(0)) + F.col("_n")).cast("bigint")).withColumn(
