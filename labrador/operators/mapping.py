@@ -222,32 +222,43 @@ def seed_test_map(observations: DataFrame, test_map: DataFrame, laboratory: str
 
 
 def inherit_mappings(test_map: DataFrame, source_lab: str = config.WAREHOUSE_LAB,
-                     prefix_length: int = 30) -> DataFrame:
-    """Fill unmapped tests of other laboratories from ``source_lab``.
+                     target_lab: str = config.OBSERVATION_LAB, prefix_length: int = 30) -> DataFrame:
+    """Fill unmapped tests of ``target_lab`` from ``source_lab``.
 
-    A gap takes the analyte of a ``source_lab`` row of the same version with the same
-    test code and the same first ``prefix_length`` characters of the test name; failing
-    that, the single analyte its test id has through the crosswalk. One row per gap
+    A gap takes the single analyte of the ``source_lab`` rows of its map version whose
+    test name equals the gap's name cut to ``prefix_length`` characters and whose test
+    code equals its code. Failing that, source tests with the gap's exact name and code
+    lead through the crosswalk to a single analyte of that version. One row per gap
     that can be filled: test_id, laboratory, map_version, analyte, filled_by.
     """
-    gaps = test_map.filter(F.col("analyte").isNull() & (F.col("laboratory") != source_lab))
-    src = (
-        test_map.filter((F.col("laboratory") == source_lab) & F.col("analyte").isNotNull())
-        .groupBy("test_code", F.substring("test_name", 1, prefix_length).alias("_prefix"), "map_version")
+    gaps = test_map.filter(F.col("analyte").isNull() & (F.col("laboratory") == target_lab))
+    source = test_map.filter(F.col("laboratory") == source_lab)
+    by_code = (
+        source.filter(F.col("analyte").isNotNull())
+        .groupBy(F.col("test_name").alias("_s_name"), F.col("test_code").alias("_s_code"),
+                 F.col("map_version").alias("_s_version"))
         .agg(F.countDistinct("analyte").alias("_n"), F.min("analyte").alias("_by_code"))
-        .filter(F.col("_n") == 1)
-        .drop("_n")
+        .filter(F.col("_n") == 1).drop("_n")
     )
-    via = (
-        crosswalk_counts(test_crosswalk(test_map))
-        .filter(F.col("via_crosswalk") == 1)
-        .select("test_id", F.col("map_version").alias("_xv"), F.col("analyte").alias("_by_crosswalk"))
+    cross = crosswalk_counts(test_crosswalk(test_map)).select(
+        F.col("test_id").alias("_x_test"), F.col("map_version").alias("_x_version"), F.col("analyte").alias("_x_a"))
+    catalog = source.select(F.col("test_id").alias("_x_test"), F.col("test_name").alias("_c_name"),
+                            F.col("test_code").alias("_c_code")).distinct()
+    by_crosswalk = (
+        catalog.join(cross, "_x_test")
+        .groupBy("_c_name", "_c_code", "_x_version")
+        .agg(F.countDistinct("_x_a").alias("_n"), F.min("_x_a").alias("_by_crosswalk"))
+        .filter(F.col("_n") == 1).drop("_n")
     )
+    small = fits_broadcast(test_map)
     joined = (
-        gaps.withColumn("_prefix", F.substring("test_name", 1, prefix_length))
-        .join(F.broadcast(src), ["test_code", "_prefix", "map_version"], "left")
-        .join(F.broadcast(via), (gaps.test_id == via.test_id) & (gaps.map_version == F.col("_xv")), "left")
-        .drop(via.test_id)
+        gaps.join(broadcast_if(by_code, small),
+                  (F.substring("test_name", 1, prefix_length) == F.col("_s_name"))
+                  & (F.col("test_code") == F.col("_s_code")) & (F.col("map_version") == F.col("_s_version")),
+                  "left")
+        .join(broadcast_if(by_crosswalk, small),
+              (F.col("test_name") == F.col("_c_name")) & (F.col("test_code") == F.col("_c_code"))
+              & (F.col("map_version") == F.col("_x_version")), "left")
     )
     return joined.select(
         "test_id", "laboratory", "map_version",

@@ -22,6 +22,7 @@ from labrador.operators import design as design_ops
 from labrador.operators import mapping as map_ops
 from labrador.operators.controls import SETTINGS, effective_controls, own_stop_flags
 from labrador.operators.roster import enrolment_windows
+from labrador.session import cut_lineage
 
 CONTROL_PREFIX = "ctl_"
 
@@ -61,7 +62,9 @@ class Dimensions:
 
     @cached_property
     def controls(self) -> DataFrame:
-        return bounded_broadcast(effective_controls(self.enrolments, self.study_controls))
+        # Read by most rules and by routing and placement: written once to the checkpoint
+        # folder, so every branch scans a few stored rows instead of re-deriving them.
+        return bounded_broadcast(cut_lineage(effective_controls(self.enrolments, self.study_controls)))
 
     @cached_property
     def stops(self) -> DataFrame:
@@ -69,7 +72,8 @@ class Dimensions:
 
     @cached_property
     def placements(self) -> DataFrame:
-        return broadcast_if(design_ops.flatten_design(self.design), self._design_small)
+        flat = design_ops.flatten_design(self.design)
+        return broadcast_if(cut_lineage(flat) if self._design_small else flat, self._design_small)
 
     @cached_property
     def panel_counts(self) -> DataFrame:
