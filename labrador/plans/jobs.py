@@ -458,7 +458,7 @@ def process_and_route(spark: SparkSession, base: str) -> DataFrame:
     from labrador.plans import runs
 
     t = _t(spark, base)
-    return runs.process_and_route(t.lab_ledger, dimensions(t), t.stored_panels)
+    return runs.process_and_route(t.lab_ledger, dimensions(t), t.stored_panels, checkpoint=True)
 
 
 def study_load_readiness(spark: SparkSession, base: str) -> DataFrame:
