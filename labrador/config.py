@@ -1,6 +1,6 @@
 """Loading settings and fixed texts.
 
-The reason texts, blocked lists and panel names below are part of the data contract
+The reason texts, blocked lists and panel names below are part of the interface
 with the forms database and the people who read rejection reports: reports and
 re-queue rules match on them, so they are kept exactly as written (spacing included).
 Site-specific choices (institution pattern, slot cap, length limits) are plain

@@ -1 +1 @@
-"""Structured Streaming drivers of the feed ingest rules."""
+"""The feed ingest rules run as Structured Streaming jobs."""
