@@ -182,7 +182,10 @@ def fan_out_enrolments(ledger: DataFrame, enrolments: DataFrame) -> DataFrame:
     offers = placed.join(targets, ["patient_id", "laboratory"]).filter(
         ~((F.col("study") == F.col("_own_study")) & (F.col("position") == F.col("_own_position")))
     )
-    existing = ledger.select(
+    # Only positions that receive offers can already hold a copy: the ledger is narrowed
+    # to them (broadcast semi-join on the roster-sized set) before the existence check.
+    targeted = bounded_broadcast(offers.select("study", "position").distinct())
+    existing = ledger.join(targeted, ["study", "position"], "left_semi").select(
         F.col("study").alias("_s"), F.col("position").alias("_p"),
         F.col("sample_ts").alias("_t"), F.col("test_id").alias("_i"), F.col("result").alias("_r"),
     )

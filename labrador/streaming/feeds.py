@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labrador.functions.dims import null_safe_join
+from labrador.functions.dims import bounded_broadcast, null_safe_join
 from labrador.functions.text import clean_feed_patient
 from labrador.operators import ingest
 
@@ -41,10 +41,18 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _not_yet_written(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """``rows`` whose keys are not yet in the output at ``path``.
+
+    The output grows with every micro-batch; it is first narrowed to the keys of this
+    batch (a broadcast semi-join when the batch's keys fit), so it is filtered while
+    scanned rather than shuffled whole.
+    """
     done = _existing(spark, path)
     if done is None:
         return rows
-    return null_safe_join(rows, done.select(*keys).distinct(), keys, "left_anti")
+    batch_keys = bounded_broadcast(rows.select(*keys).distinct())
+    relevant = null_safe_join(done.select(*keys), batch_keys, keys, "left_semi").distinct()
+    return null_safe_join(rows, relevant, keys, "left_anti")
 
 
 def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
