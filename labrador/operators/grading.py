@@ -2,9 +2,9 @@
 
 A band says: for this analyte and unit, a value in (low, high] (each end open, closed
 or absent, and given either as an absolute number or as a multiple of the upper or
-lower normal limit) has this grade. Bands of one (analyte, unit) are gathered into one
-array and broadcast; each result is graded with array functions, so grading is a map
-over the results with no shuffle, however many results there are.
+lower normal limit) has this grade. The table holds one row per analyte with its units
+and their bands as arrays; it is broadcast and each result picks its unit's bands with
+array functions, so grading is a map over the results with no shuffle.
 
 Precedence for one result: unknown analyte or NULL indicator gives NULL; indicator
 NORMAL gives 0; a unit the analyte is not graded in gives -1; then the lowest matching
@@ -145,10 +145,11 @@ BAND = StructType([
     StructField("lo_kind", StringType()), StructField("lo", DoubleType()), StructField("lo_incl", IntegerType()),
     StructField("hi_kind", StringType()), StructField("hi", DoubleType()), StructField("hi_incl", IntegerType()),
 ])
-BAND_TABLE = StructType([
-    StructField("analyte", StringType()), StructField("unit", StringType()),
-    StructField("ungraded_side", StringType()), StructField("bands", ArrayType(BAND)),
+VARIANT = StructType([
+    StructField("unit", StringType()), StructField("ungraded_side", StringType()),
+    StructField("bands", ArrayType(BAND)),
 ])
+BAND_TABLE = StructType([StructField("analyte", StringType()), StructField("variants", ArrayType(VARIANT))])
 
 
 def _rows() -> list[tuple]:
@@ -184,8 +185,12 @@ def _rows() -> list[tuple]:
 
 
 def band_table(spark: SparkSession) -> DataFrame:
-    """The fixed band table, one row per (analyte, unit) with its bands as an array."""
-    return spark.createDataFrame(_rows(), BAND_TABLE)
+    """The fixed band table: one row per analyte with its graded units, each with the side
+    it does not grade and its bands."""
+    variants: dict[str, list] = {}
+    for analyte, unit, side, bands in _rows():
+        variants.setdefault(analyte, []).append((unit, side, bands))
+    return spark.createDataFrame(sorted(variants.items()), BAND_TABLE)
 
 
 def _end(kind: Column, value: Column, low: Column, high: Column) -> Column:
@@ -223,14 +228,13 @@ def grade_results(results: DataFrame, bands: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract("normal_range", pattern, 2), F.lit("")).try_cast("double").alias("normal_high"),
     )
     r = r.withColumn("indicator", indicator(F.col("value"), F.col("normal_low"), F.col("normal_high")))
-    known = bands.select(F.col("analyte").alias("_g_analyte")).distinct()
-    b = bands.select(F.col("analyte").alias("_b_analyte"), F.col("unit").alias("_b_unit"),
-                     "ungraded_side", "bands")
-    out = (
-        r.join(F.broadcast(known), F.col("analyte") == F.col("_g_analyte"), "left")
-        .join(F.broadcast(b), (F.col("analyte") == F.col("_b_analyte"))
-              & (F.upper(F.trim("unit")).eqNullSafe(F.col("_b_unit"))), "left")
-    )
+    b = bands.select(F.col("analyte").alias("_g_analyte"), "variants")
+    out = r.join(F.broadcast(b), F.col("analyte") == F.col("_g_analyte"), "left")
+    unit_u = F.upper(F.trim("unit"))
+    out = out.withColumn("_variant", F.try_element_at(
+        F.filter("variants", lambda x: x["unit"].eqNullSafe(unit_u)), F.lit(1)))
+    out = out.withColumns({"_b_analyte": F.col("_variant").isNotNull(),
+                           "ungraded_side": F.col("_variant.ungraded_side"), "bands": F.col("_variant.bands")})
     v, lo, hi = F.col("value"), F.col("normal_low"), F.col("normal_high")
     hit = F.array_min(F.transform(F.filter("bands", lambda x: _in_band(x, v, lo, hi)), lambda x: x["grade"]))
     wrong_side = (F.when(F.col("ungraded_side") == "LOW", v < lo)
@@ -239,10 +243,10 @@ def grade_results(results: DataFrame, bands: DataFrame) -> DataFrame:
     grade = (
         F.when(F.col("_g_analyte").isNull() | ind.isNull(), F.lit(None))
         .when(ind == "NORMAL", F.lit("0"))
-        .when(F.col("_b_analyte").isNull(), F.lit("-1"))
+        .when(~F.col("_b_analyte"), F.lit("-1"))
         .when(hit.isNotNull(), hit.cast("string"))
         .when(ind.isin("NORANG", "NONNUM"), F.lit("-1"))
         .when(F.coalesce(wrong_side, F.lit(False)), F.lit("-2"))
     )
-    return out.withColumn("grade", grade.cast("string")).drop("_g_analyte", "_b_analyte", "_b_unit",
+    return out.withColumn("grade", grade.cast("string")).drop("_g_analyte", "variants", "_variant", "_b_analyte",
                                                                 "ungraded_side", "bands")
