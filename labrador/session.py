@@ -3,13 +3,11 @@
 Adaptive execution re-plans joins and partition counts from real shuffle sizes and
 splits skewed join partitions, which matters here: one patient may hold a large share
 of all results. Checkpoints go to the folder the cluster names in
-``spark.checkpoint.dir``; only a local session without one gets a folder of its own.
+``spark.checkpoint.dir``, or to the warehouse where it names none.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -49,15 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the folder named by ``spark.checkpoint.dir`` (a shared, reliable store).
 
-    On a cluster the setting is required: a machine-local folder would not survive the
-    loss of an executor. Only a local session (one machine, ``local[...]`` master) with
-    no setting gets a fresh folder of its own.
+    Where the setting is absent, checkpoints go to a folder in the warehouse, which every
+    executor reaches as well.
     """
-    d = checkpoint_dir(spark)
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running multi-stage jobs")
-        d = tempfile.mkdtemp(prefix="labrador-checkpoints-")
+    d = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
