@@ -60,6 +60,6 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` less the rows whose text another row keeps; columns as they are."""
+    """``docs`` less the rows whose text another row keeps; rows without an id stay."""
     dropped = exact_duplicates(docs, id_column, text_column).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
     return docs.join(dropped.distinct(), F.col(id_column) == F.col("dropped_id"), "left_anti")

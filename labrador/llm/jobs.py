@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from labrador.llm.exact_duplicates import exact_duplicates
 from labrador.llm.host_reputation import judge_urls
+from labrador.llm.language_id import identify_languages, learn_languages
 from labrador.llm.mixing import mix_sources
+from labrador.llm.packing import pack_documents
 from labrador.llm.quality_rules import judge_quality
-from labrador.llm.text import word_count
+from labrador.llm.scratch import new_folder
+from labrador.llm.simhash_duplicates import simhash_duplicates
+from labrador.llm.text import id_remainder, word_count
+from labrador.llm.token_files import read_token_files, write_token_files
 from labrador.sources.tables import read_table
 
 #: Hosts, each with the start of a path, that have a verdict of their own.
@@ -48,3 +53,29 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
     return exact_duplicates(docs).join(digests, "doc_id")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits or fewer."""
+    return simhash_duplicates(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents to token files and returns what the files hold of each document."""
+    files = new_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), files)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by its text; a third of the documents is held out from learning."""
+    held_out = id_remainder("doc_id", 3) == 1
+    docs = read_table(spark, folder, "documents")
+    model = learn_languages(docs.where(~held_out).select("text", "lang"))
+    return (identify_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labrador.llm.scratch import stored
+from labrador.llm.text import word_count
 
 NEWTON_STEPS = 40
 #: Size classes per doubling of the size, and steps of the shift per copy.
@@ -114,3 +115,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, limit: int
     return (rated.join(shifts, "source_no")
             .withColumn("copies", F.size(F.filter("copies_from", lambda c: F.coalesce(c <= F.col("shift"), F.lit(False)))).cast("long"))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], share: float, limit: int = 2,
+                    id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies say, sized in words."""
+    sized = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+    copies = (mix_sources(sized, weights, share, limit).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
+    return (docs.join(copies.where("_copies > 0"), F.col(id_column).eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy"))
