@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labrador.llm.exact_duplicates import exact_duplicates
 from labrador.llm.host_reputation import judge_urls
+from labrador.llm.interpolated_lm import score_texts
 from labrador.llm.language_id import identify_languages, learn_languages
 from labrador.llm.mixing import mix_sources
 from labrador.llm.packing import pack_documents
@@ -79,3 +80,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out).select("text", "lang"))
     return (identify_languages(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the corpus; a seventh is held out from learning."""
+    held_out = id_remainder("doc_id", 7) == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return score_texts(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

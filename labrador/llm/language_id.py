@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRIGRAMS = 1 << 14
-CHUNK = 1 << 22
+CHUNK = 1 << 18
 UNDETERMINED = "und"
 #: Bytes as the classifiers see them: ASCII letters in lower case, other ASCII as a space.
 LETTERS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], dtype=np.int64)
@@ -76,7 +76,7 @@ class LanguageModel:
             for at in range(0, len(text), CHUNK):
                 chunk.append((i, text[at: at + CHUNK]))
                 held += len(chunk[-1][1])
-                if held >= CHUNK // 4:
+                if held >= CHUNK:
                     add()
                     chunk, held = [], 0
         if chunk:

@@ -152,10 +152,9 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer_f
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in unpack(batch):
-                found = np.bincount(ids, minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(np.concatenate(unpack(batch)), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         symbol = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"symbol": pa.array(symbol, pa.int64()), "n": pa.array(total[symbol], pa.int64())})
 

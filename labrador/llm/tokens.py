@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import islice
+from struct import pack
+from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
 
 MODEL_FILE = "word_bpe_49k.json"
+MARKS = b".,!?;:"
 
 
 def read_model(path: str | None = None) -> str:
@@ -24,18 +27,36 @@ def read_model(path: str | None = None) -> str:
         return f.read()
 
 
+#: Byte-level tokenizers write a byte as the character of its code, or as one from 256 on where that is not printable.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
+
+
 class WordTokenizer(dict):
     """Maps a word (bytes) to its ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, model: str, most_words: int = 1_000_000):
+    def __init__(self, model: str, most_words: int = 600_000):
         super().__init__()
         self.tokenizer, self.most_words = Tokenizer.from_str(model), most_words
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
+        bare = word.rstrip(MARKS)
+        letters = bare.decode()
+        if letters.isalpha() and letters.islower() and is_normalized("NFC", letters) and letters == letters.lower():
+            # Letters are one piece to the tokenizer, and marks after them another.
+            if bare != word:
+                out = self[bare] + self[word[len(bare):]]
+            else:
+                ids = [t.id for t in self.model.tokenize(letters if word.isascii() else word.decode("latin-1").translate(BYTE_CHARS))]
+                out = pack(f"<{len(ids)}I", *ids)
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            out = pack(f"<{len(ids)}I", *ids)
         if len(self) >= self.most_words:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, dtype="<u4").tobytes()
+            for late in list(islice(self, self.most_words // 2, None)):  # common words came early
+                del self[late]
+        self[word] = out
         return out
 
     def encode(self, text: str | None) -> bytes:
