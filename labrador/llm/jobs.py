@@ -15,6 +15,7 @@ from labrador.llm.language_id import identify_languages, learn_languages
 from labrador.llm.mixing import mix_sources
 from labrador.llm.packing import pack_documents
 from labrador.llm.quality_rules import judge_quality
+from labrador.llm.repeated_passages import without_repeated_passages
 from labrador.llm.scratch import new_folder
 from labrador.llm.simhash_duplicates import simhash_duplicates
 from labrador.llm.text import id_remainder, word_count
@@ -87,3 +88,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder("doc_id", 7) == 2
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn"))
     return score_texts(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier ones already have, in passages of 13 words and more."""
+    kept = without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
