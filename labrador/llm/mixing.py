@@ -98,7 +98,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, limit: int
     targets = stored(source_targets(sizes, weights, share, limit), "targets")
     numbers = targets.select(F.col("source").alias("name"), "source_no")
     sizes = sizes.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    tilts = _tilts(sizes, targets, limit)
+    # One row per source; written, so that Spark sees how small it is and sends it to the documents.
+    tilts = stored(_tilts(sizes, targets, limit), "tilts")
     own = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     rate = F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean_size"), F.lit(math.log(limit))))
     # The document's k-th copy is taken if the source's shift is at or above the k-th number.
@@ -109,9 +110,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, limit: int
     steps = (rated.select("source_no", "target", "size", F.explode("copies_from").alias("shift"))
              .groupBy("source_no", "target", "shift").agg(F.sum("size").alias("size")))
     taken = F.sum("size").over(Window.partitionBy("source_no").orderBy("shift"))  # a fixed number of steps per source
-    shifts = (steps.withColumn("off", F.abs(taken - F.col("target"))).groupBy("source_no", "target")
+    shifts = stored(steps.withColumn("off", F.abs(taken - F.col("target"))).groupBy("source_no", "target")
               .agg(F.min(F.struct("off", "shift")).alias("best"))
-              .select("source_no", F.when(F.col("best.off") <= F.col("target"), F.col("best.shift")).alias("shift")))
+              .select("source_no", F.when(F.col("best.off") <= F.col("target"), F.col("best.shift")).alias("shift")), "shifts")
     return (rated.join(shifts, "source_no")
             .withColumn("copies", F.size(F.filter("copies_from", lambda c: F.coalesce(c <= F.col("shift"), F.lit(False)))).cast("long"))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
