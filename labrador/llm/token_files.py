@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from labrador.llm.scratch import stored
 from labrador.llm.tokens import read_model, word_tokenizer
 
-STREAMS = 1024
+STREAMS = 2048
 #: Frequencies of a table sum to two to this power.
-SCALE = 22
+SCALE = 20
 LOWEST = np.uint64(1 << 31)  # of a state between two tokens
-CHECKPOINT_STEPS = 512
+CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 20
 
 
@@ -131,15 +131,17 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer_f
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, before = word_tokenizer(model), 0
         for batch in batches:
-            ids = [np.frombuffer(tokenizer.encode(t.as_py()) + end, "<u4") for t in batch.column("text")]
-            # Two bytes are enough for nearly all vocabularies' ids.
-            wide = any(int(i.max()) > 0xFFFF for i in ids)
-            lengths = np.array([len(i) for i in ids], np.int64)
-            at = before + np.cumsum(lengths) - lengths
-            before += int(lengths.sum())
+            data = [tokenizer.encode(t.as_py()) + end for t in batch.column("text")]
+            lengths = np.array([len(d) // 4 for d in data], np.int64)
+            ids = np.frombuffer(b"".join(data), "<u4")
+            wide = len(ids) > 0 and int(ids.max()) > 0xFFFF  # two bytes are enough for nearly all vocabularies
+            at = np.concatenate([[0], np.cumsum(lengths)])
+            packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(data), [
+                None, pa.py_buffer(at * (4 if wide else 2)), pa.py_buffer(ids.astype("<u4" if wide else "<u2"))])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "at": pa.array(at), "n": pa.array(lengths), "wide": pa.array([wide] * len(ids)),
-                "ids": pa.array([i.astype("<u4" if wide else "<u2").tobytes() for i in ids], pa.binary())})
+                "doc_id": batch.column("doc_id"), "at": pa.array(before + at[:-1]), "n": pa.array(lengths),
+                "wide": pa.array([wide] * len(data)), "ids": packed.cast(pa.binary())})
+            before += len(ids)
 
     ordered = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))

@@ -43,7 +43,7 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         bare = word.rstrip(MARKS)
         letters = bare.decode()
-        if letters.isalpha() and letters.islower() and is_normalized("NFC", letters) and letters == letters.lower():
+        if letters.isalpha() and letters == letters.lower() and (letters.isascii() or is_normalized("NFC", letters)):
             # Letters are one piece to the tokenizer, and marks after them another.
             if bare != word:
                 out = self[bare] + self[word[len(bare):]]
