@@ -23,25 +23,35 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space at its ends, tabs and line breaks included."""
+    return F.trim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
+def pad_patient(c: Column) -> Column:
+    """Patient id left-padded with zeros to 7 characters; longer ids stay whole."""
+    return F.when(F.length(c) < PATIENT_ID_WIDTH, F.lpad(c, PATIENT_ID_WIDTH, "0")).otherwise(c)
+
+
 def trimmed_or_null(c: Column | str) -> Column:
     """Trimmed text, with an empty result as NULL."""
-    return blank_to_null(F.trim(_col(c)))
+    return blank_to_null(strip(c))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for NULL or text that is empty after trimming."""
     c = _col(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (strip(c) == "")
 
 
 def clean_feed_patient(c: Column | str) -> Column:
     """Feed patient id: trimmed and left-padded with zeros to 7 characters."""
-    return F.lpad(F.trim(_col(c)), PATIENT_ID_WIDTH, "0")
+    return pad_patient(strip(c))
 
 
 def clean_enrolment_patient(c: Column | str) -> Column:
     """Enrolment patient id: dashes dropped, trimmed, left-padded with zeros to 7."""
-    return F.lpad(F.trim(F.regexp_replace(_col(c), "-", "")), PATIENT_ID_WIDTH, "0")
+    return pad_patient(strip(F.regexp_replace(_col(c), "-", "")))
 
 
 def strip_all_space_and_dashes(c: Column | str) -> Column:

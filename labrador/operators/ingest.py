@@ -133,7 +133,7 @@ def take_warehouse_results(results: DataFrame, ledger: DataFrame, enrolments: Da
 
     A line is new when no warehouse ledger row has its result id and the same trimmed
     result (NULL-safe): new ids, late lines and corrections with a changed value enter,
-    identical repeats once. Columns: the ledger feed columns plus ``inserted_ts``.
+    repeats of the same result once, whatever else differs in them. Columns: the ledger feed columns plus ``inserted_ts``.
     """
     adapted = adapt_warehouse(results).withColumn("inserted_ts", F.col("received_ts"))
     have = ledger.filter(F.col("laboratory") == config.WAREHOUSE_LAB).select(
@@ -144,8 +144,9 @@ def take_warehouse_results(results: DataFrame, ledger: DataFrame, enrolments: Da
         .join(have, (F.col("source_id") == F.col("_h_id")) & F.col("result").eqNullSafe(F.col("_h_result")),
               "left_anti")
     )
-    return taken.select("source_id", "inserted_ts", "result", *[c for c in LEDGER_FEED_COLUMNS
-                                                                if c not in ("source_id", "result")]).distinct()
+    key = ("source_id", "inserted_ts", "result")
+    rest = [c for c in LEDGER_FEED_COLUMNS if c not in key]
+    return taken.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_line")).select(*key, "_line.*")
 
 
 def first_observations(observations: DataFrame) -> DataFrame:

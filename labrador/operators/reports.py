@@ -147,3 +147,27 @@ def visible_studies(studies: DataFrame, users: DataFrame, grants: DataFrame,
     match = F.expr("coalesce(study LIKE study_pattern, false) OR coalesce(program LIKE program_pattern, false)")
     seen = held.join(s, match)
     return seen.groupBy("user_id", "study").agg(F.min("via").alias("via"))
+
+
+#: Reasons of rejected results that the run log counts on their own, as LIKE patterns.
+ERROR_CATEGORIES = {
+    "OTHER_LABS": '% does not load "Other Labs".',
+    "UNMAPPED": "Lab Test is unmapped",
+    "INVALID_RESULT": "Lab Result is invalid",
+    "STUDY_CLOSED": "Study is no longer loading labs.%",
+    "NO_EVENT": "Update Record missing its Event and Subevent",
+    "NO_LABORATORY": 'Laboratory "CDW" not defined for study.',
+    "AFTER_STUDY": "% days after Off Study Date",
+    "NO_PRESTUDY": "PreStudy Lab Date is NULL.",
+    "BEFORE_STUDY": "Lab Sample Date is less than PreStudy Lab Date + Offset",
+    "DOUBLE_MAPPED": "%double-mapped%",
+    "SLOTS_FULL": "SubEvent Has Reached 95+.  Lab Not Loaded.",
+}
+
+
+def daily_run_log(ledger: DataFrame) -> DataFrame:
+    """For each day with ledger changes, rows by status and rejected rows by category; 0 if none."""
+    counted = {s: F.col("status") == s for s in "CURAXDWE"}
+    counted |= {name: (F.col("status") == "E") & F.col("reason").like(p) for name, p in ERROR_CATEGORIES.items()}
+    days = ledger.groupBy(F.to_date("modified_ts").alias("run_date")).agg(*(F.count_if(c).alias(m) for m, c in counted.items()))
+    return days.unpivot("run_date", list(counted), "measure", "rows")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from labrador import config
 from labrador.functions.dims import bounded_broadcast, broadcast_if, fits_broadcast
-from labrador.functions.text import is_blank, null_safe_concat
+from labrador.functions.text import is_blank, null_safe_concat, pad_patient, strip, strip_all_space_and_dashes
 from labrador.operators import design as design_ops
 from labrador.operators import mapping as map_ops
 from labrador.operators.controls import SETTINGS, effective_controls, own_stop_flags
@@ -95,7 +95,7 @@ class Dimensions:
 
     @cached_property
     def repeats(self) -> DataFrame:
-        ids = F.lpad(F.regexp_replace("patient_id", r"[\s-]", ""), 7, "0")
+        ids = pad_patient(strip_all_space_and_dashes("patient_id"))
         return bounded_broadcast(
             self.enrolments.groupBy("study", ids.alias("_rp_patient"))
             .agg(F.count(F.lit(1)).alias("_n"))
@@ -161,8 +161,8 @@ def rule_study_open(rows: DataFrame, dims: Dimensions, name: str = "_r_open") ->
 
 def rule_clean_and_bound(rows: DataFrame, name: str = "_r_bound") -> DataFrame:
     reason = (
-        F.when(F.length(F.trim("result")) > config.MAX_RESULT_LENGTH, F.lit(config.REASON_RESULT_TOO_LONG))
-        .when(F.length(F.trim("normal_range")) > config.MAX_RANGE_LENGTH, F.lit(config.REASON_RANGE_TOO_LONG))
+        F.when(F.length(strip("result")) > config.MAX_RESULT_LENGTH, F.lit(config.REASON_RESULT_TOO_LONG))
+        .when(F.length(strip("normal_range")) > config.MAX_RANGE_LENGTH, F.lit(config.REASON_RANGE_TOO_LONG))
     )
     return rows.withColumn(name, reason)
 
@@ -170,7 +170,7 @@ def rule_clean_and_bound(rows: DataFrame, name: str = "_r_bound") -> DataFrame:
 def rule_repeat_enrolment(rows: DataFrame, dims: Dimensions, name: str = "_r_repeat") -> DataFrame:
     rows = with_controls(rows, dims.controls)
     rp = dims.repeats.select(F.col("study").alias("_rp_study"), "_rp_patient", F.lit(True).alias("_repeated"))
-    pid = F.lpad(F.regexp_replace("patient_id", r"[\s-]", ""), 7, "0")
+    pid = pad_patient(strip_all_space_and_dashes("patient_id"))
     out = rows.join(rp, (F.col("study") == F.col("_rp_study")) & (pid == F.col("_rp_patient")), "left")
     reason = F.when(
         F.coalesce(F.col("_repeated"), F.lit(False)) & (F.col("ctl_allow_repeat") == F.lit(False)),
@@ -190,8 +190,8 @@ def rule_required(rows: DataFrame, name: str = "_r_required") -> DataFrame:
 
 def rule_blocklists(rows: DataFrame, name: str = "_r_blocked") -> DataFrame:
     reason = (
-        F.when(F.upper(F.trim("result")).isin(*config.BLOCKED_RESULTS), F.lit(config.REASON_RESULT_INVALID))
-        .when(F.upper(F.trim("test_name")).isin(*config.BLOCKED_TESTS), F.lit(config.REASON_TEST_INVALID))
+        F.when(F.upper(strip("result")).isin(*config.BLOCKED_RESULTS), F.lit(config.REASON_RESULT_INVALID))
+        .when(F.upper(strip("test_name")).isin(*config.BLOCKED_TESTS), F.lit(config.REASON_TEST_INVALID))
     )
     return rows.withColumn(name, reason)
 
@@ -287,7 +287,7 @@ def rule_form(rows: DataFrame, dims: Dimensions, panel: str = "panel", subset: s
 
 def rule_unit(rows: DataFrame, dims: Dimensions, unit: str = "unit", name: str = "_r_unit") -> DataFrame:
     vu = dims.units.select(F.col("value").alias("_vu"), F.lit(True).alias("_vu_ok"))
-    out = rows.join(vu, F.trim(F.col(unit)) == F.col("_vu"), "left")
+    out = rows.join(vu, strip(F.col(unit)) == F.col("_vu"), "left")
     reason = F.when(~is_blank(unit) & F.col("_vu_ok").isNull(), F.lit(config.REASON_INVALID_UNIT))
     return out.withColumn(name, reason).drop("_vu", "_vu_ok")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from labrador import config
 from labrador.operators import changes, design, ingest, mapping, reports, reprocess, roster, slots, validate
 from labrador.operators.controls import effective_controls as _effective_controls
+from labrador.sources import extracts
 from labrador.sources.tables import Tables
 
 # Settings of the daily run.
@@ -432,6 +433,30 @@ def order_positions(spark: SparkSession, base: str) -> DataFrame:
     return reports.order_positions(_t(spark, base).enrolments)
 
 
+def daily_run_log(spark: SparkSession, base: str) -> DataFrame:
+    return reports.daily_run_log(_t(spark, base).lab_ledger)
+
+
+def _delivered(spark: SparkSession, base: str, file: str) -> DataFrame:
+    """Lines of a delivered file, without their header."""
+    return _t(spark, base).delivered_lines.where((F.col("file") == file) & (F.col("line_no") > 1))
+
+
+def load_result_files(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered result lines as typed results, damaged ones marked and empty."""
+    return extracts.parse_results(_delivered(spark, base, "RESULTS").select("line_id", "line"))
+
+
+def read_registry_extracts(spark: SparkSession, base: str) -> DataFrame:
+    """The hospital registry: each protocol's patients with its title and the patient's record."""
+    protocols, members, patients = (read(_delivered(spark, base, file)).distinct() for file, read in (
+        ("PROTOCOLS", extracts.read_protocols), ("PROTOCOL_PATIENTS", extracts.read_protocol_patients), ("PATIENTS", extracts.read_patients)))
+    created = patients.groupBy("patient_id").agg(F.min("created_ts").alias("created_ts"))
+    titles = protocols.groupBy("protocol").agg(F.min("title").alias("title"))
+    return members.join(titles, "protocol", "left").join(created, "patient_id", "left").select(
+        "protocol", "title", "patient_id", "record_number", "listed_name", "created_ts")
+
+
 def archive_run_log(spark: SparkSession, base: str) -> DataFrame:
     """The run log derived from the ledger, split by the retention rule: entries older than
     the retention period before the latest entry are archived."""
