@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from labrador.llm.scratch import stored
 from labrador.llm.tokens import read_model, word_tokenizer
 
-STREAMS = 2048
+STREAMS = 4096
 #: Frequencies of a table sum to two to this power.
 SCALE = 20
 LOWEST = np.uint64(1 << 31)  # of a state between two tokens
 CHECKPOINT_STEPS = 256
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 21
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -138,14 +138,17 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer_f
             at = np.concatenate([[0], np.cumsum(lengths)])
             packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(data), [
                 None, pa.py_buffer(at * (4 if wide else 2)), pa.py_buffer(ids.astype("<u4" if wide else "<u2"))])
+            # The batch's token counts ride on its first row, so that counting need not read the ids again.
+            counts = np.bincount(ids).astype("<u4").tobytes()
             yield pa.RecordBatch.from_pydict({
+                "counts": pa.array(([counts] + [None] * len(data))[: len(data)], pa.binary()),
                 "doc_id": batch.column("doc_id"), "at": pa.array(before + at[:-1]), "n": pa.array(lengths),
                 "wide": pa.array([wide] * len(data)), "ids": packed.cast(pa.binary())})
             before += len(ids)
 
     ordered = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    tokens = stored(ordered.mapInArrow(encode, "doc_id long, at long, n long, wide boolean, ids binary")
+    tokens = stored(ordered.mapInArrow(encode, "counts binary, doc_id long, at long, n long, wide boolean, ids binary")
                     .withColumn("part", F.spark_partition_id()), "token-ids", compression="zstd")
 
     def unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -154,13 +157,15 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer_f
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.concatenate(unpack(batch)), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+            for counts in batch.column("counts"):
+                found = np.frombuffer(counts.as_py(), "<u4").astype(np.int64)
+                longer, shorter = (found, total) if len(found) > len(total) else (total, found)
+                longer[: len(shorter)] += shorter
+                total = longer
         symbol = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"symbol": pa.array(symbol, pa.int64()), "n": pa.array(total[symbol], pa.int64())})
 
-    counted = tokens.select("ids", "wide").mapInArrow(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).collect()  # the vocabulary
+    counted = tokens.where("counts is not null").select("counts").mapInArrow(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).collect()  # the vocabulary
     counts = np.zeros(max((r["symbol"] for r in counted), default=-1) + 1, np.int64)
     for r in counted:
         counts[r["symbol"]] = r["n"]
