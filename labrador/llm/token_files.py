@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2, tokenizer_f
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, before = word_tokenizer(model), 0
+        tokenizer, before = word_tokenizer(model, 1_000_000), 0
         for batch in batches:
             data = [tokenizer.encode(t.as_py()) + end for t in batch.column("text")]
             lengths = np.array([len(d) // 4 for d in data], np.int64)

@@ -43,12 +43,15 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         bare = word.rstrip(MARKS)
         letters = bare.decode()
-        if letters.isalpha() and letters == letters.lower() and (letters.isascii() or is_normalized("NFC", letters)):
+        if word.isalpha() and word.islower():  # the usual case, in ASCII
+            ids = [t.id for t in self.model.tokenize(letters)]
+            out = pack(f"<{len(ids)}I", *ids)
+        elif letters.isalpha() and letters == letters.lower() and (letters.isascii() or is_normalized("NFC", letters)):
             # Letters are one piece to the tokenizer, and marks after them another.
             if bare != word:
                 out = self[bare] + self[word[len(bare):]]
             else:
-                ids = [t.id for t in self.model.tokenize(letters if word.isascii() else word.decode("latin-1").translate(BYTE_CHARS))]
+                ids = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARS))]
                 out = pack(f"<{len(ids)}I", *ids)
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
@@ -68,6 +71,6 @@ class WordTokenizer(dict):
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(model: str) -> WordTokenizer:
-    """One tokenizer per process, so that tasks share the words seen."""
-    return WordTokenizer(model)
+def word_tokenizer(model: str, most_words: int = 600_000) -> WordTokenizer:
+    """One tokenizer per process, so that tasks share the words seen; a word takes about 200 bytes."""
+    return WordTokenizer(model, most_words)
