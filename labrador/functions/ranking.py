@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labrador.functions.dims import null_safe_join
+from labrador.session import cut_lineage
 
 
 def ranked_within(
@@ -55,3 +56,19 @@ def ranked_within(
             previous_name, F.coalesce(F.lag(order_col).over(w_rows), F.col("_prev_last"))
         )
     return out.drop(b, "_offset", "_prev_last")
+
+
+def numbered(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number all rows from ``after`` + 1 in ``order``, without gaps.
+
+    Rows are sorted by ranges. Each row's place in its range is written down, then the sizes
+    of the ranges before it (one figure per partition) are added.
+    """
+    placed = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_at", 33)).withColumn("_at", F.col("_at") % (1 << 33))
+    starts = []
+    for r in sorted(placed.groupBy("_range").count().collect()):
+        starts.append((r["_range"], after))
+        after += r["count"]
+    starts = df.sparkSession.createDataFrame(starts, "_range long, _start long")
+    return placed.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + F.col("_at") + 1).drop("_range", "_at", "_start")

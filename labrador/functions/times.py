@@ -6,6 +6,8 @@ instead of failing the run. Sample times are kept to the minute.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def zoneless(moment: dt.datetime | str) -> Column:
+    """A given time as a literal without a zone, whatever the session's zone is."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def _month_number(mon: Column) -> Column:
     expr = F.lit(None).try_cast("int")
     for i, name in reversed(list(enumerate(MONTHS, start=1))):
@@ -70,13 +77,13 @@ def combine_date_minutes(day: Column, minutes: Column) -> Column:
 def parse_iso_seconds(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MI:SS[.ffffff]`` text to a timestamp with the fraction dropped."""
     t = F.regexp_replace(F.trim(_col(c)), r"\.\d*$", "")
-    ts = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), ts.cast("timestamp_ntz"))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), t.try_cast("timestamp_ntz"))
 
 
 def to_minute(c: Column | str) -> Column:
     """A timestamp cut to the minute, keeping its zone-less type."""
-    return F.date_trunc("minute", _col(c)).cast("timestamp_ntz")
+    c, none = _col(c).cast("timestamp_ntz"), F.lit(0)
+    return c - F.make_dt_interval(none, none, none, F.extract(F.lit("SECOND"), c))
 
 
 # Text formats of sample and report times in the feeds.
@@ -104,12 +111,11 @@ def parse_feed_time(c: Column | str, fmt: str) -> Column:
     if fmt == "ISO":
         return parse_iso_seconds(c)
     if fmt == "YYYYMMDD":
-        d = F.regexp_extract(c, r"^(\d{8})", 1)
-        return F.when(d != "", F.try_to_timestamp(d, F.lit("yyyyMMdd")).cast("timestamp_ntz"))
+        return F.regexp_replace(c, r"^(\d{4})(\d\d)(\d\d).*$", "$1-$2-$3").try_cast("timestamp_ntz")
     if fmt == "MMDDRRHH24MI":
         ok = c.rlike(r"^\d{10}$")
-        text = F.concat(_pivot_year(F.substring(c, 5, 2)).cast("string"), F.substring(c, 1, 4), F.substring(c, 7, 4))
-        return F.when(ok, F.try_to_timestamp(text, F.lit("yyyyMMddHHmm")).cast("timestamp_ntz"))
+        text = F.concat(_pivot_year(F.substring(c, 5, 2)).cast("string"), F.regexp_replace(c, r"^(..)(..)..(..)(..)$", "-$1-$2 $3:$4:00"))
+        return F.when(ok, text.try_cast("timestamp_ntz"))
     if fmt == "DD_MON_RR":
         return parse_dd_mon_rr(c).cast("timestamp_ntz")
     raise ValueError(f"unknown feed time format {fmt!r}")

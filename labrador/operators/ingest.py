@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from labrador import config
 from labrador.functions.dims import bounded_broadcast
 from labrador.functions.text import clean_enrolment_patient, clean_feed_patient, trimmed_or_null
-from labrador.functions.times import combine_date_minutes, parse_dd_mon_rr, parse_hhmm, parse_iso_seconds, to_minute
+from labrador.functions.times import combine_date_minutes, parse_dd_mon_rr, parse_hhmm, parse_iso_seconds, to_minute, zoneless
 
 LEDGER_FEED_COLUMNS = (
     "source_id", "patient_id", "sample_ts", "laboratory", "test_id", "test_code", "test_name",
@@ -55,7 +55,7 @@ def take_new_results(results: DataFrame, enrolments: DataFrame, cutoff,
     Patients without lines up to the cutoff take everything if they are enrolled at an
     eligible institution; other patients are skipped. Repeated lines count once.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = zoneless(cutoff)
     lines = results.select(
         "result_id", "inserted_ts", "text_result", clean_feed_patient("patient_id").alias("patient_id")
     )
@@ -120,7 +120,7 @@ def adapt_warehouse(results: DataFrame) -> DataFrame:
 
 def advance_feed_watermark(results: DataFrame, previous) -> DataFrame:
     """The global feed mark moved to the newest insert time after ``previous``."""
-    prev = F.lit(previous).cast("timestamp_ntz")
+    prev = zoneless(previous)
     newer = results.filter(F.col("inserted_ts") > prev)
     return newer.agg(
         F.coalesce(F.max("inserted_ts"), prev).alias("mark"),

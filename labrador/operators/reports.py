@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labrador import config
+from labrador.functions.times import zoneless
 from labrador.functions.dims import bounded_broadcast
 from labrador.functions.text import clean_feed_patient, like_any
 from labrador.operators.changes import DOCUMENT_KEY
@@ -15,7 +16,7 @@ from labrador.operators.design import active_default_rows
 
 def run_summary(ledger: DataFrame, start, end) -> DataFrame:
     """Per status, rows changed in [start, end) and how many of them carry a reason."""
-    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    s, e = zoneless(start), zoneless(end)
     rows = ledger.filter((F.col("modified_ts") >= s) & (F.col("modified_ts") < e))
     return rows.groupBy("status").agg(
         F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rows_with_reason")
@@ -119,7 +120,7 @@ def run_log(ledger: DataFrame) -> DataFrame:
 def archive_run_log(log: DataFrame, name_pattern: str, log_type: str, cutoff) -> DataFrame:
     """The log with ``archived`` true for entries of ``log_type`` whose name matches the
     pattern and that were logged before ``cutoff``."""
-    old = F.col("logged_ts") < F.lit(cutoff).cast("timestamp_ntz")
+    old = F.col("logged_ts") < zoneless(cutoff)
     return log.withColumn(
         "archived", F.coalesce(F.col("log_name").like(name_pattern), F.lit(False)) & (F.col("log_type") == log_type) & old
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
+from labrador.functions.times import zoneless
 
 
 def _match(study_pat: str, reason_pat: str, patient_pat: str) -> Column:
@@ -52,18 +53,26 @@ class RequeueRule:
     cycle: str  # 'O' one-time, 'R' recurring
 
 
-def apply_requeue_rules(ledger: DataFrame, rules: list[RequeueRule]) -> tuple[DataFrame, list[RequeueRule]]:
-    """Rows re-queued by the first matching rule (record_id, status, reason, rule_no), and
-    the rules left afterwards: one-time rules that matched are consumed."""
-    rule_no = F.lit(None).cast("int")
-    for i, r in reversed(list(enumerate(rules, start=1))):
-        rule_no = F.when(_match(r.study, r.reason, r.patient), F.lit(i)).otherwise(rule_no)
-    rows = ledger.filter(F.col("status") == config.ST_ERROR).withColumn("rule_no", rule_no)
-    hits = rows.filter(F.col("rule_no").isNotNull()).select(
+def _rule_no(rules: list[RequeueRule]) -> Column:
+    """Number of the first rule that matches a row, from 1; NULL if none does."""
+    return F.coalesce(*(F.when(_match(r.study, r.reason, r.patient), F.lit(i)) for i, r in enumerate(rules, start=1)), F.lit(None).cast("int"))
+
+
+def apply_requeue_rules(ledger: DataFrame, rules: list[RequeueRule]) -> DataFrame:
+    """Rejected rows re-queued by the first matching rule (record_id, status, reason,
+    rule_no). ``remaining_rules`` tells which rules are left afterwards."""
+    rows = ledger.filter(F.col("status") == config.ST_ERROR).withColumn("rule_no", _rule_no(rules))
+    return rows.filter(F.col("rule_no").isNotNull()).select(
         "record_id", F.lit(config.ST_NEW).alias("status"),
         F.concat(F.lit(config.REQUEUE_PREFIX), F.col("reason")).alias("reason"), "rule_no",
     )
-    return hits, rules
+
+
+def requeued(ledger: DataFrame, rules: list[RequeueRule], run_ts) -> DataFrame:
+    """The whole ledger with the rejected rows that match a rule set back to new."""
+    hit = (F.col("status") == config.ST_ERROR) & _rule_no(rules).isNotNull()
+    new = {"status": F.lit(config.ST_NEW), "reason": F.concat(F.lit(config.REQUEUE_PREFIX), F.col("reason")), "modified_ts": zoneless(run_ts)}
+    return ledger.select(*(F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in ledger.columns))
 
 
 def consumed_rules(ledger: DataFrame, rules: list[RequeueRule]) -> DataFrame:
@@ -76,7 +85,7 @@ def consumed_rules(ledger: DataFrame, rules: list[RequeueRule]) -> DataFrame:
 def remaining_rules(ledger: DataFrame, rules: list[RequeueRule]) -> list[RequeueRule]:
     """The rule table after a run: recurring rules, and one-time rules that matched nothing."""
     row = consumed_rules(ledger, rules).first()
-    return [r for i, r in enumerate(rules, start=1) if r.cycle != "O" or not row[f"r{i}"]]
+    return [r for i, r in enumerate(rules, start=1) if r.cycle.upper() != "O" or not row[f"r{i}"]]
 
 
 def recheck_unmapped(ledger: DataFrame, test_map: DataFrame) -> DataFrame:

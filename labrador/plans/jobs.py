@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from labrador import config
 from labrador.operators import changes, design, ingest, mapping, reports, reprocess, roster, slots, validate
 from labrador.operators.controls import effective_controls as _effective_controls
+from labrador.session import new_folder
 from labrador.sources import extracts
 from labrador.sources.tables import Tables
 
@@ -390,8 +391,7 @@ def requeue_errors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_requeue_rules(spark: SparkSession, base: str) -> DataFrame:
-    hits, _ = reprocess.apply_requeue_rules(_t(spark, base).lab_ledger, list(REQUEUE_RULES))
-    return hits
+    return reprocess.apply_requeue_rules(_t(spark, base).lab_ledger, list(REQUEUE_RULES))
 
 
 def recheck_unmapped(spark: SparkSession, base: str) -> DataFrame:
@@ -483,7 +483,9 @@ def process_and_route(spark: SparkSession, base: str) -> DataFrame:
     from labrador.plans import runs
 
     t = _t(spark, base)
-    return runs.process_and_route(t.lab_ledger, dimensions(t), t.stored_panels, checkpoint=True)
+    is_open = F.col("status").isin(*runs.OPEN)
+    rows = runs.process_and_route(t.lab_ledger.filter(is_open), t.lab_ledger.filter(~is_open), dimensions(t), t.stored_panels)
+    return rows.select(*runs.OUTCOME_COLUMNS)
 
 
 def study_load_readiness(spark: SparkSession, base: str) -> DataFrame:
@@ -494,15 +496,17 @@ def study_load_readiness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def full_lab_load(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger after the daily load. The load's tables lie in a new folder of their own."""
     from labrador.plans import runs
 
-    return runs.full_load(spark, base, requeue_rules=REQUEUE_RULES)
+    return runs.run_pipeline(_t(spark, base), new_folder(spark, "daily-loads"), requeue_rules=REQUEUE_RULES).lab_ledger
 
 
 def load_one_study(spark: SparkSession, base: str, study: str = BACKFILL_STUDY) -> DataFrame:
+    """The ledger after processing and loading the waiting results of one study."""
     from labrador.plans import runs
 
-    return runs.full_load(spark, base, study=study)
+    return runs.run_pipeline(_t(spark, base), new_folder(spark, "study-loads"), "WAIT_PROC_MARK_LOAD", study).lab_ledger
 
 
 def to_load_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -544,13 +548,10 @@ def export_load_file(spark: SparkSession, base: str) -> DataFrame:
 
 def write_load_file(spark: SparkSession, base: str) -> DataFrame:
     """The load file of the ready rows, written under the checkpoint folder and read back."""
-    import uuid
-
     from labrador.operators import cells
     from labrador.plans import runs
-    from labrador.session import ensure_checkpoint_dir
 
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/load-files/{uuid.uuid4().hex}"
+    path = new_folder(spark, "load-files")
     cells.write_load_file(runs.export_cells(spark, base), path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
@@ -573,10 +574,15 @@ def reconcile_loaded(spark: SparkSession, base: str) -> DataFrame:
     return cells.reconcile(t.lab_ledger, t.stored_panels, t.stored_answers)
 
 
-def load_correction_waves(spark: SparkSession, base: str) -> DataFrame:
+def load_correction_waves(spark: SparkSession, base: str, run_ts=dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Load all waiting results, chains of corrections included: the stored answers that this
+    adds or ends. Of a chain, the last version stays current."""
     from labrador.plans import runs
 
-    return runs.correction_waves(_t(spark, base).lab_ledger)
+    t = _t(spark, base)
+    waiting = t.lab_ledger.filter(F.col("status").isin(*runs.WAITING))
+    _, after = runs.load(t, dimensions(t), waiting, run_ts, new_folder(spark, "correction-loads"))
+    return after.stored_answers.exceptAll(t.stored_answers)
 
 
 def grade_results(spark: SparkSession, base: str) -> DataFrame:

@@ -1,21 +1,24 @@
 """Composed runs: the daily load and its parts.
 
-``full_load`` runs roster -> ingest -> enrolment -> validation -> duplicates and routing
+``run_pipeline`` runs roster -> ingest -> enrolment -> validation -> duplicates and routing
 -> placement -> load cells -> merge -> verification. Every stage is a DataFrame
-transformation; the plan is cut with a reliable checkpoint after validation and after
-routing so that planning stays fast and a lost executor recomputes from written data.
-Each stage only ever touches rows that are still pending, as in the source system.
+transformation; plans are cut with reliable checkpoints, so that planning stays fast and a
+lost executor recomputes from written data. The ledger is split once: open rows pass
+through the stages, settled rows are compared with and joined to them again at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labrador import config
-from labrador.functions.ranking import ranked_within
+from labrador.functions.ranking import numbered
+from labrador.functions.times import zoneless
 from labrador.operators import cells, changes, design, ingest, mapping, reprocess, roster, slots, validate
 from labrador.session import cut_lineage
 from labrador.sources.tables import Tables
@@ -32,17 +35,18 @@ def _dims(t: Tables) -> validate.Dimensions:
     return validate.Dimensions.build(t.enrolments, t.study_controls, t.test_map, t.unit_map, t.form_design)
 
 
-def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, run_ts=None) -> DataFrame:
-    """The ledger with the columns present in ``outcomes`` replaced for its record ids."""
+def apply_outcomes(rows: DataFrame, outcomes: DataFrame, run_ts=None) -> DataFrame:
+    """``rows`` with the columns present in ``outcomes`` replaced for its record ids. With
+    ``run_ts``, rows whose values change get it as their modified time."""
     cols = [c for c in outcomes.columns if c != "record_id"]
     o = outcomes.select("record_id", *[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_o_hit"))
-    out = ledger.join(o, "record_id", "left")
+    out = rows.join(o, "record_id", "left")
     # One projection for all replaced columns keeps the plan shallow.
     replaced = {c: F.when(F.col("_o_hit"), F.col(f"_o_{c}")).otherwise(F.col(c)) for c in cols}
-    if run_ts is not None and "modified_ts" in ledger.columns:
-        replaced["modified_ts"] = F.when(F.col("_o_hit"), F.lit(run_ts).cast("timestamp_ntz")).otherwise(
-            F.col("modified_ts"))
-    return out.select(*[replaced.get(c, F.col(c)).alias(c) for c in ledger.columns])
+    if run_ts is not None:
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in cols))
+        replaced["modified_ts"] = F.when(F.col("_o_hit") & ~same, zoneless(run_ts)).otherwise(F.col("modified_ts"))
+    return out.select(*[replaced.get(c, F.col(c)).alias(c) for c in rows.columns])
 
 
 def validate_ledger(ledger: DataFrame, dims: validate.Dimensions) -> DataFrame:
@@ -51,41 +55,26 @@ def validate_ledger(ledger: DataFrame, dims: validate.Dimensions) -> DataFrame:
     return checked.select(*OUTCOME_COLUMNS)
 
 
-def process_and_route(ledger: DataFrame, dims: validate.Dimensions, panels: DataFrame,
-                      checkpoint: bool = False, route: bool = True) -> DataFrame:
+def process_and_route(todo: DataFrame, settled: DataFrame, dims: validate.Dimensions, panels: DataFrame,
+                      run_ts=None, route: bool = True) -> DataFrame:
     """Validate new rows, mark duplicates, then route and classify the survivors.
 
-    Returns one row per changed record: record_id, status, reason, analyte, panel,
-    subset, visit, unit. Statuses: E, X (reason names the matched record), A, R, L,
-    W, S or D.
+    ``todo`` holds the rows to process (status N, D or R) and comes back whole, with the
+    statuses E, X (the reason names the matched record), A, R, L, W, S or D. ``settled``
+    holds all other ledger rows; they are only compared with.
     """
-    checked = validate_ledger(ledger, dims)
-    if checkpoint:
-        checked = cut_lineage(checked)
-    merged = apply_outcomes(ledger, checked)
-    loaded = changes.mark_loaded_duplicates(merged).select(
-        "record_id", F.col("match_id").alias("_match"))
-    after_loaded = apply_outcomes(
-        merged, loaded.select("record_id", F.lit(config.ST_DUPLICATE).alias("status"),
-                              F.concat(F.lit("Duplicate of record "), F.col("_match").cast("string")).alias("reason")))
-    batch = changes.mark_batch_duplicates(after_loaded).select(
-        "record_id", F.lit(config.ST_DUPLICATE).alias("status"),
-        F.concat(F.lit("Duplicate of record "), F.col("survivor_id").cast("string")).alias("reason"))
-    deduped = apply_outcomes(after_loaded, batch)
+    checked = cut_lineage(apply_outcomes(todo, validate_ledger(todo, dims), run_ts))
+    repeats = changes.mark_loaded_duplicates(settled, checked).withColumnRenamed("match_id", "_of")
+    fresh = checked.join(repeats, "record_id", "left_anti")
+    repeats = repeats.unionByName(changes.mark_batch_duplicates(fresh).withColumnRenamed("survivor_id", "_of"))
+    deduped = apply_outcomes(checked, repeats.select(
+        "record_id", "status", F.concat(F.lit("Duplicate of record "), F.col("_of").cast("string")).alias("reason")), run_ts)
     if not route:
-        touched = checked.select("record_id")
-        return deduped.join(touched, "record_id", "left_semi").select(*OUTCOME_COLUMNS)
-    routed = changes.route_for_review(deduped, dims.controls)
-    routed = routed.withColumn("reason", F.when(F.col("status") == config.ST_ERROR,
-                                                 F.lit("No review setting for study")))
-    after_route = apply_outcomes(deduped, routed)
-    if checkpoint:
-        after_route = cut_lineage(after_route)
-    just_routed = after_route.join(routed.select("record_id"), "record_id", "left_semi")
-    classified = changes.classify_changes(just_routed, panels)
-    final = apply_outcomes(after_route, classified)
-    touched = checked.select("record_id").unionByName(routed.select("record_id")).distinct()
-    return final.join(touched, "record_id", "left_semi").select(*OUTCOME_COLUMNS)
+        return deduped
+    routed = changes.route_for_review(settled.unionByName(deduped.select(*settled.columns)), dims.controls, deduped)
+    routed = routed.withColumn("reason", F.when(F.col("status") == config.ST_ERROR, F.lit("No review setting for study")))
+    after = cut_lineage(apply_outcomes(deduped, routed, run_ts))
+    return apply_outcomes(after, changes.classify_changes(after, panels), run_ts)
 
 
 def readiness(ledger: DataFrame, enrolments: DataFrame, dims: validate.Dimensions) -> DataFrame:
@@ -178,40 +167,33 @@ def load_cells(placed: DataFrame, design_rows: DataFrame, placements: DataFrame)
     return c.unionByName(cells.pad_missing_repeats(c, placements))
 
 
-def correction_waves(ledger: DataFrame) -> DataFrame:
-    """Load plan for chains of corrections: each version with its wave number.
+def placed_versions(rows: DataFrame, dims: validate.Dimensions, panels: DataFrame, answers: DataFrame) -> DataFrame:
+    """``place`` for rows that may hold several versions of one result.
 
-    New versions of one result are numbered in record-id order; wave 1 loads first and
-    each later wave waits for the one before. Pending updates are released one per
-    (study, position, visit, sample time) per wave. Columns: record_id, wave,
-    predecessor_id, status, released.
+    The first version of a result takes its place on the form; the later ones correct it
+    there. So a chain of corrections of any length loads in one pass.
     """
-    seq = changes.sequence_corrections(ledger)
-    released = changes.plan_update_waves(ledger).select("record_id", F.lit(True).alias("released"))
-    return seq.join(released, "record_id", "left").withColumn(
-        "released", F.coalesce("released", F.lit(False)))
-
-
-def number_new_rows(existing: DataFrame, new: DataFrame, run_ts) -> DataFrame:
-    """Record ids after the highest existing one, in (laboratory, source id, received)
-    order, plus created and modified times of the run."""
-    top = existing.agg(F.max("record_id")).scalar()
-    keyed = new.withColumn("_g", F.lit(0)).withColumn(
-        "_key", F.struct(F.col("laboratory"), F.col("source_id"), F.col("received_ts"), F.col("result")))
-    # Buckets of at most about a thousand source ids each, in the order of the key, so
-    # numbering never gathers all new rows in one task.
-    ranked = ranked_within(keyed, ["_g"], "_key", F.struct("laboratory", F.substring("source_id", 1, 10)),
-                           rank_name="_n")
-    run = F.lit(run_ts).cast("timestamp_ntz")
-    return ranked.withColumn("record_id", (F.coalesce(top, F.lit(0)) + F.col("_n")).cast("bigint")).withColumn(
-        "created_ts", run).withColumn("modified_ts", run).drop("_g", "_key", "_n")
+    key = [*changes.DOCUMENT_KEY, "analyte"]
+    first = rows.groupBy(*key).agg(F.min(F.struct(F.col("status") == config.ST_DEFERRED, "record_id"))["record_id"].alias("first_id"))
+    # A row without one of the key's values matches nothing, so it is its own first version.
+    rows = cut_lineage(rows.join(first, key, "left").withColumn("first_id", F.coalesce("first_id", "record_id")))
+    placed = place(rows.where("record_id = first_id").drop("first_id"), dims, panels, answers)
+    at = placed.select(F.col("record_id").alias("first_id"), "visit", "slot", "document_id", "repeat", "reason",
+                       (F.col("status") == config.ST_ERROR).alias("_failed"))
+    later = rows.where("record_id != first_id").drop("visit", "reason").join(at, "first_id").withColumn(
+        "status", F.when(F.col("_failed"), F.lit(config.ST_ERROR)).otherwise(F.lit(config.ST_UPDATE)))
+    return placed.unionByName(later.select(*placed.columns))
+
+
+def number_new_rows(existing: DataFrame, new: DataFrame, order: list[str], run_ts) -> DataFrame:
+    """``new`` with record ids after the highest existing one, in ``order``, and with the
+    run time as created and modified time."""
+    top = existing.agg(F.max("record_id")).first()[0] or 0
+    return numbered(new, order, "record_id", top).withColumns({"created_ts": zoneless(run_ts), "modified_ts": zoneless(run_ts)})
 
 
 def _as_ledger(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    cols = []
-    for c in (*LEDGER_COLUMNS, *extra):
-        cols.append(F.col(c) if c in df.columns else F.lit(None).alias(c))
-    return df.select(*cols)
+    return df.select(*(F.col(c) if c in df.columns else F.lit(None).alias(c) for c in (*LEDGER_COLUMNS, *extra)))
 
 
 # Stages each run mode performs: ingest new feed rows, enrol (re-queue, assign studies,
@@ -228,100 +210,90 @@ MODES = {
 }
 
 
-def ingest_arrivals(t: Tables, ledger: DataFrame, run_ts) -> DataFrame:
-    """The ledger plus new rows from the warehouse feed, the observation feed and site
-    batches that reached the ledger stage, numbered after the highest record id."""
-    warehouse = ingest.take_warehouse_results(t.lab_results, ledger, t.enrolments).drop("inserted_ts")
-    observations = ingest.ingest_observations(t.lab_observations, ledger).withColumn(
-        "received_ts", F.lit(None).cast("timestamp_ntz"))
-    manual = ingest.manual_ledger_rows(ingest.intake_batches(t.manual_hold, t.intake_controls))
-    keep = ("received_ts",)
-    arrivals = _as_ledger(warehouse, keep).unionByName(_as_ledger(observations, keep)).unionByName(
-        _as_ledger(manual, keep).withColumn("received_ts", F.col("received_ts").cast("timestamp_ntz")))
-    numbered = number_new_rows(ledger, arrivals.drop("record_id", "created_ts", "modified_ts"), run_ts)
-    return ledger.unionByName(_as_ledger(numbered))
+OPEN = (config.ST_NEW, config.ST_DEFERRED, config.ST_REVIEW)
+WAITING = (config.ST_READY, config.ST_RELOAD, config.ST_UPDATE, config.ST_DEFERRED)
 
 
-def enrol(t: Tables, ledger: DataFrame, run_ts, requeue_rules=None, fan_out: bool = True,
-          checkpoint: bool = True) -> DataFrame:
-    """Re-queue rejects matching the rules, fill missing studies from the roster, and copy
-    results of multiply enrolled patients to positions that lack them.
-
-    The ledger after study assignment feeds the fan-out's offers, its existence check and
-    the numbering of copies, so it is materialised once."""
-    if requeue_rules:
-        hits, _ = reprocess.apply_requeue_rules(ledger, list(requeue_rules))
-        ledger = apply_outcomes(ledger, hits.drop("rule_no"), run_ts)
-    filled = roster.assign_study(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)
-    ledger = apply_outcomes(ledger, filled.filter(F.col("study").isNotNull()))
-    if checkpoint:
-        ledger = cut_lineage(ledger)
-    if not fan_out:
-        return ledger
-    copies = roster.fan_out_enrolments(ledger.filter(F.col("status") == config.ST_NEW), t.enrolments)
-    src = ledger.select([F.col(c).alias(f"_s_{c}") for c in LEDGER_COLUMNS])
-    copied = copies.join(src, copies.source_record_id == src._s_record_id).select(
-        *[(F.col(c) if c in ("study", "position", "status") else F.col(f"_s_{c}")).alias(c)
-          for c in LEDGER_COLUMNS if c not in ("record_id", "created_ts", "modified_ts")])
-    copied = copied.withColumn("analyte", F.lit(None).cast("string")).withColumn(
-        "panel", F.lit(None).cast("string")).withColumn("subset", F.lit(None).cast("string"))
-    return ledger.unionByName(_as_ledger(number_new_rows(ledger, copied.withColumn(
-        "received_ts", F.lit(None).cast("timestamp_ntz")), run_ts)))
-
-
-def load(t: Tables, dims: validate.Dimensions, routed: DataFrame, run_ts) -> DataFrame:
-    """Place the rows ready to load, build and apply their cells, and mark verified rows."""
-    placed = place(routed.filter(F.col("status").isin(config.ST_READY, config.ST_RELOAD, config.ST_UPDATE,
-                                                      config.ST_DEFERRED)), dims, t.stored_panels, t.stored_answers)
-    c = load_cells(placed, t.form_design, dims.placements)
-    new_panels, new_answers = cells.apply_cells(c, t.stored_panels, t.stored_answers, run_ts)
-    verified = cells.reconcile(placed.filter(F.col("status") != config.ST_ERROR), new_panels, new_answers)
-    after = apply_outcomes(routed, placed.select("record_id", "status", "reason", "visit"), run_ts)
-    return apply_outcomes(after, verified, run_ts)
+def arrivals(t: Tables, run_ts) -> DataFrame:
+    """New ledger rows from the warehouse feed, the observation feed and site batches that
+    reached the ledger stage. What the ledger has already stays out, so a rerun adds nothing."""
+    warehouse = ingest.take_warehouse_results(t.lab_results, t.lab_ledger, t.enrolments)
+    observations = ingest.ingest_observations(t.lab_observations, t.lab_ledger)
+    manual = ingest.manual_ledger_rows(ingest.intake_batches(t.manual_hold, t.intake_controls)).join(
+        t.lab_ledger.select("source_id"), "source_id", "left_anti")
+    found = [_as_ledger(rows, ("received_ts",)).drop("record_id", "created_ts", "modified_ts") for rows in (warehouse, observations, manual)]
+    return _as_ledger(number_new_rows(t.lab_ledger, found[0].unionByName(found[1]).unionByName(found[2]),
+                                      ["laboratory", "source_id", "received_ts", "result"], run_ts))
+
 
+def enrolment_copies(t: Tables, ledger: DataFrame, run_ts) -> DataFrame:
+    """New rows that copy results of patients enrolled several times to positions without them."""
+    copies = roster.fan_out_enrolments(ledger, t.enrolments)
+    source = ledger.drop("study", "position", "status", "reason", "analyte", "panel", "subset", "created_ts", "modified_ts")
+    rows = copies.join(source.withColumnRenamed("record_id", "source_record_id"), "source_record_id")
+    return _as_ledger(number_new_rows(ledger, rows, ["source_record_id", "study", "position"], run_ts))
 
-def run_pipeline(spark: SparkSession, base: str, mode: str = "FULL", study: str | None = None,
-                 run_ts=dt.datetime(2026, 1, 1), requeue_rules=None, checkpoint: bool = True) -> DataFrame:
-    """One run over the tables in ``base`` in the given mode; returns the ledger after it.
 
-    With ``study`` set (mode WAIT_PROC_MARK_LOAD), only that study's rows are processed
-    and loaded; re-queueing and fan-out do not run.
+def load(t: Tables, dims: validate.Dimensions, waiting: DataFrame, run_ts, target: str) -> tuple[DataFrame, Tables]:
+    """Place the waiting rows, write their load file, merge them into the stored panels and
+    answers and mark the rows found there afterwards.
+
+    Writes ``stored_panels``, ``stored_answers``, ``load_file`` and ``load_file_rejects``
+    (cells that a line cannot hold) under ``target``. Returns the rows and the new tables.
+    """
+    waiting = apply_outcomes(waiting, changes.classify_changes(waiting, t.stored_panels), run_ts)
+    placed = cut_lineage(placed_versions(waiting, dims, t.stored_panels, t.stored_answers))
+    to_load = cut_lineage(load_cells(placed, t.form_design, dims.placements))
+    panels, answers = cells.apply_cells(to_load, t.stored_panels, t.stored_answers, run_ts)
+    after = t.replaced(stored_panels=_written(panels, f"{target}/stored_panels"),
+                       stored_answers=_written(answers, f"{target}/stored_answers"))
+    # Forms that got a panel in this run are filled up with their missing sibling panels.
+    occasion = ["study", "position", "visit", "slot", "sample_ts"]
+    missing = cells.pad_missing_panels(after.stored_panels, design.sibling_panels(t.form_design)).join(
+        to_load.select(*occasion).distinct(), occasion, "left_semi")
+    cells.write_load_file(to_load.unionByName(missing), f"{target}/load_file").write.parquet(f"{target}/load_file_rejects")
+    done = cells.reconcile(placed.filter(F.col("status") != config.ST_ERROR), after.stored_panels, after.stored_answers, run_ts)
+    rows = apply_outcomes(waiting, placed.select("record_id", "status", "reason", "visit"), run_ts)
+    return apply_outcomes(rows, done, run_ts), after
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None = None,
+                 run_ts=dt.datetime(2026, 1, 1), requeue_rules=()) -> Tables:
+    """One run in the given mode. Writes the tables that it changes to the new folder
+    ``target`` and returns ``t`` with them, ready for the next run.
+
+    Only rows that are still open are processed; settled rows are compared with and copied.
+    With ``study`` set, only that study's rows are processed and loaded. One-time re-queue
+    rules are used up by a match: ``reprocess.remaining_rules`` tells which are left.
     """
     stages = MODES[mode]
-    t = Tables(spark, base)
     dims = _dims(t)
-    ledger = t.lab_ledger
+    ledger = t.lab_ledger.select(*LEDGER_COLUMNS)
+    mine = F.lit(True) if study is None else F.coalesce(F.col("study") == study, F.lit(False))
+    if "enrol" in stages and requeue_rules:
+        ledger = reprocess.requeued(ledger, list(requeue_rules), run_ts)
+    is_open = F.col("status").isin(*OPEN) & mine
+    todo, settled = ledger.filter(is_open), ledger.filter(~is_open)
     if "ingest" in stages:
-        ledger = ingest_arrivals(t, ledger, run_ts)
-        if checkpoint:
-            ledger = cut_lineage(ledger)
+        todo = todo.unionByName(arrivals(t, run_ts))
     if "enrol" in stages:
-        ledger = enrol(t, ledger, run_ts, requeue_rules, checkpoint=checkpoint)
-    work = ledger.filter(F.col("study") == study) if study is not None else ledger
-    if checkpoint:
-        work = cut_lineage(work)
+        found = roster.assign_study(todo.filter(F.col("status") == config.ST_NEW), t.enrolments)
+        todo = cut_lineage(apply_outcomes(todo, found.filter(F.col("study").isNotNull()), run_ts))
+        if study is None:
+            todo = todo.unionByName(enrolment_copies(t, settled.unionByName(todo), run_ts))
     if "validate" in stages:
-        outcomes = process_and_route(work, dims, t.stored_panels, checkpoint=checkpoint, route="route" in stages)
-        work = apply_outcomes(work, outcomes, run_ts)
+        todo = cut_lineage(process_and_route(todo, settled, dims, t.stored_panels, run_ts, route="route" in stages))
+    ledger = todo.unionByName(settled)
     if "load" in stages:
-        work = load(t, dims, work, run_ts)
-    after = work
-    if study is not None:
-        after = ledger.join(work.select("record_id"), "record_id", "left_anti").unionByName(
-            work.select(*ledger.columns))
-    return after.select(*LEDGER_COLUMNS)
-
-
-def full_load(spark: SparkSession, base: str, run_ts=dt.datetime(2026, 1, 1),
-              study: str | None = None, checkpoint: bool = True, requeue_rules=None) -> DataFrame:
-    """The daily load over the tables in ``base``; returns the ledger after the run.
-
-    With ``study`` set, only that study's waiting rows are processed and loaded, and
-    re-queueing and fan-out are skipped.
-    """
-    if study is None:
-        return run_pipeline(spark, base, "FULL", run_ts=run_ts, requeue_rules=requeue_rules, checkpoint=checkpoint)
-    return run_pipeline(spark, base, "WAIT_PROC_MARK_LOAD", study=study, run_ts=run_ts, checkpoint=checkpoint)
+        is_waiting = F.col("status").isin(*WAITING) & mine
+        loaded, t = load(t, dims, cut_lineage(ledger.filter(is_waiting)), run_ts, target)
+        ledger = loaded.unionByName(ledger.filter(~is_waiting))
+    return t.replaced(lab_ledger=_written(ledger, f"{target}/lab_ledger"))
 
 
 def export_cells(spark: SparkSession, base: str) -> DataFrame:

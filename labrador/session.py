@@ -8,6 +8,8 @@ of all results. Checkpoints go to the folder the cluster names in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -56,6 +58,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """Path of a folder that does not exist yet, beside the checkpoints."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and continue from there.
 

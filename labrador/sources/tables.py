@@ -44,3 +44,9 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables with the given ones in place of those in the folder."""
+        new = Tables(self.spark, self.base)
+        new._cache = self._cache | tables
+        return new
