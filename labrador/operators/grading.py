@@ -250,3 +250,18 @@ def grade_results(results: DataFrame, bands: DataFrame) -> DataFrame:
     )
     return out.withColumn("grade", grade.cast("string")).drop("_g_analyte", "variants", "_variant", "_b_analyte",
                                                                 "ungraded_side", "bands")
+
+
+def toxicity_shifts(graded: DataFrame, windows: DataFrame) -> DataFrame:
+    """Positions per study and analyte by grade before enrolment and worst grade after it.
+
+    ``graded`` holds loaded results with their grade, ``windows`` the enrolment date of each
+    position. The grade before is that of the latest sample up to the enrolment day; without
+    a sample on one side the grade there is NONE.
+    """
+    rows = graded.where(F.col("grade").between("0", "4")).join(windows.where("enrol_date is not null"), ["study", "position"])
+    before = F.to_date("sample_ts") <= F.col("enrol_date")
+    shifts = rows.groupBy("study", "position", "analyte").agg(
+        F.max(F.when(before, F.struct("sample_ts", "grade")))["grade"].alias("baseline_grade"), F.max(F.when(~before, F.col("grade"))).alias("worst_grade"))
+    return shifts.fillna("NONE", ["baseline_grade", "worst_grade"]).groupBy("study", "analyte", "baseline_grade", "worst_grade").agg(
+        F.count(F.lit(1)).alias("positions"))

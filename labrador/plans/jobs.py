@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labrador import config
-from labrador.operators import changes, design, ingest, mapping, reports, reprocess, roster, slots, validate
+from labrador.operators import changes, deliveries, design, ingest, mapping, reports, reprocess, roster, slots, validate
 from labrador.operators.controls import effective_controls as _effective_controls
 from labrador.session import new_folder
-from labrador.sources import extracts
+from labrador.sources import extracts, site_files
 from labrador.sources.tables import Tables
 
 # Settings of the daily run.
@@ -457,6 +457,35 @@ def read_registry_extracts(spark: SparkSession, base: str) -> DataFrame:
         "protocol", "title", "patient_id", "record_number", "listed_name", "created_ts")
 
 
+def audit_feed_delivery(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return deliveries.audit_feed_delivery(t.lab_results, t.lab_ledger, t.enrolments)
+
+
+def load_partner_files(spark: SparkSession, base: str) -> DataFrame:
+    """Result lines of the partner site in the ledger layout, bad ones marked and empty."""
+    return site_files.parse_partner_results(_t(spark, base).delivered_lines.where("file = 'PARTNER'"))
+
+
+def reconcile_registry(spark: SparkSession, base: str) -> DataFrame:
+    """The registry's lists next to the enrolments. Its tables are stored anew on the way."""
+    folder = new_folder(spark, "registry")
+    tables = []
+    for file, read in (("PROTOCOL_PATIENTS", extracts.read_protocol_patients), ("PROTOCOLS", extracts.read_protocols), ("PATIENTS", extracts.read_patients)):
+        read(_delivered(spark, base, file)).distinct().write.parquet(f"{folder}/{file.lower()}")
+        tables.append(spark.read.parquet(f"{folder}/{file.lower()}"))
+    return deliveries.reconcile_registry(*tables, _t(spark, base).enrolments)
+
+
+def refresh_test_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The newest test catalogue, stored anew, next to the tests mapped so far."""
+    lines = _delivered(spark, base, "TESTS")
+    newest = _t(spark, base).delivered_lines.where("file = 'TESTS'").agg(F.max("delivery").alias("delivery"))
+    folder = new_folder(spark, "test-catalog")
+    extracts.read_test_catalog(lines.join(F.broadcast(newest), "delivery", "left_semi")).write.parquet(folder)
+    return deliveries.compare_test_catalog(spark.read.parquet(folder), _t(spark, base).test_map)
+
+
 def archive_run_log(spark: SparkSession, base: str) -> DataFrame:
     """The run log derived from the ledger, split by the retention rule: entries older than
     the retention period before the latest entry are archived."""
@@ -592,3 +621,13 @@ def grade_results(spark: SparkSession, base: str) -> DataFrame:
     rows = _t(spark, base).lab_ledger.filter(F.col("analyte").isNotNull()).select(
         "record_id", "analyte", "unit", "result", "normal_range")
     return grading.grade_results(rows, grading.band_table(spark))
+
+
+def toxicity_shift_table(spark: SparkSession, base: str) -> DataFrame:
+    """Positions per study and analyte by toxicity grade before enrolment and worst grade after."""
+    from labrador.operators import grading
+
+    t = _t(spark, base)
+    rows = t.lab_ledger.where("status in ('C', 'U') and study is not null and position is not null and analyte is not null")
+    graded = grading.grade_results(rows.select("study", "position", "sample_ts", "analyte", "unit", "result", "normal_range"), grading.band_table(spark))
+    return grading.toxicity_shifts(graded, roster.enrolment_windows(t.enrolments))

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 # Feed patient ids compare trimmed and left-padded with zeros to 7 characters;
 # enrolment ids also lose their dashes first.
-_FEED_PID = "lpad(trim({c}), 7, '0')"
-_ENROL_PID = "lpad(trim(replace({c}, '-', '')), 7, '0')"
+_FEED_PID = "lpad(trim({c}), CAST(greatest(7, length(trim({c}))) AS INTEGER), '0')"
+_ENROL_PID = "lpad(trim(replace({c}, '-', '')), CAST(greatest(7, length(trim(replace({c}, '-', '')))) AS INTEGER), '0')"
 
 # Settings of the controls table, in column order.
 _SETTINGS = (
@@ -709,8 +709,55 @@ p AS (SELECT record_id,
 SELECT record_id, ts AS sample_ts, ts IS NULL AS bad FROM p
 """
 
+AUDIT_FEED_DELIVERY = f"""
+WITH v AS (SELECT result_id, inserted_ts, nullif(trim(text_result), '') AS value,
+                  {_FEED_PID.format(c="patient_id")} IN (SELECT {_ENROL_PID.format(c="patient_id")} FROM enrolments) AS ours FROM lab_results),
+r AS (SELECT result_id, count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS versions,
+             max(inserted_ts) AS last FROM v GROUP BY result_id HAVING bool_or(ours)),
+n AS (SELECT r.result_id, versions, max(value) AS latest_value FROM r JOIN v ON v.result_id = r.result_id AND inserted_ts = last GROUP BY ALL)
+SELECT result_id, versions, latest_value,
+  CASE WHEN NOT EXISTS (FROM lab_ledger WHERE laboratory = 'CDW' AND source_id = result_id) THEN 'MISSING'
+       WHEN EXISTS (FROM lab_ledger WHERE laboratory = 'CDW' AND source_id = result_id AND status IN ('C', 'U')
+                    AND result IS NOT DISTINCT FROM latest_value) THEN 'CURRENT'
+       WHEN EXISTS (FROM lab_ledger WHERE laboratory = 'CDW' AND source_id = result_id AND status IN ('C', 'U')) THEN 'OUTDATED'
+       WHEN EXISTS (FROM lab_ledger WHERE laboratory = 'CDW' AND source_id = result_id AND status IN ('N', 'R', 'L', 'W', 'S', 'D')) THEN 'WAITING'
+       ELSE 'NOT LOADED' END AS state
+FROM n
+"""
+
+_FILE = """SELECT line_no, list_transform(string_split(regexp_replace(line, '\\r$', ''), chr(9)), lambda x: nullif(x, '')) AS f
+FROM delivered_lines WHERE line_no > 1 AND file = """
+
+RECONCILE_REGISTRY = f"""
+WITH l AS (SELECT DISTINCT f[1] AS protocol, {_ENROL_PID.format(c="f[2]")} AS patient_id FROM ({_FILE} 'PROTOCOL_PATIENTS')),
+e AS (SELECT DISTINCT replace(substr(study, 2), '_', '-') AS protocol, {_ENROL_PID.format(c="patient_id")} AS patient_id FROM enrolments),
+p AS (SELECT * FROM l UNION SELECT * FROM e)
+SELECT protocol, patient_id, (protocol, patient_id) IN (FROM l WHERE protocol IS NOT NULL AND patient_id IS NOT NULL) AS listed,
+  (protocol, patient_id) IN (FROM e) AS enrolled,
+  (SELECT min(substr(f[3], 1, 2000)) FROM ({_FILE} 'PROTOCOLS') WHERE length(f[1]) = 9 AND f[1] = protocol) AS title,
+  (SELECT min(f[2]) FROM ({_FILE} 'PATIENTS') WHERE {_ENROL_PID.format(c="f[1]")} = patient_id) AS record_number
+FROM p WHERE protocol IS NOT NULL AND patient_id IS NOT NULL
+"""
+
+REFRESH_TEST_CATALOG = f"""
+WITH c AS (SELECT f[1] AS test_id, CAST(arg_max(coalesce(f[2], ''), line_no) AS VARCHAR) AS class
+           FROM ({_FILE} 'TESTS' AND delivery = (SELECT max(delivery) FROM delivered_lines WHERE file = 'TESTS')) WHERE f[1] IS NOT NULL GROUP BY ALL),
+n AS (SELECT test_id, CAST(nullif(class, '') AS BIGINT) AS new_class FROM c),
+m AS (SELECT * FROM test_map WHERE laboratory = 'CDW'),
+o AS (SELECT test_id, min(ec_id) AS old_class FROM m GROUP BY ALL)
+SELECT t.test_id, old_class, new_class,
+  CASE WHEN t.test_id NOT IN (SELECT test_id FROM o) THEN 'NEW' WHEN t.test_id NOT IN (SELECT test_id FROM n) THEN 'GONE'
+       WHEN old_class IS DISTINCT FROM new_class THEN 'MOVED' ELSE 'SAME' END AS change,
+  (SELECT CASE WHEN count(DISTINCT analyte) = 1 THEN min(analyte) END FROM m JOIN n AS k ON k.test_id = m.test_id
+   WHERE k.new_class = n.new_class AND k.test_id <> t.test_id) AS suggested_analyte
+FROM (SELECT test_id FROM n UNION SELECT test_id FROM o) t LEFT JOIN n ON n.test_id = t.test_id LEFT JOIN o ON o.test_id = t.test_id
+"""
+
 # Query name -> reference SQL, for every job whose result is fully determined.
 BY_QUERY = {
+    "audit_feed_delivery": AUDIT_FEED_DELIVERY,
+    "reconcile_registry": RECONCILE_REGISTRY,
+    "refresh_test_catalog": REFRESH_TEST_CATALOG,
     "effective_controls": EFFECTIVE_CONTROLS,
     "flatten_design": FLATTEN_DESIGN,
     "lab_vocabularies": LAB_VOCABULARIES,

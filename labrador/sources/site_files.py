@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labrador.functions.text import pad_patient
+from labrador.functions.times import combine_date_minutes, parse_dd_mon_rr, parse_hhmm
+
 # Field order of each site file layout.
 LAYOUTS = {
     "manual": ("patient_id", "date_raw", "time_raw", "test_name", "result", "unit", "range"),
     "manual_with_visit": ("patient_id", "date_raw", "time_raw", "test_name", "result", "unit", "range", "visit"),
-    "partner_results": ("patient_id", "laboratory", "test_id", "short_name", "test_name", "date_raw", "time_raw",
+    "partner_results": ("patient_id", "analyte", "test_id", "test_name", "long_name", "date_raw", "time_raw",
                         "result", "hi_low", "range", "unit"),
     "partner_test_map": ("test_id", "analyte", "test_code", "test_name", "laboratory"),
 }
@@ -38,3 +41,33 @@ def read_site_csv(spark: SparkSession, path: str, layout: str) -> tuple[DataFram
     rows = out.filter(~F.col("_is_bad")).drop("line", "_is_bad")
     rejects = out.filter(F.col("_is_bad")).drop("_is_bad")
     return rows, rejects
+
+
+# A comma and the field after it: in double quotes, plain, or empty.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
+
+
+def parse_partner_results(lines: DataFrame) -> DataFrame:
+    """Result lines of a partner site (``line_id``, ``line``) in the ledger layout.
+
+    ``bad`` marks lines with an open quote, too many fields, a time that cannot be read, or
+    no patient or test. Their other columns are NULL.
+    """
+    text = F.concat(F.lit(","), F.col("line"))
+    fields = F.transform(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(1)), lambda x: F.nullif(F.when(
+        x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x), F.lit("")))
+    # Where quotes do not pair up, the fields found are not the whole line.
+    whole = F.array_join(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0)), "") == text
+    layout = LAYOUTS["partner_results"]
+    raw = lines.select("line_id", whole.alias("_whole"), fields.alias("f")).select(
+        "line_id", "_whole", F.size("f").alias("_size"), *(F.get("f", F.lit(k)).alias(c) for k, c in enumerate(layout)))
+    raw = raw.withColumn("sample_ts", combine_date_minutes(parse_dd_mon_rr("date_raw"), parse_hhmm("time_raw")))
+    good = F.coalesce(F.col("_whole") & (F.col("_size") <= len(layout)), F.lit(False))
+    for c in ("sample_ts", "patient_id", "test_id"):
+        good = good & F.col(c).isNotNull()
+    values = {
+        "patient_id": pad_patient(F.replace("patient_id", F.lit("-"), F.lit(""))), "analyte": F.col("analyte"), "test_id": F.col("test_id"),
+        "test_code": F.col("test_name"), "test_name": F.col("test_name"), "long_name": F.col("long_name"), "sample_ts": F.col("sample_ts"),
+        "result": F.col("result"), "unit": F.col("unit"), "normal_range": F.col("range"), "laboratory": F.lit("PARTNER"), "status": F.lit("N"),
+    }
+    return raw.select("line_id", (~good).alias("bad"), *(F.when(good, v).alias(c) for c, v in values.items()))

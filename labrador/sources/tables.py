@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables that grow with the data, and fixed dimensions.
 GROWING = (
     "lab_results", "lab_observations", "manual_hold", "enrolments",
-    "stored_panels", "stored_answers", "lab_ledger",
+    "stored_panels", "stored_answers", "lab_ledger", "delivered_lines",
 )
-FIXED = ("study_controls", "intake_controls", "test_map", "unit_map", "form_design")
+FIXED = ("study_controls", "intake_controls", "test_map", "unit_map", "form_design", "grade_bands", "requeue_rules")
 
 
 def table_path(base: str, name: str) -> str:
