@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from labrador import config
 from labrador.functions.dims import bounded_broadcast
@@ -253,25 +253,49 @@ def transform_problems(intake_rows: list, layout: DataFrame, phase: str) -> dict
     return bad
 
 
+def fails_on_values(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` fails on a value in them, such as text that is no number."""
+    try:
+        rows.write.format("noop").mode("overwrite").save()
+    except PySparkException as err:
+        # Only SQL states of class 22 are about data; a lost cluster is no fault of a transform.
+        if (err.getSqlState() or "").startswith("22"):
+            return True
+        raise
+    return False
+
+
 def apply_study_transforms(rows: DataFrame, intake: DataFrame, phase: str,
                            study_col: str = "resolved_study") -> DataFrame:
     """Apply each study's enabled ``phase`` transform to its rows.
 
     Adds ``transform_failed``: true for every row of a study whose transform names a
-    missing column or does not compile; those rows keep their values. An empty
-    transform does nothing.
+    missing column, does not compile or fails on one of its rows' values; those rows keep
+    their values. An empty transform does nothing.
+
+    All transforms are tried on the rows in one pass; only if that fails, study by study.
     """
     ctl = intake.collect()
-    bad = transform_problems(ctl, rows, phase)
-    out = rows
-    for r in ctl:
-        if not r[f"run_{phase}_transform"] or r["study"] in bad:
-            continue
-        for target, expr in parse_transform(r[f"{phase}_transform"]):
-            out = out.withColumn(target, F.when(F.col(study_col) == r["study"], F.expr(expr).cast(
-                rows.schema[target].dataType)).otherwise(F.col(target)))
-    failed = F.col(study_col).isin(*bad.keys()) if bad else F.lit(False)
-    return out.withColumn("transform_failed", F.coalesce(failed, F.lit(False)))
+    bad = set(transform_problems(ctl, rows, phase))
+    active = {r["study"]: parse_transform(r[f"{phase}_transform"]) for r in ctl if r[f"run_{phase}_transform"] and r["study"] not in bad}
+    active = {study: steps for study, steps in active.items() if steps}
+
+    def changed(studies) -> DataFrame:
+        out = rows
+        for study in studies:
+            for target, expr in active[study]:
+                out = out.withColumn(target, F.when(F.col(study_col) == study, F.expr(expr).cast(
+                    rows.schema[target].dataType)).otherwise(F.col(target)))
+        return out
+
+    def fails(studies) -> bool:
+        targets = {target for study in studies for target, _ in active[study]}
+        return bool(targets) and fails_on_values(changed(studies).where(F.col(study_col).isin(*studies)).select(*targets))
+
+    if fails(active):
+        bad |= {study for study in active if fails([study])}
+    failed = F.col(study_col).isin(*bad) if bad else F.lit(False)
+    return changed([study for study in active if study not in bad]).withColumn("transform_failed", F.coalesce(failed, F.lit(False)))
 
 
 def intake_batches(hold: DataFrame, intake: DataFrame) -> DataFrame:
@@ -299,6 +323,21 @@ def intake_batches(hold: DataFrame, intake: DataFrame) -> DataFrame:
                                                    "_stage_failed")
 
 
+def batch_status(outcome: DataFrame) -> DataFrame:
+    """Per site batch, its study and how many of its rows went how far."""
+    return outcome.groupBy("batch_id").agg(
+        F.min("resolved_study").alias("study"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("stage") == "LEDGER").alias("to_ledger"), F.count_if(F.col("stage") == "REJECTED").alias("rejected"))
+
+
+def feed_counts(results: DataFrame, taken: DataFrame) -> DataFrame:
+    """One row on a delivery of the warehouse feed: lines read, taken and skipped, and the
+    newest insert time, from which the next delivery goes on."""
+    read = results.agg(F.count(F.lit(1)).alias("lines_read"), F.max("inserted_ts").alias("feed_mark"))
+    new = taken.where(F.col("laboratory") == config.WAREHOUSE_LAB).agg(F.count(F.lit(1)).alias("lines_taken"))
+    return read.join(new).select("lines_read", "lines_taken", (F.col("lines_read") - F.col("lines_taken")).alias("lines_skipped"), "feed_mark")
+
+
 def manual_ledger_rows(batches: DataFrame) -> DataFrame:
     """Ledger rows of hold rows that reached the ledger stage; the test name seeds the analyte."""
     rows = batches.filter(F.col("stage") == "LEDGER")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labrador import config
@@ -88,6 +88,21 @@ def remaining_rules(ledger: DataFrame, rules: list[RequeueRule]) -> list[Requeue
     return [r for i, r in enumerate(rules, start=1) if r.cycle.upper() != "O" or not row[f"r{i}"]]
 
 
+RULE_TABLE = "rule_no long, study string, patient_id string, reason string, cycle string"
+
+
+def write_rules(spark: SparkSession, rules: list[RequeueRule], path: str) -> DataFrame:
+    """Store a rule table and return it."""
+    rows = [(i, r.study, r.patient, r.reason, r.cycle) for i, r in enumerate(rules, start=1)]
+    spark.createDataFrame(rows, RULE_TABLE).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_rules(table: DataFrame) -> list[RequeueRule]:
+    """The rules of a stored table, in their order. The table is configuration of a few rows."""
+    return [RequeueRule(r["study"], r["patient_id"], r["reason"], r["cycle"]) for r in table.orderBy("rule_no").collect()]
+
+
 def recheck_unmapped(ledger: DataFrame, test_map: DataFrame) -> DataFrame:
     """Unmapped rejects per (study, test_id, laboratory) and whether the test maps now."""
     rejects = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from labrador import config
 from labrador.functions.ranking import numbered
 from labrador.functions.times import zoneless
-from labrador.operators import cells, changes, design, ingest, mapping, reprocess, roster, slots, validate
+from labrador.operators import cells, changes, design, ingest, mapping, reports, reprocess, roster, slots, validate
 from labrador.session import cut_lineage
 from labrador.sources.tables import Tables
 
@@ -214,16 +214,23 @@ OPEN = (config.ST_NEW, config.ST_DEFERRED, config.ST_REVIEW)
 WAITING = (config.ST_READY, config.ST_RELOAD, config.ST_UPDATE, config.ST_DEFERRED)
 
 
-def arrivals(t: Tables, run_ts) -> DataFrame:
+def arrivals(t: Tables, run_ts, target: str) -> DataFrame:
     """New ledger rows from the warehouse feed, the observation feed and site batches that
-    reached the ledger stage. What the ledger has already stays out, so a rerun adds nothing."""
+    reached the ledger stage. What the ledger has already stays out, so a rerun adds nothing.
+
+    Writes ``site_rows`` (how far each row of the site batches went), ``batch_status`` and
+    ``feed_counts`` under ``target``."""
+    site_rows = _written(ingest.intake_batches(t.manual_hold, t.intake_controls), f"{target}/site_rows")
+    ingest.batch_status(site_rows).write.parquet(f"{target}/batch_status")
     warehouse = ingest.take_warehouse_results(t.lab_results, t.lab_ledger, t.enrolments)
     observations = ingest.ingest_observations(t.lab_observations, t.lab_ledger)
-    manual = ingest.manual_ledger_rows(ingest.intake_batches(t.manual_hold, t.intake_controls)).join(
+    manual = ingest.manual_ledger_rows(site_rows).join(
         t.lab_ledger.select("source_id"), "source_id", "left_anti")
     found = [_as_ledger(rows, ("received_ts",)).drop("record_id", "created_ts", "modified_ts") for rows in (warehouse, observations, manual)]
-    return _as_ledger(number_new_rows(t.lab_ledger, found[0].unionByName(found[1]).unionByName(found[2]),
-                                      ["laboratory", "source_id", "received_ts", "result"], run_ts))
+    new = _as_ledger(number_new_rows(t.lab_ledger, found[0].unionByName(found[1]).unionByName(found[2]),
+                                     ["laboratory", "source_id", "received_ts", "result"], run_ts))
+    ingest.feed_counts(t.lab_results, new).write.parquet(f"{target}/feed_counts")
+    return new
 
 
 def enrolment_copies(t: Tables, ledger: DataFrame, run_ts) -> DataFrame:
@@ -269,18 +276,21 @@ def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None =
 
     Only rows that are still open are processed; settled rows are compared with and copied.
     With ``study`` set, only that study's rows are processed and loaded. One-time re-queue
-    rules are used up by a match: ``reprocess.remaining_rules`` tells which are left.
+    rules are used up by a match; the table ``requeue_rules`` of the result holds those left.
+    ``run_log`` counts the rows that the run changed, ``error_digest`` lists why rows failed.
     """
     stages = MODES[mode]
     dims = _dims(t)
     ledger = t.lab_ledger.select(*LEDGER_COLUMNS)
     mine = F.lit(True) if study is None else F.coalesce(F.col("study") == study, F.lit(False))
     if "enrol" in stages and requeue_rules:
+        left = reprocess.remaining_rules(ledger, list(requeue_rules))
+        t = t.replaced(requeue_rules=reprocess.write_rules(t.spark, left, f"{target}/requeue_rules"))
         ledger = reprocess.requeued(ledger, list(requeue_rules), run_ts)
     is_open = F.col("status").isin(*OPEN) & mine
     todo, settled = ledger.filter(is_open), ledger.filter(~is_open)
     if "ingest" in stages:
-        todo = todo.unionByName(arrivals(t, run_ts))
+        todo = todo.unionByName(arrivals(t, run_ts, target))
     if "enrol" in stages:
         found = roster.assign_study(todo.filter(F.col("status") == config.ST_NEW), t.enrolments)
         todo = cut_lineage(apply_outcomes(todo, found.filter(F.col("study").isNotNull()), run_ts))
@@ -293,7 +303,11 @@ def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None =
         is_waiting = F.col("status").isin(*WAITING) & mine
         loaded, t = load(t, dims, cut_lineage(ledger.filter(is_waiting)), run_ts, target)
         ledger = loaded.unionByName(ledger.filter(~is_waiting))
-    return t.replaced(lab_ledger=_written(ledger, f"{target}/lab_ledger"))
+    after = _written(ledger, f"{target}/lab_ledger")
+    changed = after.where(F.col("modified_ts") == zoneless(run_ts))
+    reports.daily_run_log(changed).write.parquet(f"{target}/run_log")
+    reports.write_error_digest(reports.error_digest(changed, ["%"]), f"{target}/error_digest")
+    return t.replaced(lab_ledger=after)
 
 
 def export_cells(spark: SparkSession, base: str) -> DataFrame:

@@ -130,12 +130,7 @@ def run_manual_batches(spark: SparkSession, source: str, schema: StructType, int
         outcome = ingest.intake_batches(todo, intake).select(
             "record_id", "batch_id", "resolved_study", "stage", "source_id")
         _not_yet_written(spark, outcome, rows_path, ["record_id"]).write.mode("append").parquet(rows_path)
-        outcome.groupBy("batch_id").agg(
-            F.min("resolved_study").alias("study"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("stage") == "LEDGER", 1)).alias("to_ledger"),
-            F.count(F.when(F.col("stage") == "REJECTED", 1)).alias("rejected"),
-        ).withColumn("micro_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(batches_path)
+        ingest.batch_status(outcome).withColumn("micro_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(batches_path)
 
     _run(spark, source, schema, checkpoint, process, files_per_batch)
     return rows_path

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labrador.functions.ranking import numbered
-from labrador.operators import cells, reprocess
+from labrador.operators import cells, ingest, reprocess
 from labrador.plans import jobs, runs
 from labrador.session import new_folder
 from labrador.sources.tables import Tables
@@ -40,6 +40,27 @@ def test_second_load_of_the_same_feeds_changes_nothing(first, spark):
     assert again.lab_ledger.count() == first.lab_ledger.count()
 
 
+def test_daily_load_keeps_its_records(first, spark):
+    folder = first.lab_ledger.inputFiles()[0].rsplit("/lab_ledger/", 1)[0]
+    counts = spark.read.parquet(f"{folder}/feed_counts").first()
+    assert counts["lines_read"] == first.lab_results.count() and counts["lines_taken"] + counts["lines_skipped"] == counts["lines_read"]
+    assert spark.read.parquet(f"{folder}/batch_status").agg(F.sum("rows")).first()[0] == first.manual_hold.count()
+    left = reprocess.read_rules(first.requeue_rules)
+    assert jobs.REQUEUE_RULES[0] in left
+    log = {r["measure"]: r["rows"] for r in spark.read.parquet(f"{folder}/run_log").collect()}
+    assert log["E"] == first.lab_ledger.where("status = 'E' and modified_ts = timestamp_ntz'2026-01-01'").count()
+
+
+def test_transform_that_fails_on_a_value_rejects_its_study_only(spark):
+    """Made-up transforms and results."""
+    rows = spark.createDataFrame([("S1", "1"), ("S1", "POSITIVE"), ("S2", "1"), ("S3", "1"), (None, "x")], "resolved_study string, result string")
+    plus_one, none = "result = cast(result as int) + 1", None
+    intake = spark.createDataFrame([("S1", True, plus_one), ("S2", True, plus_one), ("S3", True, "units = 1"), ("S4", False, plus_one), ("S5", True, none)],
+                                   "study string, run_hold_transform boolean, hold_transform string")
+    found = {tuple(r) for r in ingest.apply_study_transforms(rows, intake, "hold").collect()}
+    assert found == {("S1", "1", True), ("S1", "POSITIVE", True), ("S2", "2", False), ("S3", "1", True), (None, "x", False)}
+
+
 def test_last_of_three_corrections_is_stored(first, spark, small):
     """Three made-up versions of one result, at a time without a form."""
     row = first.lab_ledger.where("status = 'C' and laboratory = 'CDW'").orderBy("record_id").limit(1)
