@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from labrador.functions import times
 from labrador.operators import ingest
 
 ROWS = [
@@ -65,3 +66,17 @@ def test_site_csv_short_rows_are_good(spark, tmp_path):
     got = {r.patient_id: (r.test_name, r.result) for r in rows.collect()}
     assert got == {"1000001": ("Sodium, serum", "140"), "1000002": ("Potassium", None)}
     assert bad.count() == 2
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, small):
+    """Half past two on 10 March 2024 does not exist in New York."""
+    rows = spark.createDataFrame([("2024-03-10 02:36:41", "0310240236", "Mar 10 2024  2:36:41:000AM")], "iso string, digits string, hospital string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = rows.select(
+            times.parse_iso_seconds("iso"), times.to_minute(times.parse_iso_seconds("iso")), times.parse_feed_time("digits", "MMDDRRHH24MI"),
+            times.parse_hospital_time("hospital"), times.zoneless(dt.datetime(2024, 3, 10, 2, 36)))
+        assert [str(v) for v in found.first()] == ["2024-03-10 02:36:41", "2024-03-10 02:36:00", "2024-03-10 02:36:00", "2024-03-10 02:36:41", "2024-03-10 02:36:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -29,20 +29,25 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(small):
+# Jobs that find nothing in the smallest tables, with the tables in which they find some.
+RARE = dict.fromkeys(("repeat_enrolments", "check_study_open", "check_repeat_enrolment", "check_required", "check_unit", "check_qualifier"), "sf0.01") | {
+    "clean_and_bound": "sf0.1", "check_blocklists": "sf0.1"}
+
+
+def _views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in (*GROWING, *FIXED):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(small, t)}.parquet')")
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return con
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_job_equals_reference_sql(spark, small, duck, name):
-    df = getattr(jobs, name)(spark, small)
+def test_job_equals_reference_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, RARE.get(name, "sf0.001"))
+    df, duck = getattr(jobs, name)(spark, folder), _views(folder)
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
     rel = duck.sql(BY_QUERY[name])
     assert len(rel.columns) == len(df.columns)
     want = collections.Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
     assert got == want
+    assert got or name not in RARE
