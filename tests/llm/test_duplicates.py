@@ -71,7 +71,8 @@ def test_matching_statistics():
     assert list(automaton.matches(text)) == [max(n for n in range(i + 2) if text[i + 1 - n: i + 1] in parts) for i in range(len(text))]
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("most_parts", [10_000, 1])
+def test_repeated_passages(docs, rows, most_parts):
     first: dict = {}
     words = {i: (t or "").encode().split() for i, t, *_ in rows}
     for i, w in words.items():
@@ -81,7 +82,7 @@ def test_repeated_passages(docs, rows):
     for i, w in words.items():
         gone = {j for k in range(len(w) - 12) if first[tuple(w[k: k + 13])] < i for j in range(k, k + 13)}
         expected[i] = len(w), len(gone), b" ".join(x for j, x in enumerate(w) if j not in gone).decode()
-    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in without_repeated_passages(docs).collect()}
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in without_repeated_passages(docs, most_parts=most_parts).collect()}
     assert found == expected and any(n for _, n, _ in found.values())
 
 
