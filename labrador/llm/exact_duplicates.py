@@ -27,15 +27,16 @@ def _crowded_slots(rows: DataFrame, *keys: Column) -> DataFrame:
     return counts.where("count > 1").select(_slot(*map(F.col, names)).alias("slot")).distinct()
 
 
-def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
     Texts are equal when identical; a null text equals an empty one. Of equal texts the row
     with the largest id stays. Rows that repeat both id and text get the same verdict, and a
-    row without an id stays only if no equal text has one. Other columns are not looked at.
+    row without an id stays only if no equal text has one. Of the other columns, those named in
+    ``also`` are handed on.
     An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"), *also)
     length, prefix = F.octet_length("text"), F.xxhash64(F.substring("text", 1, PREFIX_CHARS))
 
     same_length = F.broadcast(_crowded_slots(rows, length))
@@ -48,6 +49,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.when(F.col("slot").isNotNull(), F.sha2("text", 256))
         .otherwise(F.concat(F.lit("own "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))).alias("content"),
         F.col("slot").isNotNull().alias("hashed"),
+        *also,
     )
     groups = (keyed.where("hashed").groupBy("content")
               .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
@@ -56,6 +58,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        *also,
     )
 
 

@@ -52,9 +52,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the one that stays of all with its text, with the text's SHA-256."""
-    docs = read_table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    docs = read_table(spark, folder, "documents").withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return exact_duplicates(docs, also=("text_sha256",))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

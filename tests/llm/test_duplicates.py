@@ -18,6 +18,7 @@ def test_exact_duplicates(docs, rows):
         groups.setdefault(text or "", []).append(i)
     found = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs).collect()}
     assert found == {i: (max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids}
+    assert {r["doc_id"]: r["source"] for r in exact_duplicates(docs, also=("source",)).collect()} == {r["doc_id"]: r["source"] for r in docs.collect()}
     assert without_exact_duplicates(docs).count() == len(groups)
     assert without_exact_duplicates(docs).columns == docs.columns
 
