@@ -34,10 +34,10 @@ def effective_controls(studies: DataFrame, controls: DataFrame) -> DataFrame:
     """
     ctl = controls.select("study", "laboratory", *SETTINGS).distinct()
     defaults = ctl.filter(F.col("study") == config.DEFAULT_STUDY)
-    lab_default = F.broadcast(defaults.select(
+    lab_default = bounded_broadcast(defaults.select(
         F.col("study").alias("_lab_study"), F.col("laboratory").alias("_lab_laboratory"),
         *[F.col(s).alias(f"_lab_{s}") for s in SETTINGS]))
-    base_default = F.broadcast(defaults.filter(F.col("laboratory") == config.DEFAULT_LABORATORY).select(
+    base_default = bounded_broadcast(defaults.filter(F.col("laboratory") == config.DEFAULT_LABORATORY).select(
         F.col("study").alias("_base_study"), *[F.col(s).alias(f"_base_{s}") for s in SETTINGS]))
     wanted = studies.select("study").where(F.col("study").isNotNull()).distinct()
     wanted = wanted.filter(F.col("study") != config.DEFAULT_STUDY)

@@ -86,7 +86,7 @@ def audit_design(design: DataFrame) -> DataFrame:
         live.filter(F.col("question_type") == LAB_TEST)
         .select("study", "book", F.col("question").alias("name"))
         .distinct()
-        .join(F.broadcast(valid_analytes(design)), F.col("name") == F.col("value"), "left_anti")
+        .join(valid_analytes(design), F.col("name") == F.col("value"), "left_anti")
         .select("study", "book", "name", F.lit("UNKNOWN_ANALYTE").alias("issue"))
     )
     return twice.unionByName(unknown)

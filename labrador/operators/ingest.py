@@ -213,7 +213,7 @@ def study_names(intake: DataFrame) -> DataFrame:
 
 def resolve_batch_study(hold: DataFrame, intake: DataFrame) -> DataFrame:
     """Hold rows with the real study behind their study or alias; others are rejected."""
-    names = F.broadcast(study_names(intake))
+    names = study_names(intake)
     out = hold.join(names, F.trim(F.col("study")) == F.col("_name"), "left").drop("_name")
     return out.withColumn("rejected", F.col("resolved_study").isNull())
 
@@ -309,7 +309,7 @@ def intake_batches(hold: DataFrame, intake: DataFrame) -> DataFrame:
     held = apply_study_transforms(resolved, intake, "hold").withColumnRenamed("transform_failed", "_hold_failed")
     staged = apply_study_transforms(held, intake, "stage").withColumnRenamed("transform_failed", "_stage_failed")
     sw = intake.select(F.col("study").alias("resolved_study"), "accept_hold", "accept_stage", "load_ledger")
-    out = staged.join(F.broadcast(sw), "resolved_study", "left")
+    out = staged.join(sw, "resolved_study", "left")
     stage = (
         F.when(F.col("rejected") | F.col("_hold_failed") | F.col("_stage_failed"), F.lit("REJECTED"))
         .when(~(F.col("accept_hold") & F.col("accept_stage")), F.lit("HOLD"))

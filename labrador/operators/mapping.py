@@ -9,7 +9,7 @@ result row meets at most one map row and ambiguity becomes a count, not a fan-ou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labrador import config
@@ -29,7 +29,7 @@ def test_crosswalk(test_map: DataFrame) -> DataFrame:
         "ec_id", F.col("test_id").alias("via_test_id"), "map_version", "analyte"
     )
     return (
-        members.join(F.broadcast(mapped), "ec_id")
+        members.join(mapped, "ec_id")
         .filter(F.col("test_id") != F.col("via_test_id"))
         .select("test_id", "via_test_id", "map_version", "analyte")
         .distinct()
@@ -60,7 +60,7 @@ def count_mappings(test_map: DataFrame) -> DataFrame:
         F.col("test_id").alias("_t"), F.col("map_version").alias("_v"), F.col("via_crosswalk").alias("_via")
     )
     joined = direct.join(
-        F.broadcast(via),
+        via,
         (F.col("test_id") == F.col("_t")) & (F.col("map_version") == F.col("_v")),
         "left",
     )
@@ -213,7 +213,7 @@ def seed_test_map(observations: DataFrame, test_map: DataFrame, laboratory: str
     have = test_map.filter(F.col("laboratory") == laboratory).select("test_id", "map_version").distinct()
     return (
         tests.select("test_id", "test_name", F.explode(versions).alias("map_version"))
-        .join(F.broadcast(have), ["test_id", "map_version"], "left_anti")
+        .join(have, ["test_id", "map_version"], "left_anti")
         .select(
             "test_id", F.lit(laboratory).alias("laboratory"), "map_version", "test_name",
             F.lit(None).cast("string").alias("analyte"),
@@ -278,13 +278,21 @@ def clone_unit_map(unit_map: DataFrame, source: str, target: str) -> DataFrame:
 
 def diff_unit_dictionary(before: DataFrame, after: DataFrame) -> DataFrame:
     """Insert, update and delete log between two unit dictionaries keyed by
-    (laboratory, source): action, laboratory, source, old_preferred, new_preferred."""
-    b = before.select(F.col("laboratory").alias("_b_lab"), F.col("source").alias("_b_src"),
-                      F.col("preferred").alias("old_preferred")).distinct()
-    a = after.select(F.col("laboratory").alias("_a_lab"), F.col("source").alias("_a_src"),
-                     F.col("preferred").alias("new_preferred")).distinct()
-    key = F.col("_b_lab").eqNullSafe(F.col("_a_lab")) & F.col("_b_src").eqNullSafe(F.col("_a_src"))
-    j = b.withColumn("_b", F.lit(True)).join(a.withColumn("_a", F.lit(True)), key, "full_outer")
+    (laboratory, source): action, laboratory, source, old_preferred, new_preferred.
+
+    Units that both have are left out. Where a source has several preferred units, the
+    other ones are matched in their order, so each appears once.
+    """
+    key = ["laboratory", "source"]
+    entry, nth = [*key, "preferred"], F.row_number().over(Window.partitionBy(*key).orderBy("preferred"))
+    old, new = (x.select(*entry).distinct() for x in (before, after))
+    gone, come = (x.withColumn("nth", nth) for x in (old.subtract(new), new.subtract(old)))
+    b = gone.select("nth", F.col("laboratory").alias("_b_lab"), F.col("source").alias("_b_src"),
+                    F.col("preferred").alias("old_preferred"))
+    a = come.select(F.col("nth").alias("_a_nth"), F.col("laboratory").alias("_a_lab"), F.col("source").alias("_a_src"),
+                     F.col("preferred").alias("new_preferred"))
+    same = (F.col("nth") == F.col("_a_nth")) & F.col("_b_lab").eqNullSafe(F.col("_a_lab")) & F.col("_b_src").eqNullSafe(F.col("_a_src"))
+    j = b.withColumn("_b", F.lit(True)).join(a.withColumn("_a", F.lit(True)), same, "full_outer")
     action = (
         F.when(F.col("_b").isNull(), F.lit("INSERT"))
         .when(F.col("_a").isNull(), F.lit("DELETE"))

@@ -3,12 +3,13 @@ patient audit listings, natural position order and the run log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
 from labrador.functions.times import zoneless
 from labrador.functions.dims import bounded_broadcast
+from labrador.functions.ranking import ranked_within
 from labrador.functions.text import clean_feed_patient, like_any
 from labrador.operators.changes import DOCUMENT_KEY
 from labrador.operators.design import active_default_rows
@@ -100,8 +101,10 @@ def order_positions(enrolments: DataFrame) -> DataFrame:
     letter_led = F.col("position").rlike("^[A-Za-z]")
     key_group = F.when(letter_led, F.lit(1)).otherwise(F.lit(0))
     key_number = F.when(letter_led, F.lit(None)).otherwise(F.coalesce(number, F.lit(0)))
-    w = Window.partitionBy("study").orderBy(key_group, key_number, "position")
-    return pos.select("study", "position", F.row_number().over(w).cast("int").alias("rank"))
+    keyed = pos.withColumn("_order", F.struct(key_group.alias("g"), key_number.alias("n"), "position"))
+    # Steps of the order that keep large studies from being numbered in one task.
+    step = F.struct(F.col("_order.g"), F.floor(F.col("_order.n") / 1000).alias("n"), F.when(letter_led, F.substring("position", 1, 3)).alias("start"))
+    return ranked_within(keyed, ["study"], "_order", step).select("study", "position", "rank")
 
 
 def run_log(ledger: DataFrame) -> DataFrame:
@@ -133,8 +136,9 @@ def visible_studies(studies: DataFrame, users: DataFrame, grants: DataFrame,
     ``studies``: study, program. ``users``: user_id, is_super. ``grants``: grantee (a user
     or a group), study_pattern and program_pattern (SQL LIKE, either may be NULL).
     ``memberships``: user_id, group_id. A super user sees every study; other users see
-    studies matching a grant held directly or through a group. The study list is small
-    and broadcast, so pattern matching is a broadcast nested-loop join.
+    studies matching a grant held directly or through a group. A name can match a pattern only
+    if it starts with the text before the pattern's first wildcard, so the two are joined on
+    the starts of names.
     """
     direct = grants.select(F.col("grantee").alias("user_id"), "study_pattern", "program_pattern",
                            F.lit("DIRECT").alias("via"))
@@ -144,9 +148,19 @@ def visible_studies(studies: DataFrame, users: DataFrame, grants: DataFrame,
         "user_id", F.lit("%").alias("study_pattern"), F.lit(None).cast("string").alias("program_pattern"),
         F.lit("SUPER").alias("via"))
     held = direct.unionByName(grouped).unionByName(supers)
-    s = bounded_broadcast(studies.select("study", "program").distinct())
-    match = F.expr("coalesce(study LIKE study_pattern, false) OR coalesce(program LIKE program_pattern, false)")
-    seen = held.join(s, match)
+
+    def patterns(kind: str) -> DataFrame:
+        pattern = F.col(f"{kind}_pattern")
+        return held.where(pattern.isNotNull()).select("user_id", "via", F.lit(kind).alias("kind"), pattern.alias("pattern"),
+                                                      F.regexp_extract(pattern, r"^[^%_\\]*", 0).alias("start"))
+
+    def names(kind: str) -> DataFrame:
+        starts = F.transform(F.sequence(F.lit(0), F.length(kind)), lambda n: F.substring(kind, F.lit(1), n))
+        return studies.where(F.col(kind).isNotNull()).select("study", F.lit(kind).alias("kind"), F.col(kind).alias("name"), F.explode(starts).alias("start"))
+
+    seen = (patterns("study").unionByName(patterns("program"))
+            .join(names("study").unionByName(names("program")).distinct(), ["kind", "start"])
+            .where(F.expr("name LIKE pattern")))
     return seen.groupBy("user_id", "study").agg(F.min("via").alias("via"))
 
 

@@ -114,7 +114,7 @@ def recheck_unmapped(ledger: DataFrame, test_map: DataFrame) -> DataFrame:
         test_map.filter(F.col("analyte").isNotNull())
         .select("test_id", "laboratory").distinct().withColumn("now_maps", F.lit(True))
     )
-    return rejects.join(F.broadcast(maps), ["test_id", "laboratory"], "left").select(
+    return rejects.join(maps, ["test_id", "laboratory"], "left").select(
         "study", "test_id", "laboratory", "rejects", F.coalesce("now_maps", F.lit(False)).alias("now_maps")
     )
 
@@ -123,7 +123,7 @@ def requeue_now_mapped(ledger: DataFrame, test_map: DataFrame) -> DataFrame:
     """Unmapped rejects whose test maps now, back to N with the reason prefixed."""
     maps = test_map.filter(F.col("analyte").isNotNull()).select("test_id", "laboratory").distinct()
     rows = ledger.filter((F.col("status") == config.ST_ERROR) & (F.col("reason") == config.REASON_UNMAPPED))
-    return rows.join(F.broadcast(maps), ["test_id", "laboratory"], "left_semi").select(
+    return rows.join(maps, ["test_id", "laboratory"], "left_semi").select(
         "record_id", F.lit(config.ST_NEW).alias("status"),
         F.concat(F.lit(config.REQUEUE_PREFIX), F.col("reason")).alias("reason"),
     )

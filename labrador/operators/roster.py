@@ -49,33 +49,32 @@ def extract_patient_ids(panels: DataFrame, answers: DataFrame, id_ctl: DataFrame
     ``id_ctl`` names, per study, the panel and question holding the patient id, and the
     panel and question holding the institution, or a constant institution. The id
     prefers the exception value over the value; the institution is taken from the
-    same repeat as the id, else from the study's constant.
+    same repeat as the id, in the position's latest document that has one, else from the
+    study's constant.
     """
     live = answers.filter(F.col("end_ts").isNull()).join(
         panels.filter(F.col("end_ts").isNull()).select("document_id", "study", "position", "panel"),
         "document_id",
     )
     ids = live.join(
-        F.broadcast(id_ctl.select("study", F.col("id_panel").alias("panel"), F.col("id_question").alias("question"))),
+        id_ctl.select("study", F.col("id_panel").alias("panel"), F.col("id_question").alias("question")),
         ["study", "panel", "question"],
     ).select(
         "study", "position", "repeat",
         F.coalesce(F.col("exception_value"), F.col("value")).alias("patient_id"),
     )
     inst = live.join(
-        F.broadcast(
-            id_ctl.select(
-                "study",
-                F.col("institution_panel").alias("panel"),
-                F.col("institution_question").alias("question"),
-            )
+        id_ctl.select(
+            "study",
+            F.col("institution_panel").alias("panel"),
+            F.col("institution_question").alias("question"),
         ),
         ["study", "panel", "question"],
-    ).select("study", "position", "repeat", F.coalesce("exception_value", "value").alias("_institution"))
+    ).groupBy("study", "position", "repeat").agg(F.max_by(F.coalesce("exception_value", "value"), "document_id").alias("_institution"))
     constants = id_ctl.select("study", F.col("institution_constant").alias("_constant"))
     return (
         ids.join(inst, ["study", "position", "repeat"], "left")
-        .join(F.broadcast(constants), "study", "left")
+        .join(constants, "study", "left")
         .select(
             "study", "position", "patient_id",
             F.coalesce("_institution", "_constant").alias("institution"),

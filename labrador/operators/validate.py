@@ -330,7 +330,7 @@ def place_on_panel(rows: DataFrame, dims: Dimensions, analyte: str = "analyte")
              F.col("subset").alias("_pv_subset"), F.col("analyte").alias("_pv_analyte"), "_pv_visit")
     out = rows.join(pc, (F.col("study") == F.col("_pp_study")) & (F.col(analyte) == F.col("_pp_analyte")), "left")
     out = out.join(
-        F.broadcast(first_visit),
+        first_visit,
         (F.col("study") == F.col("_pv_study")) & (F.col("placed_panel") == F.col("_pv_panel"))
         & (F.col("placed_subset") == F.col("_pv_subset")) & (F.col(analyte) == F.col("_pv_analyte")),
         "left",

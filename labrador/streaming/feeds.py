@@ -12,7 +12,8 @@ every micro-batch runs the same batch rules through ``foreachBatch``:
 
 The written output is also the memory of what was admitted: every micro-batch is
 anti-joined with it before appending, so a micro-batch that is replayed after a failure,
-or a restart from the checkpoint, appends nothing twice.
+or a restart from the checkpoint, appends nothing twice. Output and known ledger rows lie in
+partitions by month or by id, and a micro-batch reads only those that it has rows for.
 """
 
 from __future__ import annotations
@@ -20,17 +21,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labrador.functions.dims import bounded_broadcast, null_safe_join
+from labrador.functions.dims import null_safe_join
 from labrador.functions.text import clean_feed_patient
 from labrador.operators import ingest
+from labrador.session import new_folder
 
 ROWS = "rows"
 WATERMARKS = "watermarks"
 BATCHES = "batches"
+PART = "part"
+ID_PARTS = 64
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -40,19 +44,48 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _not_yet_written(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """``rows`` whose keys are not yet in the output at ``path``.
+def _id_part(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(ID_PARTS)).cast("int")
 
-    The output grows with every micro-batch; it is first narrowed to the keys of this
-    batch (a broadcast semi-join when the batch's keys fit), so it is filtered while
-    scanned rather than shuffled whole.
-    """
-    done = _existing(spark, path)
-    if done is None:
+
+def _month_part(column: str) -> Column:
+    return F.coalesce(F.date_format(column, "yyyyMM").cast("int"), F.lit(0))
+
+
+def touched(written: DataFrame, rows: DataFrame) -> DataFrame:
+    """``written`` less the partitions that none of ``rows`` belongs to; those are not read."""
+    return written.where(F.col(PART).isin([r[PART] for r in rows.select(PART).distinct().collect()]))
+
+
+def _unwritten(rows: DataFrame, written: DataFrame | None, keys: list[str]) -> DataFrame:
+    """``rows`` whose keys are not yet in ``written``."""
+    if written is None or PART not in written.columns:
         return rows
-    batch_keys = bounded_broadcast(rows.select(*keys).distinct())
-    relevant = null_safe_join(done.select(*keys), batch_keys, keys, "left_semi").distinct()
-    return null_safe_join(rows, relevant, keys, "left_anti")
+    return null_safe_join(rows, touched(written, rows).select(*keys).distinct(), keys, "left_anti")
+
+
+def _append_new(rows: DataFrame, path: str, keys: list[str], part: Column) -> None:
+    """Append the rows whose keys the output lacks. ``part`` follows from the keys."""
+    rows, written = rows.withColumn(PART, part).persist(), _existing(rows.sparkSession, path)
+    new = _unwritten(rows, written, keys)
+    if written is None and new.isEmpty():
+        new.drop(PART).write.parquet(path)  # an empty table still has its columns
+    else:
+        new.hint("rebalance", F.col(PART)).write.mode("append").partitionBy(PART).parquet(path)
+    rows.unpersist()
+
+
+def written_rows(spark: SparkSession, path: str) -> DataFrame:
+    """What a stream has written to ``path`` so far."""
+    return spark.read.parquet(path).drop(PART)
+
+
+def _by_id(ledger: DataFrame) -> DataFrame:
+    """The ledger's ids and results, written once per run in partitions by id."""
+    spark, path = ledger.sparkSession, new_folder(ledger.sparkSession, "known-results")
+    known = ledger.select("laboratory", "source_id", "result", _id_part("source_id").alias(PART))
+    known.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(path)
+    return spark.read.schema(known.schema).parquet(path)
 
 
 def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
@@ -78,15 +111,15 @@ def run_result_feed(spark: SparkSession, source: str, schema: StructType, ledger
     them), ``sink/watermarks`` the latest insert time per patient per micro-batch.
     """
     rows_path, marks_path = f"{sink}/{ROWS}", f"{sink}/{WATERMARKS}"
-    keys = ["source_id", "inserted_ts", "result"]
+    known = _by_id(ledger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        taken = ingest.take_warehouse_results(batch, ledger, enrolments)
-        _not_yet_written(spark, taken, rows_path, keys).write.mode("append").parquet(rows_path)
+        seen = touched(known, batch.select(_id_part("result_id").alias(PART)))
+        taken = ingest.take_warehouse_results(batch, seen, enrolments)
+        _append_new(taken, rows_path, ["source_id", "inserted_ts", "result"], _month_part("inserted_ts"))
         marks = batch.groupBy(clean_feed_patient("patient_id").alias("patient_id")).agg(
             F.max("inserted_ts").alias("watermark")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _not_yet_written(spark, marks, marks_path, ["patient_id", "batch_id"]).write.mode("append").parquet(
-            marks_path)
+        _append_new(marks, marks_path, ["patient_id", "batch_id"], F.col("batch_id").cast("int"))
 
     _run(spark, source, schema, checkpoint, process, files_per_batch)
     return rows_path
@@ -105,11 +138,11 @@ def run_observation_feed(spark: SparkSession, source: str, schema: StructType, l
     Within a micro-batch a repeated id keeps its earliest extract; across micro-batches
     the first arrival wins, since later ones find the id already written.
     """
-    rows_path = f"{sink}/{ROWS}"
+    rows_path, known = f"{sink}/{ROWS}", _by_id(ledger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        admitted = ingest.ingest_observations(batch, ledger)
-        _not_yet_written(spark, admitted, rows_path, ["source_id"]).write.mode("append").parquet(rows_path)
+        seen = touched(known, batch.select(_id_part("observation_id").alias(PART)))
+        _append_new(ingest.ingest_observations(batch, seen), rows_path, ["source_id"], _id_part("source_id"))
 
     _run(spark, source, schema, checkpoint, process, files_per_batch)
     return rows_path
@@ -126,11 +159,12 @@ def run_manual_batches(spark: SparkSession, source: str, schema: StructType, int
     rows_path, batches_path = f"{sink}/{ROWS}", f"{sink}/{BATCHES}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        todo = _not_yet_written(spark, batch, batches_path, ["batch_id"])
+        todo = _unwritten(batch.withColumn(PART, _id_part("batch_id")), _existing(spark, batches_path), ["batch_id"]).drop(PART)
         outcome = ingest.intake_batches(todo, intake).select(
             "record_id", "batch_id", "resolved_study", "stage", "source_id")
-        _not_yet_written(spark, outcome, rows_path, ["record_id"]).write.mode("append").parquet(rows_path)
-        ingest.batch_status(outcome).withColumn("micro_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(batches_path)
+        _append_new(outcome, rows_path, ["record_id"], _id_part("record_id"))
+        status = ingest.batch_status(outcome).withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
+        _append_new(status, batches_path, ["batch_id"], _id_part("batch_id"))
 
     _run(spark, source, schema, checkpoint, process, files_per_batch)
     return rows_path
