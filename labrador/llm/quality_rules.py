@@ -4,7 +4,8 @@ Sequential covering learns one rule after another from labelled documents. A rul
 conjunction of thresholds on text statistics that mostly low-quality documents meet. It grows
 condition by condition on two thirds of the labelled documents, loses the last conditions
 that do not pay on the other third, and then takes the documents that it covers out of the
-way of the next rule. The finished list is an ordered column expression.
+way of the next rule. A rule that does not hold on the other third is set aside, and the next
+one is grown from another first condition. The finished list is an ordered column expression.
 
 All labelled documents take part. What leaves the cluster is how many good and bad ones lie
 between two thresholds of a statistic: a table of fixed size.
@@ -12,9 +13,12 @@ between two thresholds of a statistic: a table of fixed size.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,28 +107,82 @@ def first_rule(rules: list[Rule]) -> Column:
     return F.coalesce(F.lit(None).cast("string"), *(F.when(_met(r), F.lit(" and ".join(map(str, r)))) for r in rules))
 
 
-def _best_condition(rows: DataFrame, thresholds: dict[str, list[float]]) -> tuple[Condition, int, int] | None:
-    """The condition under which bad documents stand out most, with its bad and good ones."""
-    def place(measure: str) -> Column:
-        value = F.expr(MEASURES[measure])
-        below = F.filter(F.array(*map(F.lit, thresholds[measure])), lambda t: t < value)
-        return F.struct(F.lit(measure).alias("measure"), F.size(below).alias("place"))
-
-    places = F.array(*map(place, thresholds))
-    counts: dict = defaultdict(lambda: [0, 0])
-    for measure, place, bad, n in (rows.select(F.explode(places).alias("p"), "bad").groupBy("p.measure", "p.place")
-                                   .agg(F.sum("bad"), F.count("*")).collect()):  # measures x thresholds
-        counts[measure, place] = [bad, n - bad]
-    best = None
-    for m, values in thresholds.items():
-        for k, t in enumerate(values):
-            for above in (True, False):
-                side = range(k + 1, len(values) + 1) if above else range(k + 1)
-                bad, good = (sum(counts[m, j][x] for j in side) for x in (0, 1))
-                gain = bad * ((bad + 1) / (bad + good + 2)) ** 4  # many bad ones, but above all few good ones
-                if bad and (best is None or gain > best[0]):
-                    best = (gain, Condition(m, above, t), bad, good)
-    return best and best[1:]
+def _tallies(rows: DataFrame, rules: list[Rule], thresholds: dict[str, list[float]]) -> np.ndarray:
+    """Bad and good documents that meet a rule and one more condition, for all rules and conditions at once.
+
+    Axes: rule, held out or not, measure, threshold, above or not above it, bad or good.
+    ``rows`` have ``places``: for each measure the number of thresholds below its value.
+    """
+    names, most_places = list(thresholds), max(map(len, thresholds.values()))
+    least = np.zeros((len(rules), len(names)), np.int32)
+    most = np.full_like(least, most_places)
+    for r, rule in enumerate(rules):
+        for c in rule:
+            m, k = names.index(c.measure), thresholds[c.measure].index(c.threshold)
+            if c.above:
+                least[r, m] = max(least[r, m], k + 1)
+            else:
+                most[r, m] = min(most[r, m], k)
+    bounds = rows.sparkSession.createDataFrame(pa.table({"rule": pa.array(range(len(rules)), pa.int32())} | {
+        f"{side}{m}": values[:, m] for side, values in (("least", least), ("most", most)) for m in range(len(names))}))
+    met = reduce(and_, (F.get("places", F.lit(m)).between(F.col(f"least{m}"), F.col(f"most{m}")) for m in range(len(names))))
+    found = (rows.join(F.broadcast(bounds), met).select("rule", "held_out", "bad", F.posexplode("places").alias("measure", "place"))
+             .groupBy("rule", "held_out", "measure", "place").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
+             .toArrow())  # rules x measures x thresholds
+    rule, held_out, measure, place, bad, n = (found.column(c).to_numpy().astype(np.int64) for c in found.column_names)
+    counts = np.zeros((len(rules), 2, len(names), most_places + 1, 2), np.int64)
+    counts[rule, held_out, measure, place] = np.stack([bad, n - bad], axis=-1)
+    below = counts.cumsum(axis=3)[:, :, :, :-1]
+    out = np.stack([counts.sum(axis=3, keepdims=True) - below, below], axis=4)
+    for m, name in enumerate(names):
+        out[:, :, m, len(thresholds[name]):] = 0
+    return out
+
+
+def _next_rule(rows: DataFrame, thresholds: dict[str, list[float]], most_conditions: int, precision: float, least_covered: int) -> Rule | None:
+    """The rule that grows from the best first condition of all whose rules hold on the held-out documents.
+
+    First conditions are tried in the order of their gain, several at once after the first.
+    Those with too few held-out bad documents are left out, as no rule that they start can have more.
+    """
+    shape = len(thresholds), max(map(len, thresholds.values())), 2
+
+    def condition(at: int) -> Condition:
+        m, k, below = np.unravel_index(at, shape)
+        name = list(thresholds)[m]
+        return Condition(name, not below, thresholds[name][k])
+
+    def tallies(rules: list[Rule]) -> np.ndarray:
+        return _tallies(rows, rules, thresholds).reshape(len(rules), 2, -1, 2)
+
+    def gain(counts: np.ndarray) -> np.ndarray:
+        bad, good = counts[:, 0], counts[:, 1]
+        return bad * ((bad + 1) / (bad + good + 2)) ** 4  # many bad ones, but above all few good ones
+
+    learned, held_out = tallies([()])[0]
+    firsts = [c for c in np.argsort(-gain(learned), kind="stable") if learned[c, 0] and held_out[c, 0] >= least_covered]
+    size = 1
+    while firsts:
+        # Every start of a rule, with the bad and good held-out documents that it covers.
+        grown = [[((condition(c),), *held_out[c].tolist())] for c in firsts[:size]]
+        growing = [starts for starts, c in zip(grown, firsts) if learned[c, 1]]
+        for _ in range(most_conditions - 1):
+            if not growing:
+                break
+            still = []
+            for starts, (inside, outside) in zip(growing, tallies([starts[-1][0] for starts in growing])):
+                best, rule = gain(inside).argmax(), starts[-1][0]
+                if inside[best, 0] and condition(best) not in rule:
+                    starts.append(((*rule, condition(best)), *outside[best].tolist()))
+                    if inside[best, 1] and outside[best, 0] >= least_covered:
+                        still.append(starts)
+            growing = still
+        for starts in grown:
+            holding = [(bad - good, -k, rule) for k, (rule, bad, good) in enumerate(starts) if bad >= least_covered and bad >= precision * (bad + good)]
+            if holding:
+                return max(holding, key=lambda h: h[:2])[2]
+        firsts, size = firsts[size:], 8 * size
+    return None
 
 
 def learn_rules(statistics: DataFrame, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.95,
@@ -132,8 +190,9 @@ def learn_rules(statistics: DataFrame, most_rules: int = 8, most_conditions: int
     """Rules for low quality, most useful first.
 
     ``statistics``: those of labelled documents, with ``bad`` (1 or 0). A rule is kept if at
-    least ``precision`` of the held-out documents that it covers are bad. Without bad
-    documents there are no rules.
+    least ``precision`` of the held-out documents that it covers are bad. One that fails gives way
+    to the rule of the next first condition, until none is left. Without bad documents there
+    are no rules.
     """
     rows = stored(statistics.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled-statistics")
     steps = [k / (thresholds + 1) for k in range(1, thresholds + 1)]
@@ -142,26 +201,19 @@ def learn_rules(statistics: DataFrame, most_rules: int = 8, most_conditions: int
     if not any(r["bad"] for r in edges):
         return []
     values = {m: sorted({v for r in edges for v in r[m]}) for m in MEASURES}
+
+    def place(measure: str) -> Column:
+        value = F.expr(MEASURES[measure])
+        return F.size(F.filter(F.array(*map(F.lit, values[measure])), lambda t: t < value))
+
+    rows = stored(rows.withColumn("places", F.array(*map(place, values))), "placed-statistics")
     rules: list[Rule] = []
     while len(rules) < most_rules:
-        left = rows.where(~F.coalesce(first_rule(rules).isNotNull(), F.lit(False)))
-        rule: Rule = ()
-        while len(rule) < most_conditions:
-            found = _best_condition(left.where(~F.col("held_out") & _met(rule)), values)
-            if found is None or found[0] in rule:
-                break
-            rule += (found[0],)
-            if found[2] == 0:
-                break
-        if not rule:
-            break
-        starts = [rule[:k] for k in range(1, len(rule) + 1)]
-        tally = left.where("held_out").agg(*(F.sum(F.when(_met(s), x)) for s in starts for x in (F.col("bad"), 1 - F.col("bad")))).first()
-        scored = [((b or 0) - (g or 0), -k, b or 0, g or 0, s) for k, (b, g, s) in enumerate(zip(tally[::2], tally[1::2], starts))
-                  if (b or 0) >= least_covered and (b or 0) >= precision * ((b or 0) + (g or 0))]
-        if not scored:
+        left = rows.where(first_rule(rules).isNull())
+        rule = _next_rule(left, values, most_conditions, precision, least_covered)
+        if rule is None:
             break
-        rules.append(max(scored, key=lambda s: s[:2])[4])
+        rules.append(rule)
     return rules
 
 

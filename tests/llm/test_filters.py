@@ -40,6 +40,16 @@ def test_rules_are_learned_from_labels(spark):
     assert all(r["rule"] for r in found if not r["kept"])
 
 
+def test_a_rule_that_fails_does_not_end_the_list(spark):
+    """Made-up texts: of those with ``#`` nine in ten are bad, of the fewer ones with ``!`` all."""
+    clean = " ".join(f"word{k}" for k in range(60))
+    rows = [(i, clean.replace(" ", " # ") if i % 4 == 0 else clean.replace(" ", "! ") if i % 20 == 1 else clean) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bad = (F.col("doc_id") % 4 == 0) & (F.col("doc_id") % 40 != 0) | (F.col("doc_id") % 20 == 1)
+    found = judge_quality(docs, docs.select("doc_id", bad.cast("int").alias("bad"))).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {i for i, _ in rows if i % 20 == 1}
+
+
 def test_languages(docs, rows, nothing):
     model = learn_languages(docs.where("doc_id % 2 = 0").select("text", "lang"))
     found = {r["doc_id"]: r for r in identify_languages(docs, model).collect()}
