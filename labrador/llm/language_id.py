@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 TRIGRAMS = 1 << 14
 CHUNK = 1 << 18
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 #: Bytes as the classifiers see them: ASCII letters in lower case, other ASCII as a space.
 LETTERS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], dtype=np.int64)
 
@@ -149,7 +150,7 @@ def language_of(model: LanguageModel | None, text: Column, least_lead: float = 0
         best, score, lead = model.predict([(t or "").encode() for t in texts])
         return pd.DataFrame({"lang_pred": np.array(model.languages, dtype=object)[best], "score": score, "ambiguous": lead < least_lead})
 
-    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(undetermined)
+    return F.when(text.rlike(LETTER), predict(text)).otherwise(undetermined)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
@@ -159,7 +160,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
 
 
 def in_known_language(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """``docs`` less those of no or ambiguous language, judged by a model learned from ``docs``."""
+    """``docs`` less those of no or ambiguous language, judged by a model learned from ``docs``.
+
+    If no text has a language to learn from, only texts without a letter go.
+    """
     model = learn_languages(docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")))
+    if model is None:
+        return docs.where(F.col(text_column).rlike(LETTER))
     found = docs.withColumn("_language", language_of(model, F.col(text_column)))
     return found.where((F.col("_language.lang_pred") != UNDETERMINED) & ~F.col("_language.ambiguous")).drop("_language")

@@ -62,6 +62,11 @@ def test_languages(docs, rows, nothing):
     assert learn_languages(nothing.select("text", "lang")) is None and in_known_language(nothing).count() == 0
 
 
+def test_texts_without_any_known_language_stay(docs, rows):
+    found = in_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r["doc_id"] for r in found.collect()} == {i for i, text, *_ in rows if any(c.isalpha() for c in text or "")}
+
+
 @pytest.mark.parametrize("url,host,path,rule,verdict", [
     ("https://A.Example.net/en/1?q=/de/", "a.example.net", "/en/1", "example.net/en/", "allow"),
     ("https://x.net/en/", "x.net", "/en/", "net/", "block"), ("http://x.net", "x.net", "", None, "allow"),
