@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labrador.llm.copies import less_copies, text_hash
+
 SLOTS = 1 << 16
 PREFIX_CHARS = 256
 
@@ -64,5 +66,6 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` less the rows whose text another row keeps; rows without an id stay."""
-    dropped = exact_duplicates(docs, id_column, text_column).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped.distinct(), F.col(id_column) == F.col("dropped_id"), "left_anti")
+    rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"), text_hash(text_column).alias("_hash"))
+    found = exact_duplicates(rows, "_id", "_text", also=("_hash",))
+    return less_copies(docs, found.select(F.col("doc_id").alias("_id"), "_hash", F.col("kept").alias("_kept")), id_column, text_column)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador.llm.components import connected_components
+from labrador.llm.copies import less_copies, text_hash
 from labrador.llm.scratch import stored
 
 BITS = 64
@@ -189,6 +190,8 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int =
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2,
                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the smallest id of each group of linked documents; rows without an id stay."""
-    found = simhash_duplicates(docs, shingle_words, distance, id_column, text_column)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti")
+    # Ordered by id, those without one last; the hash tells rows apart that share an id.
+    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), text_hash(text_column).alias("hash"))
+    found = simhash_duplicates(docs.select(key.alias("_key"), F.col(text_column).alias("_text")), shingle_words, distance, "_key", "_text")
+    verdicts = found.select(F.col("doc_id.id").alias("_id"), F.col("doc_id.hash").alias("_hash"), (F.col("doc_id") == F.col("component_id")).alias("_kept"))
+    return less_copies(docs, verdicts, id_column, text_column)

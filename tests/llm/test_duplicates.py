@@ -87,6 +87,13 @@ def test_repeated_passages(docs, rows, most_parts):
     assert found == expected and any(n for _, n, _ in found.values())
 
 
+@pytest.mark.parametrize("stage", [without_exact_duplicates, without_near_duplicates])
+def test_a_shared_id_does_not_take_a_unique_text_along(spark, stage):
+    rows = [(2, "a text that is there twice"), (2, "quite another one"), (1, "a text that is there twice"), (3, "a text that is there twice")]
+    found = stage(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in found) == ["a text that is there twice", "quite another one"]
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, simhash_duplicates, without_repeated_passages])
 def test_empty_tables_and_repeated_rows(operator, nothing, repeated):
     assert operator(nothing).count() == 0
