@@ -1,17 +1,26 @@
-"""Taking copies out of a table in which ids may repeat: a row is told by its id and its text."""
+"""Taking copies out of a table in which ids may repeat or be missing: a row is told by its id and its text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labrador.llm.scratch import stored
+
 
 def text_hash(text_column: str) -> Column:
     return F.xxhash64(F.coalesce(text_column, F.lit("")))
 
 
 def less_copies(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``docs`` less the rows that ``verdicts`` (``_id``, ``_hash`` of the text, ``_kept``) reject; rows without an id stay."""
-    rejected = verdicts.where(~F.col("_kept")).select("_id", "_hash").distinct()
-    same = (F.col(id_column) == F.col("_id")) & (text_hash(text_column) == F.col("_hash"))
-    return docs.join(rejected, same, "left_anti")
+    """``docs`` less the rows that ``verdicts`` reject, and with one of the rows that share id and text.
+
+    ``verdicts`` has ``_id``, ``_hash`` (of the text) and ``_kept`` for each row in question.
+    Only rows that repeat both id and text are compared among themselves, so other texts are
+    not shuffled for it.
+    """
+    counted = verdicts.groupBy("_id", "_hash").agg(F.max("_kept").alias("_kept"), F.count("*").alias("_rows"))
+    marked = stored(counted.where("not _kept or _rows > 1").drop("_rows"), "copies")
+    same = F.col(id_column).eqNullSafe(F.col("_id")) & (text_hash(text_column) == F.col("_hash"))
+    repeated = docs.join(marked.where("_kept"), same, "left_semi").withColumn("_hash", text_hash(text_column))
+    return docs.join(marked, same, "left_anti").unionByName(repeated.dropDuplicates([id_column, "_hash"]).drop("_hash"))

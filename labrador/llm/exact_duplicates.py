@@ -65,7 +65,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` less the rows whose text another row keeps; rows without an id stay."""
+    """One row of ``docs`` for each text: that with the largest id, or any one if several rows have that id or none has one."""
     rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"), text_hash(text_column).alias("_hash"))
     found = exact_duplicates(rows, "_id", "_text", also=("_hash",))
+    found = found.where("group_size > 1")
     return less_copies(docs, found.select(F.col("doc_id").alias("_id"), "_hash", F.col("kept").alias("_kept")), id_column, text_column)

@@ -189,7 +189,7 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int =
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2,
                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group of linked documents; rows without an id stay."""
+    """One row of ``docs`` for each group of linked documents: that with the smallest id, or one without an id if none has one."""
     # Ordered by id, those without one last; the hash tells rows apart that share an id.
     key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), text_hash(text_column).alias("hash"))
     found = simhash_duplicates(docs.select(key.alias("_key"), F.col(text_column).alias("_text")), shingle_words, distance, "_key", "_text")

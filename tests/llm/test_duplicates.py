@@ -94,6 +94,13 @@ def test_a_shared_id_does_not_take_a_unique_text_along(spark, stage):
     assert sorted(r["text"] for r in found) == ["a text that is there twice", "quite another one"]
 
 
+@pytest.mark.parametrize("stage", [without_exact_duplicates, without_near_duplicates])
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark, stage):
+    rows = [(1, "loaded two times", "a")] * 2 + [(None, "no id here", "a")] * 3 + [(None, "an id in one row", "a"), (7, "an id in one row", "a"), (None, None, None), (None, "", None)]
+    found = stage(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3))
+    assert sorted((r["text"] or "", r["doc_id"] or 0) for r in found.collect()) == [("", 0), ("an id in one row", 7), ("loaded two times", 1), ("no id here", 0)]
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, simhash_duplicates, without_repeated_passages])
 def test_empty_tables_and_repeated_rows(operator, nothing, repeated):
     assert operator(nothing).count() == 0
