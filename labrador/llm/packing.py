@@ -6,6 +6,11 @@ pieces could not waste less than the best filling found, which at the start is t
 one. A single piece that fills the gap exactly beats every other filling, so nothing else is
 tried then.
 
+If that takes more sequences than the tokens need at least, best-fit decreasing is tried as
+well. A second search then looks for a packing with fewer sequences than the better of the two:
+it goes back to earlier sequences and takes other fillings, as long as all sequences together
+do not waste too much and its budget lasts.
+
 Pieces are packed in groups of a few thousand, dealt by a hash. The few sequences of a group
 that stay emptier than the rest are opened again and packed together with those of the other
 groups.
@@ -13,9 +18,10 @@ groups.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +34,7 @@ from labrador.llm.tokens import read_model, word_tokenizer
 
 GROUP_PIECES = 5000
 NODES = 400  # search steps per sequence, after which the best filling found is used
+BRANCHES = 200  # fillings that the search for fewer sequences may try besides one for each sequence
 FULL = 0.995
 MOST_GROUP_SEQUENCES = 1 << 24
 #: Columns that deal the pieces into groups.
@@ -66,30 +73,136 @@ def best_filling(sizes: list[int], left: dict[int, int], room: int, nodes: int =
     return best
 
 
+def undominated_fillings(sizes: list[int], left: dict[int, int], room: int, nodes: int = NODES) -> list[list[int]]:
+    """Fillings of ``room``, fullest first, that no exchange with the pieces left improves.
+
+    Such an exchange adds a piece, or puts a larger one in the place of one or two.
+    """
+    found: list[list[int]] = []
+    steps = 0
+
+    def is_left(low: int, high: int, chosen: list[int]) -> bool:
+        return any(left[n] > chosen.count(n) for n in sizes[bisect_left(sizes, low): bisect_right(sizes, high)])
+
+    def search(gap: int, most: int, chosen: list[int]) -> None:
+        nonlocal steps
+        steps += 1
+        if not is_left(1, gap, chosen):
+            if not (any(is_left(n + 1, n + gap, chosen) for n in set(chosen))
+                    or any(is_left(a + b, a + b + gap, chosen) for a, b in combinations(chosen, 2))):
+                found.append(chosen)
+            return
+        for k in range(bisect_right(sizes, min(gap, most)) - 1, -1, -1):
+            if steps >= nodes:
+                return
+            if left[sizes[k]] > chosen.count(sizes[k]):
+                search(gap - sizes[k], sizes[k], [*chosen, sizes[k]])
+
+    search(room, room, [])
+    return sorted(found, key=sum, reverse=True)
+
+
+class _Stock:
+    """Sizes of the pieces left, ascending, and how many there are of each."""
+
+    def __init__(self, lengths: list[int]) -> None:
+        self.left = dict(Counter(lengths))
+        self.sizes = sorted(self.left)
+
+    def take(self, pieces: list[int]) -> None:
+        for size in pieces:
+            self.left[size] -= 1
+            if not self.left[size]:
+                del self.left[size]
+                del self.sizes[bisect_left(self.sizes, size)]
+
+    def put_back(self, pieces: list[int]) -> None:
+        for size in pieces:
+            if size not in self.left:
+                insort(self.sizes, size)
+            self.left[size] = self.left.get(size, 0) + 1
+
+    def fullest(self, capacity: int) -> list[int]:
+        """The largest piece and the best filling around it, which are taken."""
+        largest = self.sizes[-1]
+        self.take([largest])
+        rest = best_filling(self.sizes, self.left, capacity - largest)
+        self.take(rest)
+        return [largest, *rest]
+
+    def sequences(self, capacity: int) -> Iterator[list[int]]:
+        """What may go with the largest piece; nothing is taken. Pieces taken in between must be back for the next one."""
+        first = self.fullest(capacity)
+        self.put_back(first)
+        yield first
+        if len(first) == 2 and sum(first) == capacity:
+            return
+        self.take(first[:1])
+        others = undominated_fillings(self.sizes, self.left, capacity - first[0])
+        self.put_back(first[:1])
+        yield from ([first[0], *rest] for rest in others if rest != sorted(first[1:], reverse=True))
+
+
+def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Largest pieces first, each into the fullest sequence that has room for it."""
+    out: list[list[int]] = []
+    rooms: list[tuple[int, int]] = []
+    for size in sorted(lengths, reverse=True):
+        k = bisect_left(rooms, (size, 0))
+        if k < len(rooms):
+            room, number = rooms.pop(k)
+        else:
+            room, number = capacity, len(out)
+            out.append([])
+        out[number].append(size)
+        insort(rooms, (room - size, number))
+    return out
+
+
+def pack_into(lengths: list[int], capacity: int, most: int) -> list[list[int]] | None:
+    """A packing into at most ``most`` sequences, if the search finds one within its budget."""
+    stock, spare = _Stock(lengths), most * capacity - sum(lengths)
+    out: list[list[int]] = []
+    levels = [stock.sequences(capacity)]
+    for _ in range(most + BRANCHES):
+        while (pieces := next(levels[-1], None)) is None:
+            levels.pop()
+            if not levels:
+                return None
+            stock.put_back(out[-1])
+            spare += capacity - sum(out.pop())
+        waste = capacity - sum(pieces)
+        if waste > spare:
+            continue
+        stock.take(pieces)
+        spare -= waste
+        out.append(pieces)
+        if not stock.sizes:
+            return out
+        levels.append(stock.sequences(capacity))
+    return None
+
+
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece. No length may exceed ``capacity``."""
     where = defaultdict(list)
     for i, n in enumerate(lengths.tolist()):
         where[n].append(i)
+    stock, packing = _Stock(lengths.tolist()), []
+    while stock.sizes:
+        packing.append(stock.fullest(capacity))
+    least = -(-int(lengths.sum()) // capacity)
+    if len(packing) > least:
+        packing = min(packing, best_fit(lengths.tolist(), capacity), key=len)
+        while len(packing) > least and (fewer := pack_into(lengths.tolist(), capacity, len(packing) - 1)):
+            packing = fewer
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    left = {n: len(rows) for n, rows in where.items()}
-    sizes = sorted(left)
-    number = 0
-
-    def take(size: int, at: int) -> int:
-        row = where[size].pop()
-        sequence[row], offset[row] = number, at
-        left[size] -= 1
-        if not left[size]:
-            del left[size]
-            del sizes[bisect_right(sizes, size) - 1]
-        return at + size
-
-    while sizes:
-        used = take(sizes[-1], 0)
-        for size in best_filling(sizes, left, capacity - used):
-            used = take(size, used)
-        number += 1
+    for number, pieces in enumerate(packing):
+        at = 0
+        for size in pieces:
+            row = where[size].pop()
+            sequence[row], offset[row] = number, at
+            at += size
     return sequence, offset
 
 

@@ -74,6 +74,15 @@ def test_packing_completes_sequences():
     assert sequence.max() + 1 == 3
 
 
+@pytest.mark.parametrize("lengths,capacity", [
+    ([2164, 1964, 1700, 1500, 1500, 1228, 1100, 500], 4096),  # best-fit decreasing finds three sequences
+    ([47, 13, 29, 30, 62, 34, 58, 23], 100),  # only other fillings of earlier sequences do
+])
+def test_packing_goes_back_for_fewer_sequences(lengths, capacity):
+    sequence, _ = pack(np.array(lengths), capacity)
+    assert sequence.max() + 1 == 3 and np.bincount(sequence, weights=lengths).max() <= capacity
+
+
 def test_mixing(spark, nothing, repeated):
     rows = [(i, s, (i * 37) % 90 + 1) for i in range(900) for s in [("a", "b", None)[(i > 500) + (i > 800)]]] + [(900, "a", None), (901, "b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size int")
