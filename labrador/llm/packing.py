@@ -37,8 +37,8 @@ NODES = 400  # search steps per sequence, after which the best filling found is
 BRANCHES = 200  # fillings that the search for fewer sequences may try besides one for each sequence
 FULL = 0.995
 MOST_GROUP_SEQUENCES = 1 << 24
-#: Columns that deal the pieces into groups.
-KEY = ("doc_id", "piece", "start")
+#: Columns that deal the pieces into groups. The last two spread those of documents without an id.
+KEY = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 
 def best_filling(sizes: list[int], left: dict[int, int], room: int, nodes: int = NODES) -> list[int]:
@@ -229,8 +229,8 @@ def _packed(pieces: DataFrame, capacity: int, first_group: int) -> tuple[DataFra
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and an ``offset`` (long) in it.
 
-    ``pieces`` has ``doc_id``, ``piece``, ``start``, ``length`` (long, up to ``capacity``) and
-    any other columns, which stay. Repeated rows are packed each.
+    ``pieces`` has ``doc_id``, ``piece``, ``start``, ``length`` (long, up to ``capacity``),
+    ``ids_crc32`` and any other columns, which stay. Repeated rows are packed each.
     """
     first, free = _packed(pieces, capacity, 0)
     first = stored(first, "packed")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labrador.llm.mixing import mix_sources, mixed_documents
-from labrador.llm.packing import pack, pack_documents
+from labrador.llm.packing import GROUP_PIECES, MOST_GROUP_SEQUENCES, pack, pack_documents, pack_pieces
 from labrador.llm.scratch import new_folder
 from labrador.llm.token_files import STREAMS, Coder, read_token_files, scaled_frequencies, write_token_files
 from labrador.llm.tokens import read_model
@@ -83,6 +83,14 @@ def test_packing_goes_back_for_fewer_sequences(lengths, capacity):
     assert sequence.max() + 1 == 3 and np.bincount(sequence, weights=lengths).max() <= capacity
 
 
+def test_documents_without_an_id_are_packed_in_several_groups(spark):
+    pieces = spark.range(3 * GROUP_PIECES).select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),
+        (F.col("id") % 90 + 1).alias("length"), F.crc32(F.col("id").cast("string").cast("binary")).alias("ids_crc32"))
+    groups = pack_pieces(pieces, 100).groupBy(F.floor(F.col("sequence_id") / MOST_GROUP_SEQUENCES)).count().collect()
+    assert max(r["count"] for r in groups) < 1.2 * GROUP_PIECES
+
+
 def test_mixing(spark, nothing, repeated):
     rows = [(i, s, (i * 37) % 90 + 1) for i in range(900) for s in [("a", "b", None)[(i > 500) + (i > 800)]]] + [(900, "a", None), (901, "b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size int")
