@@ -12,6 +12,7 @@ from labrador.llm.exact_duplicates import exact_duplicates
 from labrador.llm.host_reputation import judge_urls
 from labrador.llm.interpolated_lm import score_texts
 from labrador.llm.language_id import identify_languages, learn_languages
+from labrador.llm.license_scan import scan_licenses
 from labrador.llm.mixing import mix_sources
 from labrador.llm.packing import pack_documents
 from labrador.llm.quality_rules import judge_quality
@@ -93,3 +94,8 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier ones already have, in passages of 13 words and more."""
     kept = without_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, or holds the wording of."""
+    return scan_licenses(read_table(spark, folder, "documents"))
