@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labrador.llm.collocations import mine_collocations
 from labrador.llm.exact_duplicates import exact_duplicates
 from labrador.llm.host_reputation import judge_urls
 from labrador.llm.interpolated_lm import score_texts
@@ -99,3 +100,8 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
     """Which licenses each document names, or holds the wording of."""
     return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(read_table(spark, folder, "documents"))
