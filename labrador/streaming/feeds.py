@@ -1,34 +1,37 @@
 """The three feeds as Structured Streaming jobs.
 
-Each feed is a folder that receives files; a file stream reads them in arrival order and
-every micro-batch runs the same batch rules through ``foreachBatch``:
+Each feed is a folder that receives files; a file stream reads them in arrival order.
 
-* warehouse results: lines taken by the ledger rule, appended once per distinct
-  (result id, insert time, result); per-patient insert-time watermarks are kept as a
-  table beside the rows. No line is dropped for lateness: the rule decides, not a
-  streaming watermark.
+* warehouse results: lines taken by the ledger rule, once per distinct (result id, insert time,
+  result); per-patient insert-time watermarks are kept as a table beside the rows. No line is
+  dropped for lateness: the rule decides, not a streaming watermark.
 * observations: each observation id admitted once, whenever it arrives.
 * site batches: intake of each submitted batch, recorded per batch.
 
-The written output is also the memory of what was admitted: every micro-batch is
-anti-joined with it before appending, so a micro-batch that is replayed after a failure,
-or a restart from the checkpoint, appends nothing twice. Output and known ledger rows lie in
-partitions by month or by id, and a micro-batch reads only those that it has rows for.
+What the ledger knows of a result or observation lies in a keyed state store. It is filled from the
+ledger when a stream first starts; from then on a micro-batch looks up the ids that it holds and
+neither reads nor copies the ledger, however many months or partitions these ids come from. What a
+micro-batch takes goes to a partition of its own, so one that is replayed after a failure writes that
+partition again and nothing twice. A stream that starts anew without its checkpoint fills the state
+with what it has written as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
-from labrador.functions.dims import null_safe_join
-from labrador.functions.text import clean_feed_patient
+from labrador import config
+from labrador.functions.dims import bounded_broadcast, null_safe_join
 from labrador.operators import ingest
-from labrador.session import new_folder
 
 ROWS = "rows"
 WATERMARKS = "watermarks"
@@ -48,10 +51,6 @@ def _id_part(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(ID_PARTS)).cast("int")
 
 
-def _month_part(column: str) -> Column:
-    return F.coalesce(F.date_format(column, "yyyyMM").cast("int"), F.lit(0))
-
-
 def touched(written: DataFrame, rows: DataFrame) -> DataFrame:
     """``written`` less the partitions that none of ``rows`` belongs to; those are not read."""
     return written.where(F.col(PART).isin([r[PART] for r in rows.select(PART).distinct().collect()]))
@@ -80,27 +79,83 @@ def written_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(PART)
 
 
-def _by_id(ledger: DataFrame) -> DataFrame:
-    """The ledger's ids and results, written once per run in partitions by id."""
-    spark, path = ledger.sparkSession, new_folder(ledger.sparkSession, "known-results")
-    known = ledger.select("laboratory", "source_id", "result", _id_part("source_id").alias(PART))
-    known.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(path)
-    return spark.read.schema(known.schema).parquet(path)
+# Columns by which lines are told apart, beside those of the ledger layout: what the ledger may know, and what is taken once.
+_STATE = "versions array<string>, lines array<string>"
+
+
+class FirstArrivals(StatefulProcessor):
+    """Per id the lines that neither the ledger nor an earlier micro-batch has.
+
+    Lines have ``version`` and ``line``: a line is passed on if the ledger lacks its version and no
+    earlier line equals it. Rows of the first state have one of the two.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", _STATE)
+
+    def _known(self) -> tuple[set, set]:
+        versions, lines = self.seen.get() if self.seen.exists() else ((), ())
+        return set(versions), set(lines)
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        versions, lines = self._known()
+        self.seen.update((sorted(versions | set(initialState["version"].dropna())), sorted(lines | set(initialState["line"].dropna()))))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        versions, lines = self._known()
+        for batch in rows:
+            new = batch[~batch["version"].isin(versions) & ~batch["line"].isin(lines)].drop_duplicates("line")
+            lines |= set(new["line"])
+            yield new.drop(columns=["version", "line"])
+        self.seen.update((sorted(versions), sorted(lines)))
+
+    def close(self) -> None:
+        pass
+
+
+def first_arrivals(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """Lines of the stream ``feed`` by ``source_id``, see ``FirstArrivals``; ``known`` (source_id, version, line) fills the first state."""
+    columns = StructType([f for f in feed.schema if f.name not in ("version", "line")])
+    return feed.groupBy("source_id").transformWithStateInPandas(
+        FirstArrivals(), columns, "append", "none", initialState=known.groupBy("source_id"))
+
+
+def _text(column: str) -> Column:
+    """A value as text in which NULL differs from every value."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
-def _run(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
-         process: Callable[[DataFrame, int], None], files_per_batch: int) -> None:
-    """Drain ``source`` once (available-now trigger) through ``process``."""
-    query = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _known(ledger: DataFrame, laboratory: str, version: Column, written: DataFrame | None, line: Column) -> DataFrame:
+    """What a stream that starts anew must not take: versions in the ledger, and lines it wrote before."""
+    none = F.lit(None).cast("string")
+    known = ledger.where(F.col("laboratory") == laboratory).select("source_id", version.alias("version"), none.alias("line"))
+    return known if written is None else known.unionByName(written.select("source_id", none.alias("version"), line.alias("line")))
+
+
+def _write_batch(rows: DataFrame, path: str, checkpoint: str, batch_id: int) -> None:
+    """Write what a micro-batch took to its own partition; a replay of the same micro-batch replaces it."""
+    rows.write.mode("overwrite").parquet(f"{path}/{PART}={zlib.crc32(checkpoint.encode()):08x}-{batch_id}")
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on disk, so it may outgrow memory."""
+    name, provider = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _arriving(spark: SparkSession, source: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+
+def _drain(rows: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Pass all that has arrived through ``process``, then stop."""
+    rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_result_feed(spark: SparkSession, source: str, schema: StructType, ledger: DataFrame,
@@ -108,20 +163,23 @@ def run_result_feed(spark: SparkSession, source: str, schema: StructType, ledger
     """Ingest the warehouse feed arriving in ``source``; returns the folder of taken rows.
 
     ``sink/rows`` holds the taken lines in the ledger layout (as the batch ingest makes
-    them), ``sink/watermarks`` the latest insert time per patient per micro-batch.
+    them), ``sink/watermarks`` the latest insert time per patient per micro-batch of its rows.
     """
     rows_path, marks_path = f"{sink}/{ROWS}", f"{sink}/{WATERMARKS}"
-    known = _by_id(ledger)
+    version, line = _text("result"), F.concat(_text("inserted_ts"), _text("result"))
+    lines = ingest.adapt_warehouse(_arriving(spark, source, schema, files_per_batch)).withColumn("inserted_ts", F.col("received_ts"))
+    lines = lines.join(bounded_broadcast(ingest.enrolled(enrolments)), "patient_id", "left_semi").withColumns({"version": version, "line": line})
+    known = _known(ledger, config.WAREHOUSE_LAB, version, _existing(spark, rows_path), line)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = touched(known, batch.select(_id_part("result_id").alias(PART)))
-        taken = ingest.take_warehouse_results(batch, seen, enrolments)
-        _append_new(taken, rows_path, ["source_id", "inserted_ts", "result"], _month_part("inserted_ts"))
-        marks = batch.groupBy(clean_feed_patient("patient_id").alias("patient_id")).agg(
-            F.max("inserted_ts").alias("watermark")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _append_new(marks, marks_path, ["patient_id", "batch_id"], F.col("batch_id").cast("int"))
-
-    _run(spark, source, schema, checkpoint, process, files_per_batch)
+        batch.persist()
+        _write_batch(batch.select("source_id", "inserted_ts", "result", *(c for c in ingest.LEDGER_FEED_COLUMNS if c not in ("source_id", "result"))),
+                     rows_path, checkpoint, batch_id)
+        _write_batch(batch.groupBy("patient_id").agg(F.max("inserted_ts").alias("watermark")), marks_path, checkpoint, batch_id)
+        batch.unpersist()
+
+    with _keyed_state(spark):
+        _drain(first_arrivals(lines, known), checkpoint, process)
     return rows_path
 
 
@@ -133,18 +191,12 @@ def feed_watermarks(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_observation_feed(spark: SparkSession, source: str, schema: StructType, ledger: DataFrame,
                          sink: str, checkpoint: str, files_per_batch: int = 1) -> str:
-    """Admit each observation id once; returns the folder of admitted ledger rows.
-
-    Within a micro-batch a repeated id keeps its earliest extract; across micro-batches
-    the first arrival wins, since later ones find the id already written.
-    """
-    rows_path, known = f"{sink}/{ROWS}", _by_id(ledger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = touched(known, batch.select(_id_part("observation_id").alias(PART)))
-        _append_new(ingest.ingest_observations(batch, seen), rows_path, ["source_id"], _id_part("source_id"))
-
-    _run(spark, source, schema, checkpoint, process, files_per_batch)
+    """Admit each observation id once, its first arrival; returns the folder of admitted ledger rows."""
+    rows_path, same = f"{sink}/{ROWS}", F.lit("")
+    lines = ingest.adapt_observations(_arriving(spark, source, schema, files_per_batch)).withColumns({"version": same, "line": same})
+    known = _known(ledger, config.OBSERVATION_LAB, same, _existing(spark, rows_path), same)
+    with _keyed_state(spark):
+        _drain(first_arrivals(lines, known), checkpoint, lambda batch, batch_id: _write_batch(batch, rows_path, checkpoint, batch_id))
     return rows_path
 
 
@@ -166,5 +218,5 @@ def run_manual_batches(spark: SparkSession, source: str, schema: StructType, int
         status = ingest.batch_status(outcome).withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
         _append_new(status, batches_path, ["batch_id"], _id_part("batch_id"))
 
-    _run(spark, source, schema, checkpoint, process, files_per_batch)
+    _drain(_arriving(spark, source, schema, files_per_batch), checkpoint, process)
     return rows_path

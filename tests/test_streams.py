@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 from labrador.sources.tables import read_table
 from labrador.streaming import feeds
@@ -26,3 +27,28 @@ def test_replayed_stream_appends_nothing(spark, small, tmp_path):
     # A lost checkpoint replays every micro-batch from the start.
     feeds.run_observation_feed(spark, source, observations.schema, ledger, sink, str(tmp_path / "ck2"))
     assert _bag(spark.read.parquet(rows)) == first
+
+
+def test_known_ids_come_from_the_state_and_not_from_the_ledger(spark, tmp_path):
+    """Made-up results: the ledger is given only when the stream first starts, and many ids follow later."""
+    columns = "result_id string, patient_id string, test_id long, test_code string, test_name string, text_result string, test_unit string, range string, inserted_ts timestamp_ntz, collected_ts timestamp_ntz"
+
+    def lines(ids, result, day):
+        at = dt.datetime(2025, 1, day)
+        return spark.createDataFrame([(str(i), "7", 1, "GLU", "Glucose", result, None, None, at, None) for i in ids], columns)
+
+    ledger = spark.createDataFrame([(str(i), "1.5", "CDW") for i in range(0, 2000, 2)] + [("1", "1.5", "OBS")], "source_id string, result string, laboratory string")
+    enrolments = spark.createDataFrame([("7",)], "patient_id string")
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+
+    def run(known):
+        rows = feeds.run_result_feed(spark, source, lines([], "", 1).schema, known, enrolments, sink, checkpoint)
+        return sorted((int(r["source_id"]), r["result"], r["inserted_ts"].day) for r in feeds.written_rows(spark, rows).collect())
+
+    lines([0, 2], " 1.5", 1).write.parquet(source)
+    assert run(ledger) == []
+    lines(range(2000), "1.5", 2).union(lines([4, 4], "2", 2)).write.mode("append").parquet(source)
+    expected = sorted([(i, "1.5", 2) for i in range(1, 2000, 2)] + [(4, "2", 2)])
+    assert run(ledger.limit(0)) == expected
+    lines([1, 4], "1.5", 2).union(lines([4], "2", 3)).write.mode("append").parquet(source)
+    assert run(ledger.limit(0)) == sorted([*expected, (4, "2", 3)])
