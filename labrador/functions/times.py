@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labrador.functions.text import strip
+
 # Three-letter English month names, in calendar order.
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
@@ -43,7 +45,7 @@ def parse_dd_mon_rr(c: Column | str) -> Column:
     Surrounding white space is ignored, the month is matched in any case and a
     two-digit year below 50 is read as 20xx, otherwise as 19xx.
     """
-    t = F.trim(_col(c))
+    t = strip(c)
     ok = t.rlike(_DD_MON_RR)
     day = F.regexp_extract(t, _DD_MON_RR, 1).try_cast("int")
     month = _month_number(F.regexp_extract(t, _DD_MON_RR, 2))
@@ -55,7 +57,7 @@ def parse_dd_mon_rr(c: Column | str) -> Column:
 
 def parse_hhmm(c: Column | str) -> Column:
     """``HMM``/``HHMM`` text to minutes after midnight; NULL when malformed or out of range."""
-    t = F.trim(_col(c))
+    t = strip(c)
     padded = F.lpad(t, 4, "0")
     hours = F.substring(padded, 1, 2).try_cast("int")
     minutes = F.substring(padded, 3, 2).try_cast("int")
@@ -76,7 +78,7 @@ def combine_date_minutes(day: Column, minutes: Column) -> Column:
 
 def parse_iso_seconds(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MI:SS[.ffffff]`` text to a timestamp with the fraction dropped."""
-    t = F.regexp_replace(F.trim(_col(c)), r"\.\d*$", "")
+    t = F.regexp_replace(strip(c), r"\.\d*$", "")
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), t.try_cast("timestamp_ntz"))
 
 
@@ -103,7 +105,7 @@ def parse_feed_time(c: Column | str, fmt: str) -> Column:
     ISO: ``YYYY-MM-DD HH:MI:SS`` with any fraction dropped; YYYYMMDD: the date prefix;
     MMDDRRHH24MI: ten digits with a two-digit year; DD_MON_RR: ``05-JAN-24``.
     """
-    c = F.trim(_col(c))
+    c = strip(c)
     if fmt == "MON_DD_YYYY_AMPM":
         m = F.regexp_extract(c, r"^([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})(?::\d{1,3})?\s*([AaPp][Mm])$", 0)
         norm = F.regexp_replace(F.regexp_replace(m, r":\d{1,3}\s*([AaPp][Mm])$", " $1"), r"\s+", " ")

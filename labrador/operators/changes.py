@@ -28,6 +28,11 @@ def _key_present(cols) -> F.Column:
     return cond
 
 
+def _wanted(history: DataFrame, todo: DataFrame, key) -> DataFrame:
+    """Rows of the long history that share a key with one of the few rows to process."""
+    return history.join(todo.select(*key).distinct(), list(key), "left_semi")
+
+
 def mark_loaded_duplicates(ledger: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """New or deferred rows that repeat a loaded row exactly: (record_id, status X, match_id).
 
@@ -37,9 +42,9 @@ def mark_loaded_duplicates(ledger: DataFrame, rows: DataFrame | None = None) ->
     rows = ledger if rows is None else rows
     todo = rows.filter(F.col("status").isin(config.ST_NEW, config.ST_DEFERRED) & _key_present(RESULT_KEY)
                        & F.col("result").isNotNull())
+    history = ledger.filter(F.col("status").isin(*config.LOADED_STATUSES) & _key_present(RESULT_KEY) & F.col("result").isNotNull())
     loaded = (
-        ledger.filter(F.col("status").isin(*config.LOADED_STATUSES) & _key_present(RESULT_KEY)
-                      & F.col("result").isNotNull())
+        _wanted(history, todo, (*RESULT_KEY, "result"))
         .groupBy(*RESULT_KEY, "result", "unit")
         .agg(F.min("record_id").alias("match_id"))
     )
@@ -73,8 +78,9 @@ def route_for_review(ledger: DataFrame, controls: DataFrame, rows: DataFrame | N
     rows = ledger if rows is None else rows
     key = ("study", "position", "sample_ts", "test_name")
     todo = rows.filter(F.col("status").isin(config.ST_NEW, config.ST_DEFERRED, config.ST_REVIEW))
+    history = ledger.filter(F.col("status").isin(config.ST_ARCHIVED, config.ST_READY) & _key_present(key))
     earlier = (
-        ledger.filter(F.col("status").isin(config.ST_ARCHIVED, config.ST_READY) & _key_present(key))
+        _wanted(history, todo, key)
         .groupBy(*key)
         .agg(
             F.bool_or(F.col("status") == config.ST_ARCHIVED).alias("_has_a"),

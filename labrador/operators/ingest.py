@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from labrador import config
 from labrador.functions.dims import bounded_broadcast
-from labrador.functions.text import clean_enrolment_patient, clean_feed_patient, trimmed_or_null
+from labrador.functions.text import clean_enrolment_patient, clean_feed_patient, strip, trimmed_or_null
 from labrador.functions.times import combine_date_minutes, parse_dd_mon_rr, parse_hhmm, parse_iso_seconds, to_minute, zoneless
 
 LEDGER_FEED_COLUMNS = (
@@ -170,7 +170,7 @@ def take_new_observations(observations: DataFrame, ledger: DataFrame) -> DataFra
 
 def adapt_observations(observations: DataFrame) -> DataFrame:
     """Observations in the ledger layout; blocked test codes are rejected on entry."""
-    blocked = F.upper(F.trim("test_code")).isin(*config.BLOCKED_TESTS)
+    blocked = F.upper(strip("test_code")).isin(*config.BLOCKED_TESTS)
     return observations.select(
         F.col("observation_id").alias("source_id"),
         "patient_id",
@@ -214,7 +214,7 @@ def study_names(intake: DataFrame) -> DataFrame:
 def resolve_batch_study(hold: DataFrame, intake: DataFrame) -> DataFrame:
     """Hold rows with the real study behind their study or alias; others are rejected."""
     names = study_names(intake)
-    out = hold.join(names, F.trim(F.col("study")) == F.col("_name"), "left").drop("_name")
+    out = hold.join(names, strip("study") == F.col("_name"), "left").drop("_name")
     return out.withColumn("rejected", F.col("resolved_study").isNull())
 
 
@@ -344,7 +344,7 @@ def manual_ledger_rows(batches: DataFrame) -> DataFrame:
     times = parse_manual_times(rows).select("record_id", "sample_ts")
     return rows.join(times, "record_id").select(
         "source_id", clean_feed_patient("patient_id").alias("patient_id"), "sample_ts",
-        F.coalesce(F.upper(F.trim("laboratory")), F.lit("PARTNER")).alias("laboratory"),
+        F.coalesce(F.upper(strip("laboratory")), F.lit("PARTNER")).alias("laboratory"),
         F.col("test_name").alias("test_id"), F.lit(None).cast("string").alias("test_code"), "test_name",
         trimmed_or_null("result").alias("result"), trimmed_or_null("unit").alias("unit"),
         trimmed_or_null("range").alias("normal_range"),
@@ -359,18 +359,18 @@ def adapt_site_rows(rows: DataFrame, laboratory: str | None = None, study: str |
     """Partner-site rows in the ledger layout: date and time joined, dashes stripped from
     ids, and a constant laboratory or study where the site file has none."""
     ts = combine_date_minutes(parse_dd_mon_rr("date_raw"), parse_hhmm("time_raw"))
-    lab: Column = F.coalesce(F.trim("laboratory"), F.lit(laboratory)) if laboratory else F.trim("laboratory")
-    st: Column = F.coalesce(F.trim("study"), F.lit(study)) if study else F.trim("study")
+    lab: Column = F.coalesce(strip("laboratory"), F.lit(laboratory)) if laboratory else strip("laboratory")
+    st: Column = F.coalesce(strip("study"), F.lit(study)) if study else strip("study")
     return rows.select(
         "record_id",
-        F.regexp_replace(F.trim("patient_id"), "-", "").alias("patient_id"),
-        F.regexp_replace(F.trim("position"), "-", "").alias("position"),
+        F.regexp_replace(strip("patient_id"), "-", "").alias("patient_id"),
+        F.regexp_replace(strip("position"), "-", "").alias("position"),
         st.alias("study"), lab.alias("laboratory"),
         ts.alias("sample_ts"), "test_name",
         trimmed_or_null("result").alias("result"), trimmed_or_null("unit").alias("unit"),
         F.coalesce(trimmed_or_null("range"),
                    F.when(F.col("range_low").isNotNull() | F.col("range_high").isNotNull(),
-                          F.concat_ws("-", F.trim("range_low"), F.trim("range_high")))).alias("normal_range"),
+                          F.concat_ws("-", strip("range_low"), strip("range_high")))).alias("normal_range"),
         trimmed_or_null("visit").alias("visit"),
         trimmed_or_null("qualifying_value").alias("qualifying_value"),
     )

@@ -44,6 +44,24 @@ def status_counts(ledger: DataFrame, by: str = "study") -> DataFrame:
     return ledger.groupBy(by, "status").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def status_levels(ledger: DataFrame) -> DataFrame:
+    """Ledger rows by status for each study, patient, sample day and reason, counted in one pass.
+
+    ``level`` says which column a row counts by, ``value`` is its value as text, NULL as its own
+    group. The counts of each level add up to all rows.
+    """
+    levels = {"study": F.col("study"), "patient": clean_feed_patient("patient_id"), "sample day": F.to_date("sample_ts").cast("string"), "reason": F.col("reason")}
+    rows = ledger.select("status", *(c.alias(name) for name, c in levels.items()))
+    sets = [["status", name] for name in levels]
+    grouped = rows.groupingSets([[F.col(c) for c in s] for s in sets], "status", *levels).agg(
+        F.count(F.lit(1)).alias("rows"), *(F.grouping(name).alias(f"no {name}") for name in levels))
+    level, value = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name in levels:
+        here = F.col(f"no {name}") == 0
+        level, value = F.when(here, F.lit(name)).otherwise(level), F.when(here, F.col(name)).otherwise(value)
+    return grouped.select(level.alias("level"), value.alias("value"), "status", "rows")
+
+
 def work_queue(ledger: DataFrame, design: DataFrame, status: str = config.ST_REVIEW) -> DataFrame:
     """Rows with ``status`` and the active form of their panel (smallest if several)."""
     forms = active_default_rows(design).groupBy("study", "panel").agg(F.min("form").alias("form"))
@@ -186,3 +204,21 @@ def daily_run_log(ledger: DataFrame) -> DataFrame:
     counted |= {name: (F.col("status") == "E") & F.col("reason").like(p) for name, p in ERROR_CATEGORIES.items()}
     days = ledger.groupBy(F.to_date("modified_ts").alias("run_date")).agg(*(F.count_if(c).alias(m) for m, c in counted.items()))
     return days.unpivot("run_date", list(counted), "measure", "rows")
+
+
+def enter_days(ledger: DataFrame, path: str) -> DataFrame:
+    """Enter the days of ``ledger`` into the run log at ``path`` and return the log.
+
+    ``ledger`` has all rows changed on these days. The log has a partition for each day, so a day
+    that is entered again replaces its entry, and other days are neither read nor written.
+    """
+    days = daily_run_log(ledger)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    return ledger.sparkSession.read.schema("measure string, rows long, run_date date").parquet(path).select(*days.columns)
+
+
+def archive_days(log: DataFrame, archive: str, before) -> tuple[DataFrame, DataFrame]:
+    """Move the days before ``before`` from a run log to the one at ``archive``: (days kept, days archived so far)."""
+    old = F.col("run_date") < F.lit(before).cast("date")
+    log.where(old).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(archive)
+    return log.where(~old), log.sparkSession.read.schema("measure string, rows long, run_date date").parquet(archive).select(*log.columns)

@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
-from labrador.functions.dims import bounded_broadcast
-from labrador.functions.text import (
-    clean_enrolment_patient,
-    clean_feed_patient,
-    strip_all_space_and_dashes,
-)
+from labrador.functions.dims import bounded_broadcast, null_safe_join
+from labrador.functions.text import clean_enrolment_patient, clean_feed_patient, is_blank, strip, strip_all_space_and_dashes
+from labrador.session import cut_lineage
 
 
 def current_answers(panels: DataFrame, answers: DataFrame) -> DataFrame:
@@ -28,7 +25,7 @@ def current_answers(panels: DataFrame, answers: DataFrame) -> DataFrame:
         "document_id", "study", "position", "panel"
     )
     live_answers = answers.filter(
-        F.col("end_ts").isNull() & (F.trim(F.col("value")) != "")
+        F.col("end_ts").isNull() & ~is_blank("value")
     ).select("document_id", "question", "value")
     joined = live_answers.join(live_panels, "document_id")
     return (
@@ -93,7 +90,7 @@ def build_roster(enrolments: DataFrame, institution_pattern: str = config.INSTIT
     """
     cleaned = enrolments.select(
         "study", "position", "laboratory", "institution",
-        F.trim(F.regexp_replace("patient_id", "-", "")).alias("patient_id"),
+        strip(F.regexp_replace("patient_id", "-", "")).alias("patient_id"),
     ).filter(F.col("institution").like(institution_pattern))
     valid = cleaned.filter(~F.col("patient_id").rlike(r"[A-Za-z./ ]"))
     ambiguous = (
@@ -159,43 +156,41 @@ def assign_study(ledger: DataFrame, enrolments: DataFrame) -> DataFrame:
     )
 
 
-def fan_out_enrolments(ledger: DataFrame, enrolments: DataFrame) -> DataFrame:
+def fan_out_enrolments(ledger: DataFrame, enrolments: DataFrame, new_rows: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
     """Copies of results of multiply enrolled patients for positions that lack them.
 
     Every ledger row with a study and position, whatever its status, is offered to each
     other enrolment of the same patient and laboratory, unless that position already has
     a row with the same sample time, test and result (NULL-safe). Columns:
-    source_record_id, study, position, status ('N'), plus the copied result fields.
+    source_record_id, study, position, status ('N').
+
+    Where an earlier run has offered all rows to the positions ``known`` (see
+    ``enrolment_positions``), only what changed since is offered: ``new_rows`` of the ledger to
+    all positions, and the others to new positions. The result is that of a full run.
     """
-    placed = ledger.filter(F.col("study").isNotNull() & F.col("position").isNotNull()).select(
-        F.col("record_id").alias("source_record_id"),
-        clean_feed_patient("patient_id").alias("patient_id"),
-        "laboratory",
-        F.col("study").alias("_own_study"),
-        F.col("position").alias("_own_position"),
-        "sample_ts", "test_id", "result",
-    )
-    # The roster is far smaller than the ledger; a hot patient's rows meet a handful of
-    # positions, broadcast when the roster fits, else split by adaptive skew handling.
-    targets = bounded_broadcast(enrolment_positions(enrolments))
-    offers = placed.join(targets, ["patient_id", "laboratory"]).filter(
-        ~((F.col("study") == F.col("_own_study")) & (F.col("position") == F.col("_own_position")))
-    )
-    # Only positions that receive offers can already hold a copy: the ledger is narrowed
-    # to them (broadcast semi-join on the roster-sized set) before the existence check.
-    targeted = bounded_broadcast(offers.select("study", "position").distinct())
-    existing = ledger.join(targeted, ["study", "position"], "left_semi").select(
-        F.col("study").alias("_s"), F.col("position").alias("_p"),
-        F.col("sample_ts").alias("_t"), F.col("test_id").alias("_i"), F.col("result").alias("_r"),
-    )
-    cond = (
-        F.col("study").eqNullSafe(F.col("_s"))
-        & F.col("position").eqNullSafe(F.col("_p"))
-        & F.col("sample_ts").eqNullSafe(F.col("_t"))
-        & F.col("test_id").eqNullSafe(F.col("_i"))
-        & F.col("result").eqNullSafe(F.col("_r"))
-    )
-    missing = offers.join(existing, cond, "left_anti")
-    return missing.select(
-        "source_record_id", "study", "position", F.lit(config.ST_NEW).alias("status")
-    ).distinct()
+    positions = enrolment_positions(enrolments)
+    if known is None:
+        offers = _offers(ledger, positions)
+    else:
+        offers = _offers(new_rows, positions)
+        added = cut_lineage(null_safe_join(positions, known, positions.columns, "left_anti"))
+        if not added.isEmpty():
+            offers = offers.unionByName(_offers(ledger, added)).distinct()
+    # Only positions that receive offers can already hold a copy.
+    offers = cut_lineage(offers)
+    if offers.isEmpty():
+        return offers.select("source_record_id", "study", "position", F.lit(config.ST_NEW).alias("status"))
+    existing = ledger.join(offers.select("study", "position").distinct(), ["study", "position"], "left_semi")
+    copied = ["study", "position", "sample_ts", "test_id", "result"]
+    missing = null_safe_join(offers, existing.select(*copied), copied, "left_anti")
+    return missing.select("source_record_id", "study", "position", F.lit(config.ST_NEW).alias("status")).distinct()
+
+
+def _offers(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each row with a study and position at every other one of ``positions`` that its patient and laboratory have."""
+    placed = rows.filter(F.col("study").isNotNull() & F.col("position").isNotNull()).select(
+        F.col("record_id").alias("source_record_id"), clean_feed_patient("patient_id").alias("patient_id"), "laboratory",
+        F.col("study").alias("_own_study"), F.col("position").alias("_own_position"), "sample_ts", "test_id", "result")
+    own = (F.col("study") == F.col("_own_study")) & (F.col("position") == F.col("_own_position"))
+    return placed.join(positions, ["patient_id", "laboratory"]).filter(~own).select(
+        "source_record_id", "study", "position", "sample_ts", "test_id", "result")

@@ -414,6 +414,11 @@ def status_counts(spark: SparkSession, base: str) -> DataFrame:
     return reports.status_counts(_t(spark, base).lab_ledger)
 
 
+def status_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows by status for each study, patient, sample day and reason."""
+    return reports.status_levels(_t(spark, base).lab_ledger)
+
+
 def work_queue(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return reports.work_queue(t.lab_ledger, t.form_design)
@@ -528,7 +533,8 @@ def full_lab_load(spark: SparkSession, base: str) -> DataFrame:
     """The ledger after the daily load. The load's tables lie in a new folder of their own."""
     from labrador.plans import runs
 
-    return runs.run_pipeline(_t(spark, base), new_folder(spark, "daily-loads"), requeue_rules=REQUEUE_RULES).lab_ledger
+    t = _t(spark, base)
+    return runs.run_pipeline(t, new_folder(spark, "daily-loads"), requeue_rules=reprocess.read_rules(t.requeue_rules)).lab_ledger
 
 
 def load_one_study(spark: SparkSession, base: str, study: str = BACKFILL_STUDY) -> DataFrame:

@@ -4,7 +4,8 @@
 -> placement -> load cells -> merge -> verification. Every stage is a DataFrame
 transformation; plans are cut with reliable checkpoints, so that planning stays fast and a
 lost executor recomputes from written data. The ledger is split once: open rows pass
-through the stages, settled rows are compared with and joined to them again at the end.
+through the stages, settled rows are only compared with them. Ledger, panels and answers lie in
+partitions, by month and by ranges of documents, and a run writes only those that it changes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from labrador.functions.ranking import numbered
 from labrador.functions.times import zoneless
 from labrador.operators import cells, changes, design, ingest, mapping, reports, reprocess, roster, slots, validate
 from labrador.session import cut_lineage
+from labrador.sources import parts
 from labrador.sources.tables import Tables
 
 LEDGER_COLUMNS = (
@@ -214,15 +216,26 @@ OPEN = (config.ST_NEW, config.ST_DEFERRED, config.ST_REVIEW)
 WAITING = (config.ST_READY, config.ST_RELOAD, config.ST_UPDATE, config.ST_DEFERRED)
 
 
-def arrivals(t: Tables, run_ts, target: str) -> DataFrame:
-    """New ledger rows from the warehouse feed, the observation feed and site batches that
+def in_store(t: Tables, target: str) -> Tables:
+    """``t`` with the tables that runs change in partitions under ``target``, unless an earlier run has put them in a store."""
+    if t.store:
+        return t
+    t = t.replaced(lab_ledger=parts.write_parts(t.lab_ledger.select(*LEDGER_COLUMNS), f"{target}/lab_ledger", parts.month_part("created_ts")),
+                   stored_panels=parts.write_parts(t.stored_panels, f"{target}/stored_panels", parts.document_part()),
+                   stored_answers=parts.write_parts(t.stored_answers, f"{target}/stored_answers", parts.document_part()))
+    t.store = target
+    return t
+
+
+def arrivals(t: Tables, people: DataFrame, run_ts, target: str) -> DataFrame:
+    """New ledger rows for ``people`` (the roster) from the warehouse feed, the observation feed and site batches that
     reached the ledger stage. What the ledger has already stays out, so a rerun adds nothing.
 
     Writes ``site_rows`` (how far each row of the site batches went), ``batch_status`` and
     ``feed_counts`` under ``target``."""
     site_rows = _written(ingest.intake_batches(t.manual_hold, t.intake_controls), f"{target}/site_rows")
     ingest.batch_status(site_rows).write.parquet(f"{target}/batch_status")
-    warehouse = ingest.take_warehouse_results(t.lab_results, t.lab_ledger, t.enrolments)
+    warehouse = ingest.take_warehouse_results(t.lab_results, t.lab_ledger, people)
     observations = ingest.ingest_observations(t.lab_observations, t.lab_ledger)
     manual = ingest.manual_ledger_rows(site_rows).join(
         t.lab_ledger.select("source_id"), "source_id", "left_anti")
@@ -233,9 +246,11 @@ def arrivals(t: Tables, run_ts, target: str) -> DataFrame:
     return new
 
 
-def enrolment_copies(t: Tables, ledger: DataFrame, run_ts) -> DataFrame:
-    """New rows that copy results of patients enrolled several times to positions without them."""
-    copies = roster.fan_out_enrolments(ledger, t.enrolments)
+def enrolment_copies(t: Tables, people: DataFrame, ledger: DataFrame, new_rows: DataFrame, run_ts) -> DataFrame:
+    """New rows that copy results of patients enrolled several times to positions without them.
+
+    After a first run, only ``new_rows`` and new positions are looked at."""
+    copies = cut_lineage(roster.fan_out_enrolments(ledger, people, new_rows, t.of_runs("served_positions")))
     source = ledger.drop("study", "position", "status", "reason", "analyte", "panel", "subset", "created_ts", "modified_ts")
     rows = copies.join(source.withColumnRenamed("record_id", "source_record_id"), "source_record_id")
     return _as_ledger(number_new_rows(ledger, rows, ["source_record_id", "study", "position"], run_ts))
@@ -245,15 +260,19 @@ def load(t: Tables, dims: validate.Dimensions, waiting: DataFrame, run_ts, targe
     """Place the waiting rows, write their load file, merge them into the stored panels and
     answers and mark the rows found there afterwards.
 
-    Writes ``stored_panels``, ``stored_answers``, ``load_file`` and ``load_file_rejects``
-    (cells that a line cannot hold) under ``target``. Returns the rows and the new tables.
+    Changes the stored panels and answers where they lie (see ``in_store``) and writes ``load_file`` and
+    ``load_file_rejects`` (cells that a line cannot hold) under ``target``. Returns the rows and the tables.
     """
-    waiting = apply_outcomes(waiting, changes.classify_changes(waiting, t.stored_panels), run_ts)
+    t = in_store(t, target)
+    waiting = cut_lineage(apply_outcomes(waiting, changes.classify_changes(waiting, t.stored_panels), run_ts))
     placed = cut_lineage(placed_versions(waiting, dims, t.stored_panels, t.stored_answers))
     to_load = cut_lineage(load_cells(placed, t.form_design, dims.placements))
-    panels, answers = cells.apply_cells(to_load, t.stored_panels, t.stored_answers, run_ts)
-    after = t.replaced(stored_panels=_written(panels, f"{target}/stored_panels"),
-                       stored_answers=_written(answers, f"{target}/stored_answers"))
+    keyed, new_panels = map(cut_lineage, cells.cell_documents(to_load, t.stored_panels))
+    of_document = parts.document_part()
+    touched = parts.read_parts(f"{t.store}/stored_answers", t.stored_answers, parts.parts_of(keyed, of_document))
+    answers = cut_lineage(cells.merge_answers(keyed, touched, run_ts))
+    after = t.replaced(stored_panels=parts.replace_rows(f"{t.store}/stored_panels", new_panels, ["document_id"], of_document),
+                       stored_answers=parts.write_parts(answers, f"{t.store}/stored_answers", of_document))
     # Forms that got a panel in this run are filled up with their missing sibling panels.
     occasion = ["study", "position", "visit", "slot", "sample_ts"]
     missing = cells.pad_missing_panels(after.stored_panels, design.sibling_panels(t.form_design)).join(
@@ -271,18 +290,22 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None = None,
                  run_ts=dt.datetime(2026, 1, 1), requeue_rules=()) -> Tables:
-    """One run in the given mode. Writes the tables that it changes to the new folder
-    ``target`` and returns ``t`` with them, ready for the next run.
+    """One run in the given mode. Returns ``t`` with the tables after it, ready for the next run.
 
-    Only rows that are still open are processed; settled rows are compared with and copied.
-    With ``study`` set, only that study's rows are processed and loaded. One-time re-queue
+    The first run puts ledger, panels and answers into the new folder ``target``; later ones, given the
+    tables that it returned, change them there. Each writes its records to its own ``target``.
+
+    Results are taken for patients on the cleaned roster only. Only rows that are still open are
+    processed. With ``study`` set, only that study's rows are processed and loaded. One-time re-queue
     rules are used up by a match; the table ``requeue_rules`` of the result holds those left.
-    ``run_log`` counts the rows that the run changed, ``error_digest`` lists why rows failed.
+    ``run_log`` counts the rows changed on each day of a run, ``error_digest`` lists why rows failed.
     """
     stages = MODES[mode]
-    dims = _dims(t)
-    ledger = t.lab_ledger.select(*LEDGER_COLUMNS)
+    dims, t = _dims(t), in_store(t, target)
+    people = _written(roster.build_roster(t.enrolments), f"{target}/roster")
+    ledger = t.lab_ledger
     mine = F.lit(True) if study is None else F.coalesce(F.col("study") == study, F.lit(False))
+    in_run = F.col("modified_ts") == zoneless(run_ts)
     if "enrol" in stages and requeue_rules:
         left = reprocess.remaining_rules(ledger, list(requeue_rules))
         t = t.replaced(requeue_rules=reprocess.write_rules(t.spark, left, f"{target}/requeue_rules"))
@@ -290,24 +313,25 @@ def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None =
     is_open = F.col("status").isin(*OPEN) & mine
     todo, settled = ledger.filter(is_open), ledger.filter(~is_open)
     if "ingest" in stages:
-        todo = todo.unionByName(arrivals(t, run_ts, target))
+        todo = todo.unionByName(arrivals(t, people, run_ts, target))
     if "enrol" in stages:
-        found = roster.assign_study(todo.filter(F.col("status") == config.ST_NEW), t.enrolments)
+        found = roster.assign_study(todo.filter(F.col("status") == config.ST_NEW), people)
         todo = cut_lineage(apply_outcomes(todo, found.filter(F.col("study").isNotNull()), run_ts))
         if study is None:
-            todo = todo.unionByName(enrolment_copies(t, settled.unionByName(todo), run_ts))
+            todo = todo.unionByName(enrolment_copies(t, people, settled.unionByName(todo), todo.where(in_run), run_ts))
+            t = t.replaced(served_positions=_written(roster.enrolment_positions(people), f"{target}/served_positions"))
     if "validate" in stages:
         todo = cut_lineage(process_and_route(todo, settled, dims, t.stored_panels, run_ts, route="route" in stages))
-    ledger = todo.unionByName(settled)
     if "load" in stages:
         is_waiting = F.col("status").isin(*WAITING) & mine
-        loaded, t = load(t, dims, cut_lineage(ledger.filter(is_waiting)), run_ts, target)
-        ledger = loaded.unionByName(ledger.filter(~is_waiting))
-    after = _written(ledger, f"{target}/lab_ledger")
-    changed = after.where(F.col("modified_ts") == zoneless(run_ts))
-    reports.daily_run_log(changed).write.parquet(f"{target}/run_log")
+        waiting = cut_lineage(todo.unionByName(settled).filter(is_waiting))
+        loaded, t = load(t, dims, waiting, run_ts, target)
+        todo = loaded.unionByName(todo.filter(~is_waiting))
+    changed = cut_lineage(todo.where(in_run).select(*LEDGER_COLUMNS))
+    after = parts.replace_rows(f"{t.store}/lab_ledger", changed, ["record_id"], parts.month_part("created_ts"))
+    log = reports.enter_days(after.where(F.to_date("modified_ts") == F.to_date(zoneless(run_ts))), f"{t.store}/run_log")
     reports.write_error_digest(reports.error_digest(changed, ["%"]), f"{target}/error_digest")
-    return t.replaced(lab_ledger=after)
+    return t.replaced(lab_ledger=after, run_log=log)
 
 
 def export_cells(spark: SparkSession, base: str) -> DataFrame:

@@ -36,10 +36,11 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self.store: str | None = None  # folder of the tables that runs change in place
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "base"):
+        if name.startswith("_") or name in ("spark", "base", "store"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
@@ -48,5 +49,9 @@ class Tables:
     def replaced(self, **tables: DataFrame) -> Tables:
         """The same tables with the given ones in place of those in the folder."""
         new = Tables(self.spark, self.base)
-        new._cache = self._cache | tables
+        new.store, new._cache = self.store, self._cache | tables
         return new
+
+    def of_runs(self, name: str) -> DataFrame | None:
+        """A table that only an earlier run can have left, if there was one."""
+        return self._cache.get(name)

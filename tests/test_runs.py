@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from labrador.functions.ranking import numbered
-from labrador.operators import cells, ingest, reprocess
+from labrador.operators import cells, ingest, reprocess, roster
 from labrador.plans import jobs, runs
 from labrador.session import new_folder
 from labrador.sources.tables import Tables
@@ -32,12 +33,20 @@ def test_daily_load_stores_what_it_marks_as_loaded(first, spark, small):
 
 
 def test_second_load_of_the_same_feeds_changes_nothing(first, spark):
+    tables = ("stored_panels", "stored_answers", "lab_ledger", "run_log")
+    rows = {name: Counter(tuple(r) for r in getattr(first, name).collect()) for name in tables}
+    files = {name: set(getattr(first, name).inputFiles()) for name in tables}
     again = runs.run_pipeline(first, new_folder(spark, "loads"), run_ts=NEXT_DAY)
-    for table in ("stored_panels", "stored_answers"):
-        old, new = getattr(first, table), getattr(again, table)
-        assert old.count() == new.count() and new.exceptAll(old).count() == 0
-    assert again.lab_ledger.select("record_id", "status").exceptAll(first.lab_ledger.select("record_id", "status")).count() == 0
-    assert again.lab_ledger.count() == first.lab_ledger.count()
+    for name in tables:
+        assert Counter(tuple(r) for r in getattr(again, name).collect()) == rows[name]
+        assert set(getattr(again, name).inputFiles()) == files[name], "nothing is written anew"
+
+
+def test_only_patients_on_the_roster_are_loaded(first, spark, small):
+    before = Tables(spark, small)
+    new = first.lab_ledger.where("laboratory = 'CDW'").join(before.lab_ledger, "record_id", "left_anti")
+    people = {r["patient_id"].zfill(7) for r in roster.build_roster(before.enrolments).collect()}
+    assert {r["patient_id"] for r in new.select("patient_id").distinct().collect()} <= people
 
 
 def test_daily_load_keeps_its_records(first, spark):
@@ -47,7 +56,7 @@ def test_daily_load_keeps_its_records(first, spark):
     assert spark.read.parquet(f"{folder}/batch_status").agg(F.sum("rows")).first()[0] == first.manual_hold.count()
     left = reprocess.read_rules(first.requeue_rules)
     assert jobs.REQUEUE_RULES[0] in left
-    log = {r["measure"]: r["rows"] for r in spark.read.parquet(f"{folder}/run_log").collect()}
+    log = {r["measure"]: r["rows"] for r in first.run_log.collect()}
     assert log["E"] == first.lab_ledger.where("status = 'E' and modified_ts = timestamp_ntz'2026-01-01'").count()
 
 
