@@ -138,6 +138,24 @@ def mapped_analyte(rows: DataFrame, lookups: MapLookups, name: str = "mapped_ana
     return out.select(*keep, value.alias(name))
 
 
+def preview_map_version(rows: DataFrame, lookups: MapLookups, old: str, new: str) -> DataFrame:
+    """What a move of all studies from map version ``old`` to ``new`` would change: results per study,
+    laboratory, test and pair of analytes that differ, and how many of them are loaded.
+
+    ``rows`` are ledger rows with their effective controls. A mapping depends on the version only by
+    study, laboratory and test, so rows are counted by these before anything is looked up.
+    """
+    loaded = F.col("status").isin(config.ST_INSERTED, config.ST_UPDATED)
+    tests = rows.where("ctl_found").groupBy("study", "laboratory", "test_id").agg(
+        F.first("ctl_name_is_analyte").alias("ctl_name_is_analyte"), F.count(F.lit(1)).alias("results"), F.count_if(loaded).alias("loaded"))
+    # Where a test's name is its analyte, any name will do: it stays the same.
+    same = {"ctl_found": F.lit(True), "analyte": F.lit(None).cast("string"), "test_name": F.lit("")}
+    for version, name in ((old, "old_analyte"), (new, "new_analyte")):
+        tests = mapped_analyte(tests.withColumns(same | {"ctl_map_version": F.lit(version)}), lookups, name)
+    return tests.where(~F.col("old_analyte").eqNullSafe(F.col("new_analyte"))).select(
+        "study", "laboratory", "test_id", "old_analyte", "new_analyte", "results", "loaded")
+
+
 def double_mapped_tests(test_map: DataFrame) -> DataFrame:
     """(test_id, laboratory) pairs with several analytes in one version, directly or via
     the crosswalk (warehouse tests only). Placeholder test ids are ignored."""

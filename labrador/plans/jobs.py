@@ -449,7 +449,8 @@ def _delivered(spark: SparkSession, base: str, file: str) -> DataFrame:
 
 def load_result_files(spark: SparkSession, base: str) -> DataFrame:
     """Delivered result lines as typed results, damaged ones marked and empty."""
-    return extracts.parse_results(_delivered(spark, base, "RESULTS").select("line_id", "line"))
+    rows = extracts.parse_results(_delivered(spark, base, "RESULTS").select("line_id", "delivery", "line"))
+    return deliveries.stored_lines(rows, new_folder(spark, "result-files")).drop("delivery")
 
 
 def read_registry_extracts(spark: SparkSession, base: str) -> DataFrame:
@@ -469,7 +470,28 @@ def audit_feed_delivery(spark: SparkSession, base: str) -> DataFrame:
 
 def load_partner_files(spark: SparkSession, base: str) -> DataFrame:
     """Result lines of the partner site in the ledger layout, bad ones marked and empty."""
-    return site_files.parse_partner_results(_t(spark, base).delivered_lines.where("file = 'PARTNER'"))
+    rows = site_files.parse_partner_results(_t(spark, base).delivered_lines.where("file = 'PARTNER'"), "delivery")
+    return deliveries.stored_lines(rows, new_folder(spark, "partner-files")).drop("delivery")
+
+
+def receive_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """A receipt for each delivery of result files, whose new lines join the ledger."""
+    from labrador.plans import runs
+
+    return runs.receive_deliveries(_t(spark, base), new_folder(spark, "deliveries")).of_runs("receipts")
+
+
+def find_misfiled_results(spark: SparkSession, base: str) -> DataFrame:
+    """Results filed under another patient's study position, and where they belong."""
+    t = _t(spark, base)
+    return deliveries.find_misfiled_results(t.lab_ledger, t.enrolments, t.stored_panels)
+
+
+def preview_map_version(spark: SparkSession, base: str, old: str = "V1", new: str = "V2") -> DataFrame:
+    """Which results would get another analyte, lose or gain one under a new test map version."""
+    t = _t(spark, base)
+    dims = dimensions(t)
+    return mapping.preview_map_version(validate.with_controls(t.lab_ledger, dims.controls), dims.maps, old, new)
 
 
 def reconcile_registry(spark: SparkSession, base: str) -> DataFrame:

@@ -753,8 +753,60 @@ SELECT t.test_id, old_class, new_class,
 FROM (SELECT test_id FROM n UNION SELECT test_id FROM o) t LEFT JOIN n ON n.test_id = t.test_id LEFT JOIN o ON o.test_id = t.test_id
 """
 
+# Fields of a result line by kind, counted from 1.
+_TIMES, _WHOLE = (3, 18, 19, 20, 26, 27), (4, 9, 15, 23, 24, 25)
+_DECIMALS = {10: "DECIMAL(7, 2)", 13: "DECIMAL(10, 3)", 16: "DECIMAL(9, 4)", 17: "DECIMAL(9, 4)"}
+_DAMAGED = " OR ".join([
+    "len(f) > 27", *(f"f[{k}] IS NULL" for k in (1, 2, 4, 26)),
+    *(f"(f[{k}] IS NOT NULL AND try_strptime(regexp_replace(f[{k}], ' +', ' ', 'g'), '%b %d %Y %I:%M:%S:%g%p') IS NULL)" for k in _TIMES),
+    *(f"(f[{k}] IS NOT NULL AND try_cast(f[{k}] AS BIGINT) IS NULL)" for k in _WHOLE),
+    *(f"(f[{k}] IS NOT NULL AND try_cast(f[{k}] AS {kind}) IS NULL)" for k, kind in _DECIMALS.items())])
+
+RECEIVE_DELIVERIES = f"""
+WITH x AS (SELECT delivery, line_no, line_id, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS raw FROM delivered_lines
+           WHERE line_no > 1 AND file = 'RESULTS'),
+l AS (SELECT delivery, line_no, line_id, list_transform(raw, lambda x: nullif(x, '')) AS f FROM x),
+c AS (SELECT delivery, line_no, line_id, f[1] AS id, nullif(trim(f[12]), '') AS value, CASE
+    WHEN {_DAMAGED} THEN 'damaged'
+    WHEN {_FEED_PID.format(c="f[2]")} NOT IN (SELECT {_FEED_PID.format(c="patient_id")} FROM ({BUILD_ROSTER})) THEN 'off_roster'
+    WHEN EXISTS (SELECT 1 FROM lab_ledger g WHERE g.laboratory = 'CDW' AND g.source_id = f[1] AND g.result IS NOT DISTINCT FROM nullif(trim(f[12]), '')) THEN 'known'
+    ELSE 'new' END AS outcome FROM l),
+o AS (SELECT *, row_number() OVER (PARTITION BY outcome, id, value ORDER BY delivery, line_no, line_id) AS k FROM c)
+SELECT delivery, count(*) AS lines, count_if(outcome = 'damaged') AS damaged, count_if(outcome = 'off_roster') AS off_roster,
+  count_if(outcome = 'known') AS known, count_if(outcome = 'new' AND k > 1) AS repeated, count_if(outcome = 'new' AND k = 1) AS added
+FROM o GROUP BY delivery
+"""
+
+FIND_MISFILED_RESULTS = f"""
+WITH e AS (SELECT study, position, {_ENROL_PID.format(c="patient_id")} AS patient FROM enrolments),
+l AS (SELECT *, {_FEED_PID.format(c="patient_id")} AS patient FROM lab_ledger WHERE status IN ('C', 'U', 'L', 'W', 'S', 'D'))
+SELECT record_id, patient AS patient_id,
+  (SELECT min(e.patient) FROM e WHERE e.study = l.study AND e.position = l.position) AS enrolled_patient,
+  (SELECT min(e.position) FROM e WHERE e.study = l.study AND e.patient = l.patient) AS right_position,
+  (SELECT max(document_id) FROM stored_panels p WHERE p.end_ts IS NULL AND p.study = l.study AND p.position = l.position
+     AND p.panel = l.panel AND p.subset = l.subset AND p.sample_ts = l.sample_ts) AS document_id
+FROM l WHERE (study, position) IN (SELECT study, position FROM e) AND (study, position, patient) NOT IN (FROM e)
+"""
+
+_UNDER = {v: MAP_ANALYTES.replace(_NEW, "lab_ledger").replace("e.map_version AS ver", f"'{v}' AS ver") for v in ("V1", "V2")}
+PREVIEW_MAP_VERSION = f"""
+SELECT l.study, l.laboratory, l.test_id, o.analyte AS old_analyte, n.analyte AS new_analyte, count(*) AS results,
+  count_if(l.status IN ('C', 'U')) AS loaded
+FROM lab_ledger l JOIN ({_EFFECTIVE}) e ON e.study = l.study AND e.laboratory = l.laboratory
+JOIN ({_UNDER["V1"]}) o ON o.record_id = l.record_id JOIN ({_UNDER["V2"]}) n ON n.record_id = l.record_id
+WHERE o.analyte IS DISTINCT FROM n.analyte GROUP BY ALL
+"""
+
+STATUS_LEVELS = " UNION ALL ".join(
+    f"SELECT '{level}' AS level, {value} AS value, status, count(*) AS rows FROM lab_ledger GROUP BY ALL" for level, value in (
+        ("study", "study"), ("patient", _FEED_PID.format(c="patient_id")), ("sample day", "CAST(CAST(sample_ts AS DATE) AS VARCHAR)"), ("reason", "reason")))
+
 # Query name -> reference SQL, for every job whose result is fully determined.
 BY_QUERY = {
+    "receive_deliveries": RECEIVE_DELIVERIES,
+    "find_misfiled_results": FIND_MISFILED_RESULTS,
+    "preview_map_version": PREVIEW_MAP_VERSION,
+    "status_levels": STATUS_LEVELS,
     "audit_feed_delivery": AUDIT_FEED_DELIVERY,
     "reconcile_registry": RECONCILE_REGISTRY,
     "refresh_test_catalog": REFRESH_TEST_CATALOG,

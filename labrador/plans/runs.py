@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from labrador import config
 from labrador.functions.ranking import numbered
 from labrador.functions.times import zoneless
-from labrador.operators import cells, changes, design, ingest, mapping, reports, reprocess, roster, slots, validate
+from labrador.operators import cells, changes, deliveries, design, ingest, mapping, reports, reprocess, roster, slots, validate
 from labrador.session import cut_lineage
-from labrador.sources import parts
+from labrador.sources import extracts, parts, site_files
 from labrador.sources.tables import Tables
 
 LEDGER_COLUMNS = (
@@ -271,7 +271,7 @@ def load(t: Tables, dims: validate.Dimensions, waiting: DataFrame, run_ts, targe
     of_document = parts.document_part()
     touched = parts.read_parts(f"{t.store}/stored_answers", t.stored_answers, parts.parts_of(keyed, of_document))
     answers = cut_lineage(cells.merge_answers(keyed, touched, run_ts))
-    after = t.replaced(stored_panels=parts.replace_rows(f"{t.store}/stored_panels", new_panels, ["document_id"], of_document),
+    after = t.replaced(stored_panels=parts.replace_rows(t.stored_panels, f"{t.store}/stored_panels", new_panels, ["document_id"], of_document),
                        stored_answers=parts.write_parts(answers, f"{t.store}/stored_answers", of_document))
     # Forms that got a panel in this run are filled up with their missing sibling panels.
     occasion = ["study", "position", "visit", "slot", "sample_ts"]
@@ -328,12 +328,38 @@ def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None =
         loaded, t = load(t, dims, waiting, run_ts, target)
         todo = loaded.unionByName(todo.filter(~is_waiting))
     changed = cut_lineage(todo.where(in_run).select(*LEDGER_COLUMNS))
-    after = parts.replace_rows(f"{t.store}/lab_ledger", changed, ["record_id"], parts.month_part("created_ts"))
+    after = parts.replace_rows(t.lab_ledger, f"{t.store}/lab_ledger", changed, ["record_id"], parts.month_part("created_ts"))
     log = reports.enter_days(after.where(F.to_date("modified_ts") == F.to_date(zoneless(run_ts))), f"{t.store}/run_log")
     reports.write_error_digest(reports.error_digest(changed, ["%"]), f"{target}/error_digest")
     return t.replaced(lab_ledger=after, run_log=log)
 
 
+def receive_deliveries(t: Tables, target: str, run_ts=dt.datetime(2026, 1, 1)) -> Tables:
+    """Bring delivered result files of the hospital and of partner sites into the ledger.
+
+    Each hospital line is marked with what became of it in ``received_lines``, damaged ones with their text;
+    ``receipts`` counts them for each delivery. Partner lines are stored in ``partner_lines``. Lines that the
+    ledger has stay out, so a second run on the same files adds nothing. Returns the tables after it.
+    """
+    t = in_store(t, target)
+    lines = t.delivered_lines.where("file = 'RESULTS' and line_no > 1").select("line_id", "delivery", "line_no", "line")
+    parsed = extracts.parse_results(lines.withColumn("text", F.col("line"))).withColumn("text", F.when(F.col("bad"), F.col("text")))
+    marked = deliveries.sort_lines(parsed, t.lab_ledger, roster.build_roster(t.enrolments))
+    marked.write.partitionBy("delivery", "outcome").parquet(f"{target}/received_lines")
+    marked = t.spark.read.schema(marked.schema).parquet(f"{target}/received_lines")
+    receipts = _written(deliveries.receipts(marked), f"{target}/receipts")
+
+    partner = t.delivered_lines.where("file = 'PARTNER'")
+    stored = deliveries.stored_lines(site_files.parse_partner_results(partner, "delivery"), f"{target}/partner_lines")
+    own = stored.where("not bad").withColumn("source_id", F.concat(F.lit("PF-L"), F.col("line_id").cast("string"))).join(
+        t.lab_ledger.select("source_id"), "source_id", "left_anti")
+    added = _as_ledger(ingest.adapt_warehouse(marked.where("outcome = 'added'"))).unionByName(_as_ledger(own)).drop(
+        "record_id", "created_ts", "modified_ts")
+    new = _as_ledger(number_new_rows(t.lab_ledger, added, ["laboratory", "source_id", "result"], run_ts))
+    after = parts.replace_rows(t.lab_ledger, f"{t.store}/lab_ledger", cut_lineage(new), ["record_id"], parts.month_part("created_ts"))
+    return t.replaced(lab_ledger=after, received_lines=marked, receipts=receipts)
+
+
 def export_cells(spark: SparkSession, base: str) -> DataFrame:
     """Load cells of the rows the ledger holds ready (L, S, W, D): placed, given repeats,
     padded with empty default repeats and with empty sibling panels of stored forms."""

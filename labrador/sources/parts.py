@@ -52,8 +52,9 @@ def write_parts(rows: DataFrame, path: str, part: Column) -> DataFrame:
     return _table(path, rows).drop(PART)
 
 
-def replace_rows(path: str, changed: DataFrame, key: Sequence[str], part: Column) -> DataFrame:
-    """The table at ``path`` with ``changed`` rows added, in place of those with the same ``key``."""
-    rest = read_parts(path, changed, parts_of(changed, part)).join(changed.select(*key), list(key), "left_anti")
+def replace_rows(table: DataFrame, path: str, changed: DataFrame, key: Sequence[str], part: Column) -> DataFrame:
+    """``table``, which lies at ``path``, with ``changed`` rows added, in place of those with the same ``key``."""
+    changed = changed.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema))
+    rest = read_parts(path, table, parts_of(changed, part)).join(changed.select(*key), list(key), "left_anti")
     # Written aside first: the partitions to replace are read for it.
     return write_parts(cut_lineage(rest.unionByName(changed)), path, part)

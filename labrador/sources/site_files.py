@@ -47,8 +47,8 @@ def read_site_csv(spark: SparkSession, path: str, layout: str) -> tuple[DataFram
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 
 
-def parse_partner_results(lines: DataFrame) -> DataFrame:
-    """Result lines of a partner site (``line_id``, ``line``) in the ledger layout.
+def parse_partner_results(lines: DataFrame, *also: str) -> DataFrame:
+    """Result lines of a partner site (``line_id``, ``line``) in the ledger layout, with the columns ``also``.
 
     ``bad`` marks lines with an open quote, too many fields, a time that cannot be read, or
     no patient or test. Their other columns are NULL.
@@ -59,8 +59,8 @@ def parse_partner_results(lines: DataFrame) -> DataFrame:
     # Where quotes do not pair up, the fields found are not the whole line.
     whole = F.array_join(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(0)), "") == text
     layout = LAYOUTS["partner_results"]
-    raw = lines.select("line_id", whole.alias("_whole"), fields.alias("f")).select(
-        "line_id", "_whole", F.size("f").alias("_size"), *(F.get("f", F.lit(k)).alias(c) for k, c in enumerate(layout)))
+    raw = lines.select("line_id", *also, whole.alias("_whole"), fields.alias("f")).select(
+        "line_id", *also, "_whole", F.size("f").alias("_size"), *(F.get("f", F.lit(k)).alias(c) for k, c in enumerate(layout)))
     raw = raw.withColumn("sample_ts", combine_date_minutes(parse_dd_mon_rr("date_raw"), parse_hhmm("time_raw")))
     good = F.coalesce(F.col("_whole") & (F.col("_size") <= len(layout)), F.lit(False))
     for c in ("sample_ts", "patient_id", "test_id"):
@@ -70,4 +70,4 @@ def parse_partner_results(lines: DataFrame) -> DataFrame:
         "test_code": F.col("test_name"), "test_name": F.col("test_name"), "long_name": F.col("long_name"), "sample_ts": F.col("sample_ts"),
         "result": F.col("result"), "unit": F.col("unit"), "normal_range": F.col("range"), "laboratory": F.lit("PARTNER"), "status": F.lit("N"),
     }
-    return raw.select("line_id", (~good).alias("bad"), *(F.when(good, v).alias(c) for c, v in values.items()))
+    return raw.select("line_id", *also, (~good).alias("bad"), *(F.when(good, v).alias(c) for c, v in values.items()))
