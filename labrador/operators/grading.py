@@ -1,208 +1,44 @@
-"""Toxicity grading of lab results against fixed band tables.
+"""Toxicity grading of lab results against a table of bands.
 
-A band says: for this analyte and unit, a value in (low, high] (each end open, closed
-or absent, and given either as an absolute number or as a multiple of the upper or
-lower normal limit) has this grade. The table holds one row per analyte with its units
-and their bands as arrays; it is broadcast and each result picks its unit's bands with
-array functions, so grading is a map over the results with no shuffle.
+A band says: for this analyte and unit, a value beyond ``from_value``, up to ``to_value`` (included; NULL
+is open), has this grade. It leads away from the normal range: upwards on side HIGH, downwards on side LOW.
+Relative ends are multiples of that side's normal limit of the result. Bands may leave gaps.
+
+The table is configuration of a few hundred rows. It is gathered into one row per analyte and broadcast, and
+each result picks its unit's bands with array functions, so grading is a map over the results with no shuffle.
 
 Precedence for one result: unknown analyte or NULL indicator gives NULL; indicator
 NORMAL gives 0; a unit the analyte is not graded in gives -1; then the lowest matching
 band grade (1-4); then indicator NORANG or NONNUM gives -1; then a value abnormal in
-the direction the analyte is not graded in gives -2; otherwise NULL.
+a direction that has no bands gives -2; otherwise NULL.
 
-Grades are data for review, not for clinical use without checking the tables.
+Grades are data for review, not for clinical use without checking the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField, StructType)
-
-# How a band end is expressed: an absolute value, or a multiple of the upper (ULN) or
-# lower (LLN) normal limit of the result.
-ABS, ULN, LLN = "ABS", "ULN", "LLN"
-
-# Units in which each analyte is graded (compared upper-cased).
-ENZYME_UNITS = ("U/L", "UNITS/L")
-MASS_OR_MOLAR = ("MG/DL", "MMOL/L")
-COUNT_UNITS = ("1000/MICROL", "1000/MM3", "K/UL")
-ION_UNITS = ("MMOL/L", "MEQ/L")
-
-# Multiples of the upper normal limit that open grades 1, 2, 3 and 4 (a band runs from
-# one multiple, exclusive, to the next, inclusive; the last is open above).
-ULN_MULTIPLES = {
-    "ALK_PHOS": (ENZYME_UNITS, (1, 2.5, 5, 20)),
-    "SGGT": (ENZYME_UNITS, (1, 2.5, 5, 20)),
-    "SGOT_AST": (ENZYME_UNITS, (1, 2.5, 5, 20)),
-    "SGPT_ALT": (ENZYME_UNITS, (1, 2.5, 5, 20)),
-    "AMYLASE_SERUM": (ENZYME_UNITS, (1, 1.5, 2, 5)),
-    "LIPASE_SERUM": (ENZYME_UNITS, (1, 1.5, 2, 5)),
-    "CPK": (ENZYME_UNITS, (1, 2.5, 5, 10)),
-    "TRIGLYCERIDES": (MASS_OR_MOLAR, (1, 2.5, 5, 10)),
-    "BILIRUBIN_TOTAL": (MASS_OR_MOLAR, (1, 1.5, 3, 10)),
-    "CREATININE": (MASS_OR_MOLAR, (1, 1.5, 3, 6)),
-    "CREATININE_CLEARANCE": (MASS_OR_MOLAR, (1, 1.5, 3, 6)),
-    "CREATININE_URINE": (MASS_OR_MOLAR, (1, 1.5, 3, 6)),
-    "PT": (("SEC",), (1, 1.5, 2)),
-    "PTT": (("SEC",), (1, 1.5, 2)),
-}
-
-# Multiples of the lower normal limit that close grades 1, 2, 3 and 4 from above (a band
-# runs from the next multiple, inclusive, up to this one, exclusive).
-LLN_MULTIPLES = {
-    "FIBRINOGEN": (("MG/DL",), (1, 0.75, 0.5, 0.25)),
-}
-
-# Low-side absolute cut points: grade 1 is below the lower normal limit down to the first
-# value (inclusive), grade 2 down to the second, and so on; the last grade is open below.
-LOW_SIDE = {
-    "HEMOGLOBIN": [(("G/DL", "GM/DL"), (10.0, 8.0, 6.5)), (("G/L", "GM/L"), (100, 80, 65)),
-                   (("MMOL/L",), (6.2, 4.9, 4.0))],
-    "PLT": [(COUNT_UNITS, (75.0, 50.0, 10.0))],
-    "WBC_SERUM": [(COUNT_UNITS, (3.0, 2.0, 1.0))],
-}
-
-# Two-sided absolute bands: (grade, low, low inclusive, high, high inclusive), where a
-# NULL end stands for the normal limit on that side (exclusive) or no limit.
-TWO_SIDED = {
-    "POTASSIUM": (ION_UNITS, [(1, None, False, 5.5, True, "HIGH"), (1, 3.0, True, None, False, "LOW"),
-                              (2, 5.5, False, 6.0, True, "HIGH"), (3, 6.0, False, 7.0, True, "HIGH"),
-                              (3, 2.5, True, 3.0, False, "LOW"), (4, 7.0, False, None, None, "ABOVE"),
-                              (4, None, None, 2.5, False, "BELOW")]),
-    "SODIUM": (ION_UNITS, [(1, None, False, 150, True, "HIGH"), (1, 130, True, None, False, "LOW"),
-                           (2, 150, False, 155, True, "HIGH"), (3, 155, False, 160, True, "HIGH"),
-                           (3, 120, True, 130, False, "LOW"), (4, 160, False, None, None, "ABOVE"),
-                           (4, None, None, 120, False, "BELOW")]),
-}
-
-
-
-def _up(grade: int, lo: float | None, hi: float | None) -> tuple:
-    """Band (lo, hi]: ``lo`` None means the upper normal limit, ``hi`` None no limit."""
-    return (grade, ULN if lo is None else ABS, 1.0 if lo is None else float(lo), 0,
-            None if hi is None else ABS, None if hi is None else float(hi), 1)
 
+from labrador.functions.dims import bounded_broadcast
 
-def _down(grade: int, hi: float | None, lo: float | None) -> tuple:
-    """Band [lo, hi): ``hi`` None means the lower normal limit, ``lo`` None no limit."""
-    return (grade, None if lo is None else ABS, None if lo is None else float(lo), 1,
-            LLN if hi is None else ABS, 1.0 if hi is None else float(hi), 0)
+HIGH, LOW = "HIGH", "LOW"
 
 
-def _between(grade: int, lo: float, hi: float) -> tuple:
-    """Band [lo, hi], both ends included."""
-    return (grade, ABS, float(lo), 1, ABS, float(hi), 1)
-
-
-# Further bands, written out per analyte: (units, side not graded, bands). Gaps between
-# bands (albumin 2.9-3, bicarbonate 15-16) and the empty magnesium grade-2 band in mg/dL
-# are kept as the grading tables define them.
-BANDS = {
-    "ALBUMIN_SERUM": [(("G/DL", "GM/DL"), "HIGH", [_down(1, None, 3), _between(2, 2.0, 2.9), _down(3, 2.0, None)]),
-                      (("G/L",), "HIGH", [_down(1, None, 30), _between(2, 20, 29), _down(3, 20, None)])],
-    "ANC": [(("1000/MM3",), "HIGH", [_down(1, 2.0, 1.5), _down(2, 1.5, 1.0), _down(3, 1.0, 0.5), _down(4, 0.5, None)]),
-            (("1000/MICROL", "K/UL"), "HIGH", [_down(2, 1.32, 1.0), _down(3, 1.0, 0.5), _down(4, 0.5, None)])],
-    "BICARB_SERUM": [(ION_UNITS, "HIGH", [_down(1, None, 16), _between(2, 11, 15), _between(3, 8, 10),
-                                          _down(4, 8, None)])],
-    "CALCIUM": [(("MG/DL",), None, [_up(1, None, 11.5), _down(1, None, 8.0), _up(2, 11.5, 12.5), _down(2, 8.0, 7.0),
-                                    _up(3, 12.5, 13.5), _down(3, 7.0, 6.0), _up(4, 13.5, None), _down(4, 6.0, None)]),
-                (("MMOL/L",), None, [_up(1, None, 2.9), _down(1, None, 2.0), _up(2, 2.9, 3.1), _down(2, 2.0, 1.75),
-                                     _up(3, 3.1, 3.4), _down(3, 1.75, 1.5), _up(4, 3.4, None), _down(4, 1.5, None)]),
-                (("MEQ/L",), None, [_up(1, None, 5.8), _down(1, None, 4.0), _up(2, 5.8, 6.2), _down(2, 4.0, 3.5),
-                                    _up(3, 6.2, 6.8), _down(3, 3.5, 3.0), _up(4, 6.8, None), _down(4, 3.0, None)])],
-    "CHOLESTEROL_TOTAL": [(("MG/DL",), "LOW", [_up(1, None, 300), _up(2, 300, 400), _up(3, 400, 500),
-                                               _up(4, 500, None)]),
-                          (("MMOL/L",), "LOW", [_up(1, None, 7.75), _up(2, 7.75, 10.34), _up(3, 10.34, 12.92),
-                                                _up(4, 12.92, None)])],
-    "INORG_PHOS": [(("MG/DL",), "HIGH", [_down(1, None, 2.5), _down(2, 2.5, 2.0), _down(3, 2.0, 1.0),
-                                         _down(4, 1.0, None)]),
-                   (("MMOL/L",), "HIGH", [_down(1, None, 0.8), _down(2, 0.8, 0.6), _down(3, 0.6, 0.3),
-                                          _down(4, 0.3, None)])],
-    "LYMPHOCYTES_ABS": [(("1000/MICROL", "K/UL"), "HIGH", [_down(3, None, None)]),
-                        (("1000/MM3",), "HIGH", [_down(1, None, 1.0), _down(2, 1.0, 0.5), _down(3, 0.5, None)])],
-    "MAGNESIUM": [(("MG/DL",), None, [_up(1, None, 3.0), _down(1, None, 1.2), _down(2, 0.9, 1.2), _up(3, 3.0, 8.0),
-                                      _down(3, 0.9, 0.7), _up(4, 8.0, None), _down(4, 0.7, None)]),
-                  (("MMOL/L",), None, [_up(1, None, 1.23), _down(1, None, 0.5), _down(2, 0.5, 0.4),
-                                       _up(3, 1.23, 3.30), _down(3, 0.4, 0.3), _up(4, 3.30, None), _down(4, 0.3, None)]),
-                  (("MEQ/L",), None, [_up(1, None, 2.46), _down(1, None, 1.0), _down(2, 1.0, 0.8), _up(3, 2.46, 6.6),
-                                      _down(3, 0.8, 0.6), _up(4, 6.6, None), _down(4, 0.6, None)])],
-    "PH": [((None,), None, [_down(1, None, 7.3), _up(1, None, 7.5), _down(3, 7.3, None), _up(3, 7.5, None)])],
-    "URIC_ACID": [(("MG/DL",), "LOW", [_up(1, None, 10.0), _up(4, 10.0, None)]),
-                  (("MMOL/L",), "LOW", [_up(1, None, 0.59), _up(4, 0.59, None)])],
-}
-for _name in ("GLUCOSE", "GLUC_FASTING", "GLUC_NONFASTING"):
-    BANDS[_name] = [
-        (("MG/DL",), None, [_up(1, None, 160), _down(1, None, 55), _up(2, 160, 250), _down(2, 55, 40),
-                            _up(3, 250, 500), _down(3, 40, 30), _up(4, 500, None), _down(4, 30, None)]),
-        (("MMOL/L",), None, [_up(1, None, 8.9), _down(1, None, 3.0), _up(2, 8.9, 13.9), _down(2, 3.0, 2.2),
-                             _up(3, 13.9, 27.8), _down(3, 2.2, 1.7), _up(4, 27.8, None), _down(4, 1.7, None)]),
-    ]
-
-BAND = StructType([
-    StructField("grade", IntegerType()),
-    StructField("lo_kind", StringType()), StructField("lo", DoubleType()), StructField("lo_incl", IntegerType()),
-    StructField("hi_kind", StringType()), StructField("hi", DoubleType()), StructField("hi_incl", IntegerType()),
-])
-VARIANT = StructType([
-    StructField("unit", StringType()), StructField("ungraded_side", StringType()),
-    StructField("bands", ArrayType(BAND)),
-])
-BAND_TABLE = StructType([StructField("analyte", StringType()), StructField("variants", ArrayType(VARIANT))])
-
-
-def _rows() -> list[tuple]:
-    """(analyte, unit, ungraded side, bands) for every graded analyte and unit."""
-    out = []
-    for analyte, (units, m) in ULN_MULTIPLES.items():
-        bands = [(g + 1, ULN, float(m[g]), 0, ULN if g + 1 < len(m) else None,
-                  float(m[g + 1]) if g + 1 < len(m) else None, 1) for g in range(len(m))]
-        out += [(analyte, u, "LOW", bands) for u in units]
-    for analyte, (units, m) in LLN_MULTIPLES.items():
-        bands = [(g + 1, LLN if g + 1 < len(m) else None, float(m[g + 1]) if g + 1 < len(m) else None, 1,
-                  LLN, float(m[g]), 0) for g in range(len(m))]
-        out += [(analyte, u, "HIGH", bands) for u in units]
-    for analyte, variants in LOW_SIDE.items():
-        for units, cuts in variants:
-            tops = [(LLN, 1.0)] + [(ABS, float(c)) for c in cuts]
-            bands = [(g + 1, ABS if g < len(cuts) else None, float(cuts[g]) if g < len(cuts) else None, 1,
-                      tops[g][0], tops[g][1], 0) for g in range(len(cuts) + 1)]
-            out += [(analyte, u, "HIGH", bands) for u in units]
-    for analyte, (units, spec) in TWO_SIDED.items():
-        bands = []
-        for grade, lo, lo_incl, hi, hi_incl, side in spec:
-            lo_kind = ABS if lo is not None else (ULN if side == "HIGH" else None)
-            hi_kind = ABS if hi is not None else (LLN if side == "LOW" else None)
-            bands.append((grade, lo_kind, float(lo) if lo is not None else (1.0 if lo_kind else None),
-                          int(bool(lo_incl)), hi_kind, float(hi) if hi is not None else (1.0 if hi_kind else None),
-                          int(bool(hi_incl))))
-        out += [(analyte, u, None, bands) for u in units]
-    for analyte, variants in BANDS.items():
-        for units, side, bands in variants:
-            out += [(analyte, u, side, bands) for u in units]
-    return out
-
-
-def band_table(spark: SparkSession) -> DataFrame:
-    """The fixed band table: one row per analyte with its graded units, each with the side
-    it does not grade and its bands."""
-    variants: dict[str, list] = {}
-    for analyte, unit, side, bands in _rows():
-        variants.setdefault(analyte, []).append((unit, side, bands))
-    return spark.createDataFrame(sorted(variants.items()), BAND_TABLE)
-
-
-def _end(kind: Column, value: Column, low: Column, high: Column) -> Column:
-    return (F.when(kind == ABS, value).when(kind == ULN, value * high).when(kind == LLN, value * low))
+def bands_by_analyte(bands: DataFrame) -> DataFrame:
+    """One row per analyte with its graded units, each with its bands."""
+    band = F.struct(F.col("grade").cast("int").alias("grade"), "side", F.col("from_value").cast("double").alias("from_value"), "from_relative",
+                    "from_included", F.col("to_value").cast("double").alias("to_value"), "to_relative")
+    units = bands.groupBy("analyte", F.upper(F.trim("unit")).alias("unit")).agg(F.collect_list(band).alias("bands"))
+    return units.groupBy("analyte").agg(F.collect_list(F.struct("unit", "bands")).alias("variants"))
 
 
 def _in_band(b: Column, v: Column, low: Column, high: Column) -> Column:
-    lo = _end(b["lo_kind"], b["lo"], low, high)
-    hi = _end(b["hi_kind"], b["hi"], low, high)
-    above_lo = F.when(b["lo_kind"].isNull(), F.lit(True)).when(b["lo_incl"] == 1, v >= lo).otherwise(v > lo)
-    below_hi = F.when(b["hi_kind"].isNull(), F.lit(True)).when(b["hi_incl"] == 1, v <= hi).otherwise(v < hi)
-    return F.coalesce(above_lo & below_hi, F.lit(False))
+    upwards = b["side"] == HIGH
+    limit = F.when(upwards, high).otherwise(low)
+    start, end = (F.when(b[f"{e}_relative"], b[f"{e}_value"] * limit).otherwise(b[f"{e}_value"]) for e in ("from", "to"))
+    beyond = F.when(upwards, v > start).otherwise(v < start) | (b["from_included"] & (v == start))
+    return F.coalesce(beyond & (b["to_value"].isNull() | F.when(upwards, v <= end).otherwise(v >= end)), F.lit(False))
 
 
 def indicator(value: Column, low: Column, high: Column) -> Column:
@@ -217,8 +53,7 @@ def indicator(value: Column, low: Column, high: Column) -> Column:
 def grade_results(results: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``value``, ``normal_low``, ``normal_high``, ``indicator`` and ``grade`` (string).
 
-    ``results`` needs analyte, unit, result and normal_range (``low-high`` text). The
-    band table is fixed and small and is broadcast.
+    ``results`` needs analyte, unit, result and normal_range (``low-high`` text); ``bands`` is the band table.
     """
     pattern = r"^\s*(-?[0-9]*\.?[0-9]+)\s*-\s*([0-9]*\.?[0-9]+)\s*$"
     r = results.select(
@@ -228,28 +63,28 @@ def grade_results(results: DataFrame, bands: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract("normal_range", pattern, 2), F.lit("")).try_cast("double").alias("normal_high"),
     )
     r = r.withColumn("indicator", indicator(F.col("value"), F.col("normal_low"), F.col("normal_high")))
-    b = bands.select(F.col("analyte").alias("_g_analyte"), "variants")
-    out = r.join(F.broadcast(b), F.col("analyte") == F.col("_g_analyte"), "left")
+    b = bands_by_analyte(bands).withColumnRenamed("analyte", "_g_analyte")
+    out = r.join(bounded_broadcast(b), F.col("analyte") == F.col("_g_analyte"), "left")
     unit_u = F.upper(F.trim("unit"))
     out = out.withColumn("_variant", F.try_element_at(
         F.filter("variants", lambda x: x["unit"].eqNullSafe(unit_u)), F.lit(1)))
-    out = out.withColumns({"_b_analyte": F.col("_variant").isNotNull(),
-                           "ungraded_side": F.col("_variant.ungraded_side"), "bands": F.col("_variant.bands")})
+    out = out.withColumn("_bands", F.col("_variant.bands"))
     v, lo, hi = F.col("value"), F.col("normal_low"), F.col("normal_high")
-    hit = F.array_min(F.transform(F.filter("bands", lambda x: _in_band(x, v, lo, hi)), lambda x: x["grade"]))
-    wrong_side = (F.when(F.col("ungraded_side") == "LOW", v < lo)
-                  .when(F.col("ungraded_side") == "HIGH", v > hi))
+    hit = F.array_min(F.transform(F.filter("_bands", lambda x: _in_band(x, v, lo, hi)), lambda x: x["grade"]))
+    def has(side: str) -> Column:
+        return F.exists("_bands", lambda x: x["side"] == side)
+
+    wrong_side = (~has(LOW) & (v < lo)) | (~has(HIGH) & (v > hi))
     ind = F.col("indicator")
     grade = (
         F.when(F.col("_g_analyte").isNull() | ind.isNull(), F.lit(None))
         .when(ind == "NORMAL", F.lit("0"))
-        .when(~F.col("_b_analyte"), F.lit("-1"))
+        .when(F.col("_bands").isNull(), F.lit("-1"))
         .when(hit.isNotNull(), hit.cast("string"))
         .when(ind.isin("NORANG", "NONNUM"), F.lit("-1"))
         .when(F.coalesce(wrong_side, F.lit(False)), F.lit("-2"))
     )
-    return out.withColumn("grade", grade.cast("string")).drop("_g_analyte", "variants", "_variant", "_b_analyte",
-                                                                "ungraded_side", "bands")
+    return out.withColumn("grade", grade.cast("string")).drop("_g_analyte", "variants", "_variant", "_bands")
 
 
 def toxicity_shifts(graded: DataFrame, windows: DataFrame) -> DataFrame:

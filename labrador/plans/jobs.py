@@ -646,9 +646,9 @@ def grade_results(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity grade of every ledger result that has an analyte."""
     from labrador.operators import grading
 
-    rows = _t(spark, base).lab_ledger.filter(F.col("analyte").isNotNull()).select(
-        "record_id", "analyte", "unit", "result", "normal_range")
-    return grading.grade_results(rows, grading.band_table(spark))
+    t = _t(spark, base)
+    rows = t.lab_ledger.filter(F.col("analyte").isNotNull()).select("record_id", "analyte", "unit", "result", "normal_range")
+    return grading.grade_results(rows, t.grade_bands)
 
 
 def toxicity_shift_table(spark: SparkSession, base: str) -> DataFrame:
@@ -657,5 +657,5 @@ def toxicity_shift_table(spark: SparkSession, base: str) -> DataFrame:
 
     t = _t(spark, base)
     rows = t.lab_ledger.where("status in ('C', 'U') and study is not null and position is not null and analyte is not null")
-    graded = grading.grade_results(rows.select("study", "position", "sample_ts", "analyte", "unit", "result", "normal_range"), grading.band_table(spark))
+    graded = grading.grade_results(rows.select("study", "position", "sample_ts", "analyte", "unit", "result", "normal_range"), t.grade_bands)
     return grading.toxicity_shifts(graded, roster.enrolment_windows(t.enrolments))

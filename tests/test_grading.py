@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from labrador.operators import grading
+from labrador.sources.tables import read_table
 
 SCHEMA = "record_id long, analyte string, unit string, result string, normal_range string"
 
@@ -47,12 +49,20 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def graded(spark):
+def graded(spark, small):
     rows = spark.createDataFrame([c[:5] for c in CASES], SCHEMA)
-    out = grading.grade_results(rows, grading.band_table(spark)).select("record_id", "grade").collect()
+    out = grading.grade_results(rows, read_table(spark, small, "grade_bands")).select("record_id", "grade").collect()
     return {r.record_id: r.grade for r in out}
 
 
 @pytest.mark.parametrize("case", CASES, ids=[str(c[0]) for c in CASES])
 def test_grade(graded, case):
     assert graded[case[0]] == case[5]
+
+
+def test_a_changed_band_changes_the_grade(spark, small):
+    bands = read_table(spark, small, "grade_bands")
+    stricter = bands.withColumn("to_value", F.when((F.col("analyte") == "ALK_PHOS") & (F.col("grade") == "1"), F.lit(2).cast("decimal(9,4)")).otherwise(F.col("to_value")))
+    stricter = stricter.withColumn("from_value", F.when((F.col("analyte") == "ALK_PHOS") & (F.col("grade") == "2"), F.lit(2).cast("decimal(9,4)")).otherwise(F.col("from_value")))
+    row = spark.createDataFrame([CASES[0][:5]], SCHEMA)
+    assert [grading.grade_results(row, b).first()["grade"] for b in (bands, stricter)] == ["1", "2"]
