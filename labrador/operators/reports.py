@@ -3,7 +3,7 @@ patient audit listings, natural position order and the run log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrador import config
@@ -13,6 +13,7 @@ from labrador.functions.ranking import ranked_within
 from labrador.functions.text import clean_feed_patient, like_any
 from labrador.operators.changes import DOCUMENT_KEY
 from labrador.operators.design import active_default_rows
+from labrador.sources import parts
 
 
 def run_summary(ledger: DataFrame, start, end) -> DataFrame:
@@ -125,28 +126,6 @@ def order_positions(enrolments: DataFrame) -> DataFrame:
     return ranked_within(keyed, ["study"], "_order", step).select("study", "position", "rank")
 
 
-def run_log(ledger: DataFrame) -> DataFrame:
-    """A run log derived from the ledger: one entry per load day and status, named
-    ``LAB_LOAD_<yyyymmdd>`` of type ``LOAD``, stamped with the day's last change."""
-    day = F.to_date("modified_ts")
-    return ledger.groupBy(day.alias("_day"), "status").agg(
-        F.max("modified_ts").alias("logged_ts"), F.count(F.lit(1)).alias("rows")
-    ).select(
-        F.concat(F.lit("LAB_LOAD_"), F.date_format("_day", "yyyyMMdd")).alias("log_name"),
-        F.lit("LOAD").alias("log_type"), "logged_ts",
-        F.format_string("%d rows now %s", F.col("rows"), F.col("status")).alias("message"),
-    )
-
-
-def archive_run_log(log: DataFrame, name_pattern: str, log_type: str, cutoff) -> DataFrame:
-    """The log with ``archived`` true for entries of ``log_type`` whose name matches the
-    pattern and that were logged before ``cutoff``."""
-    old = F.col("logged_ts") < zoneless(cutoff)
-    return log.withColumn(
-        "archived", F.coalesce(F.col("log_name").like(name_pattern), F.lit(False)) & (F.col("log_type") == log_type) & old
-    )
-
-
 def visible_studies(studies: DataFrame, users: DataFrame, grants: DataFrame,
                     memberships: DataFrame) -> DataFrame:
     """Studies each user may see: (user_id, study, via).
@@ -206,19 +185,22 @@ def daily_run_log(ledger: DataFrame) -> DataFrame:
     return days.unpivot("run_date", list(counted), "measure", "rows")
 
 
+def _enter(days: DataFrame, path: str) -> DataFrame:
+    month = parts.month_part("run_date")
+    parts.write_parts(days.limit(0), path, month)  # a log that is new is empty
+    return parts.replace_rows(days, path, days, ["run_date", "measure"], month)
+
+
 def enter_days(ledger: DataFrame, path: str) -> DataFrame:
     """Enter the days of ``ledger`` into the run log at ``path`` and return the log.
 
-    ``ledger`` has all rows changed on these days. The log has a partition for each day, so a day
-    that is entered again replaces its entry, and other days are neither read nor written.
+    ``ledger`` has all rows changed on these days. A day that is entered again replaces its
+    entry, and months without any of these days are neither read nor written.
     """
-    days = daily_run_log(ledger)
-    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
-    return ledger.sparkSession.read.schema("measure string, rows long, run_date date").parquet(path).select(*days.columns)
+    return _enter(daily_run_log(ledger), path)
 
 
 def archive_days(log: DataFrame, archive: str, before) -> tuple[DataFrame, DataFrame]:
     """Move the days before ``before`` from a run log to the one at ``archive``: (days kept, days archived so far)."""
-    old = F.col("run_date") < F.lit(before).cast("date")
-    log.where(old).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(archive)
-    return log.where(~old), log.sparkSession.read.schema("measure string, rows long, run_date date").parquet(archive).select(*log.columns)
+    old = F.col("run_date") < (before if isinstance(before, Column) else F.lit(before).cast("date"))
+    return log.where(~old), _enter(log.where(old), archive)

@@ -40,45 +40,27 @@ def current_answers(panels: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def extract_patient_ids(panels: DataFrame, answers: DataFrame, id_ctl: DataFrame) -> DataFrame:
+def extract_patient_ids(answers: DataFrame, id_ctl: DataFrame) -> DataFrame:
     """Patient id and institution per (study, position) from configured questions.
 
+    ``answers``: answer_id, study, position, panel, question, repeat, value, exception_value and end_ts.
     ``id_ctl`` names, per study, the panel and question holding the patient id, and the
-    panel and question holding the institution, or a constant institution. The id
-    prefers the exception value over the value; the institution is taken from the
-    same repeat as the id, in the position's latest document that has one, else from the
-    study's constant.
+    panel and question holding the institution, or a constant institution. An exception text
+    comes before the value, and a blank one counts as none. The institution is the latest answer on
+    the same repeat as the id, else the study's constant.
     """
-    live = answers.filter(F.col("end_ts").isNull()).join(
-        panels.filter(F.col("end_ts").isNull()).select("document_id", "study", "position", "panel"),
-        "document_id",
-    )
-    ids = live.join(
-        id_ctl.select("study", F.col("id_panel").alias("panel"), F.col("id_question").alias("question")),
-        ["study", "panel", "question"],
-    ).select(
-        "study", "position", "repeat",
-        F.coalesce(F.col("exception_value"), F.col("value")).alias("patient_id"),
-    )
-    inst = live.join(
-        id_ctl.select(
-            "study",
-            F.col("institution_panel").alias("panel"),
-            F.col("institution_question").alias("question"),
-        ),
-        ["study", "panel", "question"],
-    ).groupBy("study", "position", "repeat").agg(F.max_by(F.coalesce("exception_value", "value"), "document_id").alias("_institution"))
+    text = F.coalesce(*(F.when(~is_blank(c), strip(c)) for c in ("exception_value", "value")))
+    live = answers.where("end_ts is null").withColumn("_text", text).where("_text is not null")
+
+    def asked(kind: str) -> DataFrame:
+        questions = id_ctl.select("study", F.col(f"{kind}_panel").alias("panel"), F.col(f"{kind}_question").alias("question"))
+        return live.join(bounded_broadcast(questions), ["study", "panel", "question"])
+
+    occasion = ["study", "position", "repeat"]
+    institutions = asked("institution").groupBy(*occasion).agg(F.max_by("_text", "answer_id").alias("_institution"))
     constants = id_ctl.select("study", F.col("institution_constant").alias("_constant"))
-    return (
-        ids.join(inst, ["study", "position", "repeat"], "left")
-        .join(constants, "study", "left")
-        .select(
-            "study", "position", "patient_id",
-            F.coalesce("_institution", "_constant").alias("institution"),
-        )
-        .where(F.col("patient_id").isNotNull())
-        .distinct()
-    )
+    return asked("id").join(institutions, occasion, "left").join(bounded_broadcast(constants), "study", "left").select(
+        "study", "position", F.col("_text").alias("patient_id"), F.coalesce("_institution", "_constant").alias("institution")).distinct()
 
 
 def build_roster(enrolments: DataFrame, institution_pattern: str = config.INSTITUTION_PATTERN) -> DataFrame:

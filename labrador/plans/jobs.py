@@ -34,7 +34,7 @@ DIGEST_PATTERNS = ("%unmapped%", "Invalid Unit%", "%on-study%")
 RUN_START, RUN_END = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
 TRACE_PATIENT = "1000001"
 UNIT_SOURCE_LAB, UNIT_TARGET_LAB = "CDW", "PARTNER"
-LOG_PATTERN, LOG_TYPE, LOG_RETENTION_DAYS = "LAB_LOAD_%", "LOAD", 14
+LOG_RETENTION_DAYS = 14
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -390,6 +390,11 @@ def requeue_errors(spark: SparkSession, base: str) -> DataFrame:
     return reprocess.requeue_errors(_t(spark, base).lab_ledger, REQUEUE_STUDY, REQUEUE_REASON, REQUEUE_PATIENT)
 
 
+def requeue_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How many rejected results a re-queue would match, those without a study included, and reset."""
+    return reprocess.requeue_counts(_t(spark, base).lab_ledger, REQUEUE_STUDY, REQUEUE_REASON, REQUEUE_PATIENT)
+
+
 def apply_requeue_rules(spark: SparkSession, base: str) -> DataFrame:
     return reprocess.apply_requeue_rules(_t(spark, base).lab_ledger, list(REQUEUE_RULES))
 
@@ -514,15 +519,12 @@ def refresh_test_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_run_log(spark: SparkSession, base: str) -> DataFrame:
-    """The run log derived from the ledger, split by the retention rule: entries older than
-    the retention period before the latest entry are archived."""
-    log = reports.run_log(_t(spark, base).lab_ledger)
-    latest = log.agg(F.max("logged_ts")).scalar()
-    cutoff = F.date_sub(F.to_date(latest), LOG_RETENTION_DAYS).cast("timestamp_ntz")
-    old = F.col("logged_ts") < cutoff
-    return log.withColumn(
-        "archived", F.coalesce(F.col("log_name").like(LOG_PATTERN), F.lit(False)) & (F.col("log_type") == LOG_TYPE) & old
-    )
+    """The ledger's days entered into a run log, those past the retention period moved to its archive."""
+    folder, ledger = new_folder(spark, "run-logs"), _t(spark, base).lab_ledger
+    log = reports.enter_days(ledger, f"{folder}/log")
+    before = F.date_sub(log.agg(F.max("run_date")).scalar(), LOG_RETENTION_DAYS)
+    kept, archived = reports.archive_days(log, f"{folder}/archive", before)
+    return kept.withColumn("archived", F.lit(False)).unionByName(archived.withColumn("archived", F.lit(True)))
 
 
 # --- composed runs -------------------------------------------------------------------

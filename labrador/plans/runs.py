@@ -231,8 +231,9 @@ def arrivals(t: Tables, people: DataFrame, run_ts, target: str) -> DataFrame:
     """New ledger rows for ``people`` (the roster) from the warehouse feed, the observation feed and site batches that
     reached the ledger stage. What the ledger has already stays out, so a rerun adds nothing.
 
-    Writes ``site_rows`` (how far each row of the site batches went), ``batch_status`` and
-    ``feed_counts`` under ``target``."""
+    Writes ``site_rows`` (how far each row of the site batches went), ``batch_status``,
+    ``feed_counts`` and ``taken`` (results and observations that their source may mark as
+    done) under ``target``."""
     site_rows = _written(ingest.intake_batches(t.manual_hold, t.intake_controls), f"{target}/site_rows")
     ingest.batch_status(site_rows).write.parquet(f"{target}/batch_status")
     warehouse = ingest.take_warehouse_results(t.lab_results, t.lab_ledger, people)
@@ -242,6 +243,8 @@ def arrivals(t: Tables, people: DataFrame, run_ts, target: str) -> DataFrame:
     found = [_as_ledger(rows, ("received_ts",)).drop("record_id", "created_ts", "modified_ts") for rows in (warehouse, observations, manual)]
     new = _as_ledger(number_new_rows(t.lab_ledger, found[0].unionByName(found[1]).unionByName(found[2]),
                                      ["laboratory", "source_id", "received_ts", "result"], run_ts))
+    new = cut_lineage(new)
+    new.select("laboratory", "source_id", "status").write.partitionBy("laboratory").parquet(f"{target}/taken")
     ingest.feed_counts(t.lab_results, new).write.parquet(f"{target}/feed_counts")
     return new
 
@@ -334,6 +337,18 @@ def run_pipeline(t: Tables, target: str, mode: str = "FULL", study: str | None =
     return t.replaced(lab_ledger=after, run_log=log)
 
 
+def requeue(t: Tables, target: str, marks: DataFrame, run_ts=dt.datetime(2026, 1, 1), process: bool = False) -> Tables:
+    """Set rejected results back to new in the ledger, and with ``process`` load them at once.
+
+    ``marks`` has their record_id, status and reason, see ``reprocess``. Returns the tables after it.
+    """
+    t = in_store(t, f"{target}/requeued")
+    rows = t.lab_ledger.join(marks.select("record_id"), "record_id", "left_semi")
+    rows = cut_lineage(apply_outcomes(rows, marks.select("record_id", "status", "reason"), run_ts))
+    t = t.replaced(lab_ledger=parts.replace_rows(t.lab_ledger, f"{t.store}/lab_ledger", rows, ["record_id"], parts.month_part("created_ts")))
+    return run_pipeline(t, target, "WAITING", run_ts=run_ts) if process else t
+
+
 def receive_deliveries(t: Tables, target: str, run_ts=dt.datetime(2026, 1, 1)) -> Tables:
     """Bring delivered result files of the hospital and of partner sites into the ledger.
 

@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labrador.functions.dims import bounded_broadcast
+from labrador.session import cut_lineage
+
+
+def concepts_below(parents: DataFrame, root: str) -> DataFrame:
+    """Every ``concept`` below ``root``, at any depth, once. ``parents`` has ``parent`` and ``child``.
+
+    Each pass adds the children of the concepts that the last one found, less those known
+    already, so shared children count once and a circle ends.
+    """
+    found = newest = cut_lineage(parents.where(F.col("parent") == root).select(F.col("child").alias("concept")).distinct())
+    while not newest.isEmpty():
+        children = parents.join(newest, parents["parent"] == newest["concept"]).select(F.col("child").alias("concept")).distinct()
+        newest = cut_lineage(children.join(found, "concept", "left_anti"))
+        found = found.unionByName(newest)
+    return found
 
 
 def extract_observations(results: DataFrame, subjects: DataFrame, attributes: DataFrame,
@@ -15,10 +30,10 @@ def extract_observations(results: DataFrame, subjects: DataFrame, attributes: Da
 
     ``results``: observation_id, event_id, subject_id, concept, value_text, observed_at,
     unit, range, extracted_at. ``subjects``: subject_id, patient_id. ``attributes``:
-    concept, attribute, value. ``concepts``: ancestor, descendant (the closure). The
+    concept, attribute, value. ``concepts``: parent, child. The
     text value is kept, since a numeric value may be rounded.
     """
-    below = concepts.filter(F.col("ancestor") == root).select(F.col("descendant").alias("concept")).distinct()
+    below = concepts_below(concepts, root)
     codes = attributes.filter(F.col("attribute") == code_attribute).groupBy("concept").agg(
         F.min("value").alias("test_code"))
     return (

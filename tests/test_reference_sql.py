@@ -30,7 +30,7 @@ def _norm(v):
 
 
 # Jobs that find nothing in the smallest tables, with the tables in which they find some.
-RARE = dict.fromkeys(("repeat_enrolments", "check_study_open", "check_repeat_enrolment", "check_required", "check_unit", "check_qualifier"), "sf0.01") | {
+RARE = dict.fromkeys(("repeat_enrolments", "check_study_open", "check_repeat_enrolment", "check_required", "check_unit", "check_qualifier", "receive_deliveries"), "sf0.01") | {
     "clean_and_bound": "sf0.1", "check_blocklists": "sf0.1"}
 
 

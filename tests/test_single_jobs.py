@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from labrador.operators import cells, mapping, reports, roster, slots
+from labrador.sources.parts import month_part
 from labrador.streaming import feeds
 
 DAY = dt.datetime(2020, 3, 1, 8)
@@ -81,10 +82,10 @@ def test_visible_studies(spark):
 
 
 def test_patient_ids_take_one_institution(spark):
-    panels = spark.createDataFrame([(i, "S", "1", p, "0", DAY, "V1", 1, None) for i, p in ((1, "ID"), (2, "SITE"), (3, "SITE"))], PANELS)
-    answers = spark.createDataFrame([(1, "PID", 1, "77", None, None), (1, "PID", 2, "78", "79", None), (2, "INST", 1, "OLD", None, None), (3, "INST", 1, "NEW", None, None)], ANSWERS)
+    rows = [(1, "ID", "PID", 1, "77", None), (2, "ID", "PID", 2, "78", "79"), (3, "SITE", "INST", 1, "OLD", None), (4, "SITE", "INST", 1, "NEW", None)]
+    answers = spark.createDataFrame([(i, "S", "1", *r, None) for i, *r in rows], "answer_id long, study string, position string, panel string, question string, repeat int, value string, exception_value string, end_ts timestamp_ntz")
     settings = spark.createDataFrame([("S", "ID", "PID", "SITE", "INST", "MHC")], "study string, id_panel string, id_question string, institution_panel string, institution_question string, institution_constant string")
-    assert {tuple(r) for r in roster.extract_patient_ids(panels, answers, settings).collect()} == {("S", "1", "77", "NEW"), ("S", "1", "79", "MHC")}
+    assert {tuple(r) for r in roster.extract_patient_ids(answers, settings).collect()} == {("S", "1", "77", "NEW"), ("S", "1", "79", "MHC")}
 
 
 def test_unit_dictionary_changes(spark):
@@ -100,9 +101,9 @@ def test_late_rows_read_only_their_own_partitions(spark, tmp_path):
     path = str(tmp_path / "rows")
     rows = spark.createDataFrame([(i, dt.datetime(2020, 1 + i % 12, 1)) for i in range(24)] + [(99, None)], "id int, at timestamp_ntz")
     for _ in range(2):
-        feeds._append_new(rows, path, ["id", "at"], feeds._month_part("at"))
+        feeds._append_new(rows, path, ["id", "at"], month_part("at"))
     assert feeds.written_rows(spark, path).count() == 25
-    late = rows.where("id = 3").withColumn(feeds.PART, feeds._month_part("at"))
+    late = rows.where("id = 3").withColumn(feeds.PART, month_part("at"))
     read = feeds.touched(spark.read.parquet(path), late)
     assert read.select("_metadata.file_path").distinct().count() == 1 and read.count() == 2
     assert "PartitionFilters: [isnotnull(part" in read._jdf.queryExecution().toString()
