@@ -103,7 +103,7 @@ def _totals(table: pa.Table) -> pa.Table:
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({
         "range": table.column("range"), "block": table.column("block"),
-        "totals": [t.astype(np.uint32).tobytes() for t in np.split(total[place], cuts)],
+        "totals": [t.astype(np.uint64).tobytes() for t in np.split(total[place], cuts)],
         "seen": pa.array([int((total > 0).sum())] + [0] * (len(keys) - 1), pa.int64())})
 
 
@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         parts = sorted((r, t) for r, t in zip(answers.column("range").to_pylist(), answers.column("totals").to_pylist()))
         count = []
         for kind in (0, 1):
-            total = np.frombuffer(b"".join(t for r, t in parts if (r >= ranges) == bool(kind)), np.uint32)
+            total = np.frombuffer(b"".join(t for r, t in parts if (r >= ranges) == bool(kind)), np.uint64)
             count.append(np.empty(len(total)))
             count[kind][np.argsort(grams["keys"][kind])] = total
         word, context, pair = count[0][grams["code"]], count[0][grams["before"]], count[1][grams["pair_of"]]

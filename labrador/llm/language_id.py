@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labrador.llm.copies import unused
+
 TRIGRAMS = 1 << 14
 CHUNK = 1 << 18
 UNDETERMINED = "und"
@@ -167,5 +169,6 @@ def in_known_language(docs: DataFrame, text_column: str = "text", lang_column: s
     model = learn_languages(docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")))
     if model is None:
         return docs.where(F.col(text_column).rlike(LETTER))
-    found = docs.withColumn("_language", language_of(model, F.col(text_column)))
-    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & ~F.col("_language.ambiguous")).drop("_language")
+    name = unused(docs, "_language")
+    found = docs.withColumn(name, language_of(model, F.col(text_column)))
+    return found.where((F.col(f"{name}.lang_pred") != UNDETERMINED) & ~F.col(f"{name}.ambiguous")).drop(name)

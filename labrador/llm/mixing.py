@@ -21,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labrador.llm.copies import unused
 from labrador.llm.scratch import stored
 from labrador.llm.text import word_count
 
@@ -120,8 +121,13 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, limit: int
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, limit: int = 2,
                     id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as its copies say, sized in words."""
-    sized = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-    copies = (mix_sources(sized, weights, share, limit).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.join(copies.where("_copies > 0"), F.col(id_column).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy"))
+    """``docs`` as the mix takes them: each row as often as its copies say, sized in words.
+
+    A row is told by its id and text, so rows that share an id or lack one are drawn each on their own.
+    """
+    row, copies = unused(docs, "_row"), unused(docs, "_copies")
+    own = F.xxhash64(id_column, F.coalesce(text_column, F.lit("")))
+    sized = docs.select(own.alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+    drawn = mix_sources(sized, weights, share, limit).groupBy(F.col("doc_id").alias(row)).agg(F.max("copies").cast("int").alias(copies))
+    taken = docs.withColumn(row, own).join(drawn.where(F.col(copies) > 0), row)
+    return taken.withColumn(row, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

@@ -37,8 +37,7 @@ NODES = 400  # search steps per sequence, after which the best filling found is
 BRANCHES = 200  # fillings that the search for fewer sequences may try besides one for each sequence
 FULL = 0.995
 MOST_GROUP_SEQUENCES = 1 << 24
-#: Columns that deal the pieces into groups. The last two spread those of documents without an id.
-KEY = ("doc_id", "piece", "start", "length", "ids_crc32")
+BATCH_DOCUMENTS = 1000  # whose ids are held at a time
 
 
 def best_filling(sizes: list[int], left: dict[int, int], room: int, nodes: int = NODES) -> list[int]:
@@ -207,36 +206,34 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(pieces: DataFrame, capacity: int, first_group: int) -> tuple[DataFrame, int]:
-    """``pieces`` with ``sequence_id``, ``offset`` and ``filled`` (tokens in the sequence); the next free group."""
+    """``pieces`` (``number``, ``length``) with ``sequence_id``, ``offset`` and ``filled`` (tokens in the sequence); the next free group."""
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    fields = [f for f in pieces.schema if f.name not in ("sequence_id", "offset", "filled")]
-    rows = pieces.select(*(f.name for f in fields))
 
     def fill(table: pa.Table) -> pa.Table:
-        sequence, offset = pack(table.column("length").to_numpy(), capacity)
-        filled = np.bincount(sequence, weights=table.column("length").to_numpy()).astype(np.int64)[sequence]
-        group = table.column("packing_group").to_numpy()
-        out = table.drop_columns(["packing_group"])
-        for name, values in (("sequence_id", group * MOST_GROUP_SEQUENCES + sequence), ("offset", offset), ("filled", filled)):
-            out = out.append_column(name, pa.array(values))
-        return out
+        lengths = table.column("length").to_numpy()
+        sequence, offset = pack(lengths, capacity)
+        filled = np.bincount(sequence, weights=lengths).astype(np.int64)[sequence]
+        return pa.table({"number": table.column("number"), "length": table.column("length"), "filled": filled, "offset": offset,
+                         "sequence_id": table.column("packing_group").to_numpy() * MOST_GROUP_SEQUENCES + sequence})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", sequence_id long, offset long, filled long"
-    group = F.pmod(F.xxhash64(*KEY), F.lit(groups)) + first_group
-    return rows.withColumn("packing_group", group).groupBy("packing_group").applyInArrow(fill, schema), first_group + groups
+    group = F.pmod(F.xxhash64("number"), F.lit(groups)) + first_group
+    rows = pieces.select("number", "length", group.alias("packing_group"))
+    return rows.groupBy("packing_group").applyInArrow(fill, "number long, length long, filled long, offset long, sequence_id long"), first_group + groups
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and an ``offset`` (long) in it.
 
-    ``pieces`` has ``doc_id``, ``piece``, ``start``, ``length`` (long, up to ``capacity``),
-    ``ids_crc32`` and any other columns, which stay. Repeated rows are packed each.
+    ``pieces`` has ``length`` (long, up to ``capacity``) and any other columns, which stay; they are
+    numbered, and only numbers and lengths are packed. Repeated rows are packed each.
     """
-    first, free = _packed(pieces, capacity, 0)
+    numbered = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces", "zstd")
+    first, free = _packed(numbered, capacity, 0)
     first = stored(first, "packed")
     loose = F.col("filled") < FULL * capacity
     second, _ = _packed(first.where(loose), capacity, free)
-    return first.where(~loose).unionByName(second).drop("filled")
+    places = first.where(~loose).unionByName(second).select("number", "sequence_id", "offset")
+    return numbered.join(places, "number").drop("number")
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, model: str, with_ids: bool = False,
@@ -252,7 +249,7 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, model: str, with_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(model)
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_DOCUMENTS) for b in batches for at in range(0, b.num_rows, BATCH_DOCUMENTS)):
             owner, piece, start, data = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 ids = tokenizer.encode(text.as_py()) + end
@@ -281,4 +278,4 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, token
     Repeated rows are packed each. An empty table gives an empty result.
     """
     pieces = token_pieces(docs, capacity, end_id, read_model(tokenizer_file), with_ids, id_column, text_column)
-    return pack_pieces(stored(pieces, "pieces"), capacity)
+    return pack_pieces(pieces, capacity)
