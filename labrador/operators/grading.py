@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labrador.functions.dims import bounded_broadcast
+from labrador.session import cut_lineage
 
 HIGH, LOW = "HIGH", "LOW"
 
@@ -63,7 +64,7 @@ def grade_results(results: DataFrame, bands: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract("normal_range", pattern, 2), F.lit("")).try_cast("double").alias("normal_high"),
     )
     r = r.withColumn("indicator", indicator(F.col("value"), F.col("normal_low"), F.col("normal_high")))
-    b = bands_by_analyte(bands).withColumnRenamed("analyte", "_g_analyte")
+    b = cut_lineage(bands_by_analyte(bands)).withColumnRenamed("analyte", "_g_analyte")
     out = r.join(bounded_broadcast(b), F.col("analyte") == F.col("_g_analyte"), "left")
     unit_u = F.upper(F.trim("unit"))
     out = out.withColumn("_variant", F.try_element_at(

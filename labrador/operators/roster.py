@@ -119,23 +119,30 @@ def enrolment_positions(enrolments: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _first_positions(enrolments: DataFrame) -> DataFrame:
+    """The smallest (study, position) of each patient and laboratory."""
+    return enrolment_positions(enrolments).groupBy(F.col("patient_id").alias("_patient"), F.col("laboratory").alias("_laboratory")).agg(
+        F.min(F.struct("study", "position")).alias("_first"))
+
+
+def with_study(rows: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """``rows`` with a missing study or position filled from the roster, if their patient is enrolled for their laboratory."""
+    lacks = F.col("study").isNull() | F.col("position").isNull()
+    match = lacks & (clean_feed_patient("patient_id") == F.col("_patient")) & (F.col("laboratory") == F.col("_laboratory"))
+    out = rows.join(bounded_broadcast(_first_positions(enrolments)), match, "left")
+    return out.select(*(F.coalesce(c, f"_first.{c}").alias(c) if c in ("study", "position") else c for c in rows.columns))
+
+
 def assign_study(ledger: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Study and position for ledger rows that lack either, from the roster.
 
     The smallest (study, position) enrolled for the row's patient and laboratory is
     taken; both stay NULL when the patient is not enrolled there.
     """
-    first = (
-        enrolment_positions(enrolments)
-        .groupBy("patient_id", "laboratory")
-        .agg(F.min(F.struct("study", "position")).alias("_first"))
-    )
-    todo = ledger.filter(F.col("study").isNull() | F.col("position").isNull()).select(
-        "record_id", clean_feed_patient("patient_id").alias("patient_id"), "laboratory"
-    )
-    return todo.join(bounded_broadcast(first), ["patient_id", "laboratory"], "left").select(
-        "record_id", F.col("_first.study").alias("study"), F.col("_first.position").alias("position")
-    )
+    todo = ledger.filter(F.col("study").isNull() | F.col("position").isNull())
+    match = (clean_feed_patient("patient_id") == F.col("_patient")) & (F.col("laboratory") == F.col("_laboratory"))
+    return todo.select("record_id", "patient_id", "laboratory").join(bounded_broadcast(_first_positions(enrolments)), match, "left").select(
+        "record_id", F.col("_first.study").alias("study"), F.col("_first.position").alias("position"))
 
 
 def fan_out_enrolments(ledger: DataFrame, enrolments: DataFrame, new_rows: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labrador import config
+from labrador.functions.dims import null_safe_join
 from labrador.functions.ranking import numbered
 from labrador.functions.times import zoneless
 from labrador.operators import cells, changes, deliveries, design, ingest, mapping, reports, reprocess, roster, slots, validate
@@ -87,12 +88,7 @@ def readiness(ledger: DataFrame, enrolments: DataFrame, dims: validate.Dimension
     analyte, check it is mapped, and set aside repeats within the batch. Columns:
     study, outcome (READY, REJECTED or DUPLICATE), reason, results.
     """
-    rows = validate.new_rows(ledger)
-    filled = roster.assign_study(rows, enrolments).select(
-        "record_id", F.col("study").alias("_as_study"), F.col("position").alias("_as_position"))
-    rows = rows.join(filled, "record_id", "left").withColumn(
-        "study", F.coalesce("study", "_as_study")).withColumn(
-        "position", F.coalesce("position", "_as_position")).drop("_as_study", "_as_position")
+    rows = roster.with_study(validate.new_rows(ledger), enrolments)
     r = validate.with_controls(rows, dims.controls)
     r = validate.rule_study_open(r, dims)
     r = validate.rule_clean_and_bound(r)
@@ -368,11 +364,22 @@ def receive_deliveries(t: Tables, target: str, run_ts=dt.datetime(2026, 1, 1)) -
     stored = deliveries.stored_lines(site_files.parse_partner_results(partner, "delivery"), f"{target}/partner_lines")
     own = stored.where("not bad").withColumn("source_id", F.concat(F.lit("PF-L"), F.col("line_id").cast("string"))).join(
         t.lab_ledger.select("source_id"), "source_id", "left_anti")
-    added = _as_ledger(ingest.adapt_warehouse(marked.where("outcome = 'added'"))).unionByName(_as_ledger(own)).drop(
-        "record_id", "created_ts", "modified_ts")
-    new = _as_ledger(number_new_rows(t.lab_ledger, added, ["laboratory", "source_id", "result"], run_ts))
-    after = parts.replace_rows(t.lab_ledger, f"{t.store}/lab_ledger", cut_lineage(new), ["record_id"], parts.month_part("created_ts"))
-    return t.replaced(lab_ledger=after, received_lines=marked, receipts=receipts)
+    added = _as_ledger(ingest.adapt_warehouse(marked.where("outcome = 'added'"))).unionByName(_as_ledger(own))
+    return _appended(t, added, run_ts).replaced(received_lines=marked, receipts=receipts)
+
+
+def _appended(t: Tables, rows: DataFrame, run_ts) -> Tables:
+    """``t`` with ``rows`` in its stored ledger, numbered as new records."""
+    rows = rows.drop("record_id", "created_ts", "modified_ts")
+    new = cut_lineage(_as_ledger(number_new_rows(t.lab_ledger, rows, ["laboratory", "source_id", "result"], run_ts)))
+    return t.replaced(lab_ledger=parts.replace_rows(t.lab_ledger, f"{t.store}/lab_ledger", new, ["record_id"], parts.month_part("created_ts")))
+
+
+def append_streamed(t: Tables, target: str, rows: DataFrame, run_ts=dt.datetime(2026, 1, 1)) -> Tables:
+    """Bring what a stream took (``feeds.written_rows``) into the ledger; what the ledger has stays out."""
+    t = in_store(t, target)
+    key = ["laboratory", "source_id", "result"]
+    return _appended(t, _as_ledger(null_safe_join(rows, t.lab_ledger.select(*key), key, "left_anti")), run_ts)
 
 
 def export_cells(spark: SparkSession, base: str) -> DataFrame:
