@@ -32,8 +32,9 @@ BITS = 64
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GENERATOR, LENGTH, CHECK_BITS = 0b110001110101, 23, 11  # of the binary Golay code
 CHUNK = 1 << 16
-#: Every way to flip at most two bits.
-FLIPS = np.array([0, *(1 << i for i in range(BITS)), *(1 << i | 1 << j for i, j in combinations(range(BITS), 2))], dtype=np.uint64)
+#: No bit, and each bit alone.
+ONE_BIT = np.array([0, *(1 << i for i in range(BITS))], dtype=np.uint64)
+FEW, MOST_VARIANTS = 512, 1 << 22
 
 
 @lru_cache(maxsize=1)
@@ -99,31 +100,59 @@ def simhash(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
+def _lowest_linked(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``n`` items the smallest one that the links lead to."""
+    group = np.arange(n)
+    while True:
+        a, b = group[left], group[right]
+        apart = a != b
+        if not apart.any():
+            return group
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group = group[group]
+
+
+def _links_by_variants(fingerprints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all fingerprints within ``distance`` (1 or 2) bits, at most 65 for each.
+
+    Two fingerprints differ in at most two bits exactly if flipping at most one bit in each can
+    make them equal. So all such variants are sorted, and equal ones link their owners. For one
+    bit, the variant must be a fingerprint itself. Variants are dealt to several sorts by their
+    value, so that memory stays bounded.
+    """
+    sorts = len(fingerprints) * len(ONE_BIT) // MOST_VARIANTS + 1
+    left, right = [], []
+    for part in range(sorts):
+        variants, owners = [], []
+        for flip in ONE_BIT:
+            variant = fingerprints ^ flip
+            mine = np.flatnonzero(variant % np.uint64(sorts) == part) if sorts > 1 else np.arange(len(variant))
+            variants.append(variant[mine])
+            owners.append(mine)
+        variant, owner = np.concatenate(variants), np.concatenate(owners)
+        order = np.argsort(variant)
+        same = np.flatnonzero(variant[order[1:]] == variant[order[:-1]])
+        if distance == 1:
+            same = same[np.isin(variant[order[same]], fingerprints)]
+        left.append(owner[order[same]])
+        right.append(owner[order[same + 1]])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def groups_within(fingerprints: np.ndarray, distance: int = 2) -> np.ndarray:
-    """For each of the distinct fingerprints, the index of one member of its linked group.
+    """For each of the distinct fingerprints, the index of the first member of its linked group.
 
-    Neighbours of many fingerprints are looked up by flipping bits, so the work does not grow
-    with the square of their number.
+    A few are compared with each other. For more, the work grows like that of sorting them.
     """
-    group = np.full(len(fingerprints), -1)
-    flips = FLIPS if distance == 2 else FLIPS[np.bitwise_count(FLIPS) <= distance]
-    for start in range(len(fingerprints)):
-        if group[start] >= 0:
-            continue
-        group[start], frontier = start, np.array([start])
-        while len(frontier):
-            rest, found = np.flatnonzero(group < 0), []
-            for at in range(0, len(frontier), 256):
-                near = fingerprints[frontier[at: at + 256]]
-                if len(rest) <= len(flips):
-                    hit = (np.bitwise_count(near[:, None] ^ fingerprints[rest]) <= distance).any(axis=0)
-                else:
-                    hit = np.isin(fingerprints[rest], (near[:, None] ^ flips).ravel())
-                found.append(rest[hit])
-                rest = rest[~hit]
-            frontier = np.concatenate(found)
-            group[frontier] = start
-    return group
+    if distance == 0:
+        return np.arange(len(fingerprints))
+    if len(fingerprints) <= FEW:
+        links = np.nonzero(np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= distance)
+    else:
+        links = _links_by_variants(fingerprints, distance)
+    return _lowest_linked(len(fingerprints), *links)
 
 
 def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from itertools import combinations
+
 import numpy as np
 import pytest
 import xxhash
@@ -9,7 +12,11 @@ import xxhash
 from labrador.llm.components import connected_components
 from labrador.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from labrador.llm.repeated_passages import SuffixAutomaton, without_repeated_passages
-from labrador.llm.simhash_duplicates import FLIPS, groups_within, keys, simhash, simhash_duplicates, without_near_duplicates
+from labrador.llm.simhash_duplicates import BITS, FEW, groups_within, keys, simhash, simhash_duplicates, without_near_duplicates
+
+
+#: Every way to flip at most two bits.
+FLIPS = np.array([0, *(1 << i for i in range(BITS)), *(1 << i | 1 << j for i, j in combinations(range(BITS), 2))], dtype=np.uint64)
 
 
 def test_exact_duplicates(docs, rows):
@@ -53,6 +60,26 @@ def test_large_groups_are_linked_by_lookups():
     assert set(group[:-1].tolist()) == {0} and group[-1] == len(chain)
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2])
+@pytest.mark.parametrize("n", [40, FEW + 200])
+def test_groups_equal_those_of_all_pairs(n, distance):
+    rng = np.random.default_rng(n)
+    seeds = rng.integers(0, 1 << 63, n // 4, dtype=np.uint64)
+    values = np.unique(np.concatenate([seeds, *(seeds ^ rng.choice(FLIPS, len(seeds)) ^ rng.choice(FLIPS[:65], len(seeds)) for _ in range(3))]))
+    near = np.bitwise_count(values[:, None] ^ values) <= distance
+    expected = np.arange(len(values))
+    for _ in values:
+        expected = np.where(near, expected, len(values)).min(axis=1)
+    assert (groups_within(values, distance) == expected).all()
+
+
+def test_many_unlinked_fingerprints_of_one_key_take_seconds():
+    values = np.unique(np.random.default_rng(5).integers(0, 1 << 63, 200_000, dtype=np.uint64))
+    start = time.monotonic()
+    assert (groups_within(values) == np.arange(len(values))).all()
+    assert time.monotonic() - start < 30
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found: dict = {}
