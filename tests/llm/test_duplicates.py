@@ -8,9 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from labrador.llm.components import connected_components
-from labrador.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
+from labrador.llm.exact_duplicates import BITMAP_BITS, CrowdedKeys, exact_duplicates, without_exact_duplicates
 from labrador.llm.repeated_passages import SuffixAutomaton, without_repeated_passages
 from labrador.llm.simhash_duplicates import BITS, FEW, groups_within, keys, simhash, simhash_duplicates, without_near_duplicates
 
@@ -30,6 +31,15 @@ def test_exact_duplicates(docs, rows):
     assert without_exact_duplicates(docs).columns == docs.columns
 
 
+def test_few_other_keys_pass_for_crowded_ones_however_many_there_are(spark):
+    rows = spark.range(300_000).select((F.col("id") % 200_000).alias("key"))  # the first 100,000 occur twice
+    crowded = CrowdedKeys(rows, F.col("key"))
+    assert crowded.bits > BITMAP_BITS
+    held = rows.distinct().join(crowded.bitmaps, crowded.hold(F.col("key")), "left_semi")
+    assert held.where("key < 100000").count() == 100_000
+    assert held.where("key >= 100000").count() < 15_000
+
+
 def test_simhash_and_components(docs, rows):
     prints = {i: simhash(t) for i, t, *_ in rows}
     one = ["one two three", "two three four"]
