@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from labrador.llm.scratch import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Labels under which countries register domains, as in ``co.uk``.
+SHARED_LABELS = "ac co com edu gob gouv gov go mil ne net nom or org"
+SUFFIX = rf"(?:(?:{SHARED_LABELS.replace(' ', '|')})\.[a-z]{{2}}|[^.]*)"
 
 
 def url_host(url: Column) -> Column:
@@ -27,6 +30,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def public_suffix(host: Column) -> Column:
+    """The last label of a host, or the last two where a country has domains below both, as in ``co.uk``."""
+    return F.regexp_extract(host, rf"(?:^|\.)({SUFFIX})\z", 1)
+
+
+def registered_domain(host: Column) -> Column:
+    """The suffix of a host with the label before it; the host itself if there is none."""
+    return F.coalesce(F.nullif(F.regexp_extract(host, rf"(?:^|\.)([^.]+\.{SUFFIX})\z", 1), F.lit("")), host)
+
+
 def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest of ``rules`` (host and start of a path) that fits the url, else null."""
     def fits(rule: str) -> Column:
@@ -65,13 +78,12 @@ def _shrunk(children: DataFrame, parents: DataFrame | None = None, parent: str |
 def host_reputation(pages: DataFrame, deviations: float = 1.64) -> DataFrame:
     """One row per host: labelled ``pages``, ``bad`` ones, posterior ``share`` and ``lower`` bound.
 
-    ``pages`` has ``host`` and ``is_bad`` (null: not labelled). The registered domain is the
-    host's last two labels and the suffix its last one. ``deviations``: how many standard
+    ``pages`` has ``host`` and ``is_bad`` (null: not labelled). ``deviations``: how many standard
     deviations of the posterior the bound lies below its mean. Hosts without labelled pages
     get what their domain suggests. An empty table gives an empty result.
     """
     hosts = stored(pages.groupBy("host").agg(F.sum(F.col("is_bad").cast("long")).alias("bad"), F.count("is_bad").alias("pages"))
-             .select("host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"),
+             .select("host", registered_domain(F.col("host")).alias("domain"), public_suffix(F.col("host")).alias("suffix"),
                      F.coalesce("bad", F.lit(0)).alias("bad"), "pages"), "hosts")
     counts = (F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*counts))
