@@ -13,6 +13,7 @@ between two thresholds of a statistic: a table of fixed size.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -185,14 +186,15 @@ def _next_rule(rows: DataFrame, thresholds: dict[str, list[float]], most_conditi
     return None
 
 
-def learn_rules(statistics: DataFrame, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.95,
-                least_covered: int = 5, thresholds: int = 32) -> list[Rule]:
+def learn_rules(statistics: DataFrame, most_conditions: int = 3, precision: float = 0.95,
+                least_covered: int = 5, least_share: float = 0.002, thresholds: int = 32) -> list[Rule]:
     """Rules for low quality, most useful first.
 
     ``statistics``: those of labelled documents, with ``bad`` (1 or 0). A rule is kept if at
     least ``precision`` of the held-out documents that it covers are bad. One that fails gives way
-    to the rule of the next first condition, until none is left. Without bad documents there
-    are no rules.
+    to the rule of the next first condition, and the list ends when none is left. A rule must cover
+    ``least_covered`` held-out bad documents and ``least_share`` of them all, so the list stays
+    readable however many labels there are. Without bad documents there are no rules.
     """
     rows = stored(statistics.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled-statistics")
     steps = [k / (thresholds + 1) for k in range(1, thresholds + 1)]
@@ -207,12 +209,9 @@ def learn_rules(statistics: DataFrame, most_rules: int = 8, most_conditions: int
         return F.size(F.filter(F.array(*map(F.lit, values[measure])), lambda t: t < value))
 
     rows = stored(rows.withColumn("places", F.array(*map(place, values))), "placed-statistics")
+    least_covered = max(least_covered, math.ceil(least_share * rows.where("held_out and bad = 1").count()))
     rules: list[Rule] = []
-    while len(rules) < most_rules:
-        left = rows.where(first_rule(rules).isNull())
-        rule = _next_rule(left, values, most_conditions, precision, least_covered)
-        if rule is None:
-            break
+    while rule := _next_rule(rows.where(first_rule(rules).isNull()), values, most_conditions, precision, least_covered):
         rules.append(rule)
     return rules
 

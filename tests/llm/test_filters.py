@@ -9,10 +9,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from labrador.llm.host_reputation import judge_urls
+from labrador.llm.host_reputation import host_reputation, judge_urls, public_suffix, registered_domain
 from labrador.llm.interpolated_lm import score_texts
 from labrador.llm.language_id import identify_languages, in_known_language, learn_languages
-from labrador.llm.quality_rules import judge_quality
+from labrador.llm.quality_rules import first_rule, judge_quality, learn_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,6 +50,15 @@ def test_a_rule_that_fails_does_not_end_the_list(spark):
     assert {r["doc_id"] for r in found if not r["kept"]} == {i for i, _ in rows if i % 20 == 1}
 
 
+def test_every_kind_of_bad_document_gets_a_rule(spark):
+    """Made-up statistics: texts with an odd number of symbols per word are bad, in ten kinds."""
+    statistics = spark.range(2400).select(
+        F.col("id").alias("doc_id"), F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), (F.col("id") % 20 * 100).alias("n_symbols"),
+        *(F.lit(0).alias(c) for c in ("n_capitals", "n_shouts", "n_dup_lines", "n_repeat_words")), (F.col("id") % 2).alias("bad"))
+    rule = first_rule(learn_rules(statistics))
+    assert statistics.where(rule.isNotNull() != (F.col("bad") == 1)).count() == 0
+
+
 def test_languages(docs, rows, nothing):
     model = learn_languages(docs.where("doc_id % 2 = 0").select("text", "lang"))
     found = {r["doc_id"]: r for r in identify_languages(docs, model).collect()}
@@ -82,6 +91,42 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
     assert (found["host"], found["path"], found["rule"], found["verdict"]) == (host, path, rule, verdict)
 
 
+def test_domains_and_suffixes(spark):
+    hosts = {"a.b.example.com": ("example.com", "com"), "www.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.co.uk": ("shop.co.uk", "co.uk"),
+             "co.uk": ("co.uk", "co.uk"), "co.museum": ("co.museum", "museum"), "disco.uk": ("disco.uk", "uk"), "localhost": ("localhost", "localhost"), "": ("", "")}
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", registered_domain(F.col("host")), public_suffix(F.col("host")))
+    assert {h: (d, s) for h, d, s in found.collect()} == hosts
+
+
+def test_reputation_equals_plain_arithmetic(spark):
+    """Made-up outcomes of pages: bad and all labelled ones by host."""
+    hosts = {"a.x.com": (9, 10), "b.x.com": (3, 4), "y.com": (0, 12), "z.co.uk": (5, 5), "w.co.uk": (0, 3), "new.x.com": (0, 0)}
+    domain = {h: ".".join(h.split(".")[-3 if h.endswith("co.uk") else -2:]) for h in hosts}
+    suffix = {d: d.split(".", 1)[1] for d in domain.values()}
+
+    def added_up(parent, counts):
+        return {p: tuple(sum(c[k] for h, c in counts.items() if parent[h] == p) for k in (0, 1)) for p in parent.values()}
+
+    def shrunk(counts, prior):
+        bad, pages = (sum(c[k] for c in counts.values()) for k in (0, 1))
+        p, some = (bad + 0.5) / (pages + 1), [c for c in counts.values() if c[1]]
+        spread = sum(n * (b / n - p) ** 2 for b, n in some) / (p * (1 - p))
+        room = pages - sum(n * n for _, n in some) / pages - (len(some) - 1)
+        like = (spread - (len(some) - 1)) / room if len(some) > 1 and room > 0 else 0.1
+        strength = 1 / min(max(like, 0.001), 0.9) - 1
+        return {h: (b + strength * (prior(h) if prior else p)) / (n + strength) for h, (b, n) in counts.items()}, strength
+
+    by_domain = added_up(domain, hosts)
+    suffixes, _ = shrunk(added_up(suffix, by_domain), None)
+    domains, _ = shrunk(by_domain, lambda d: suffixes[suffix[d]])
+    shares, strength = shrunk(hosts, lambda h: domains[domain[h]])
+    pages = [(h, k < bad) for h, (bad, n) in hosts.items() for k in range(n)] + [("new.x.com", None)]
+    found = {r["host"]: r for r in host_reputation(spark.createDataFrame(pages, "host string, is_bad boolean")).collect()}
+    for h, (_, n) in hosts.items():
+        assert found[h]["share"] == pytest.approx(shares[h])
+        assert found[h]["lower"] == pytest.approx(max(0, shares[h] - 1.64 * math.sqrt(shares[h] * (1 - shares[h]) / (n + strength + 1))))
+
+
 def test_text_scores(docs, rows, nothing, repeated):
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t, *_ in rows}
     count = Counter(w for i, ws in tokens.items() if i % 5 for w in ws)
