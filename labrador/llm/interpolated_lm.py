@@ -29,7 +29,7 @@ from labrador.llm.scratch import stored
 
 BLOCK_TOKENS = 3_000_000
 END = b"\n"  # no word holds white space
-#: Classes of context frequency (powers of two), and steps of the log-ratio of the two shares.
+#: Classes of context frequency (powers of two), and steps of the log-ratio of the two shares, for learning.
 CLASSES, STEPS, LOWEST, STEP = 16, 1024, -8.0, 1 / 32
 LONGS = pa.list_(pa.int64())
 
@@ -107,13 +107,18 @@ def _totals(table: pa.Table) -> pa.Table:
         "seen": pa.array([int((total > 0).sum())] + [0] * (len(keys) - 1), pa.int64())})
 
 
-def _cells(pair: np.ndarray, context: np.ndarray, word: np.ndarray, tokens: float, outcomes: float) -> np.ndarray:
-    """Class of context frequency and step of the log-ratio; step 0: the pair is unseen."""
-    frequency = np.minimum(np.log2(np.maximum(context, 1)).astype(np.int64) + (context > 0), CLASSES - 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.log(pair / context * (tokens + outcomes) / (word + 1))
-    step = np.where(pair > 0, np.clip(np.nan_to_num(np.rint((ratio - LOWEST) / STEP), posinf=STEPS - 1, neginf=1), 1, STEPS - 1), 0)
-    return frequency * STEPS + step.astype(np.int64)
+def context_shares(pair: np.ndarray, context: np.ndarray, word: np.ndarray, tokens: float, outcomes: float) -> tuple[np.ndarray, np.ndarray]:
+    """Class of context frequency, and the word's share after the context over that among all words."""
+    frequency = np.minimum(np.log2(np.maximum(context, 1)).astype(np.uint8) + (context > 0), CLASSES - 1)
+    return frequency, np.where(pair > 0, pair, 0) / np.maximum(context, 1) * (tokens + outcomes) / (word + 1)
+
+
+def tally(frequency: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """How many tokens have which class and step of the log-ratio; step 0: the pair is unseen."""
+    step = np.zeros(len(ratio), np.int64)
+    seen = ratio > 0
+    step[seen] = np.clip(np.rint((np.log(ratio[seen]) - LOWEST) / STEP), 1, STEPS - 1)
+    return np.bincount(frequency.astype(np.int64) * STEPS + step, minlength=CLASSES * STEPS)
 
 
 RATIOS = np.where(np.arange(STEPS) > 0, np.exp(LOWEST + STEP * np.arange(STEPS)), 0.0)
@@ -157,7 +162,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     outcomes = vocabulary + 1
 
     def weigh(own: pa.Table, answers: pa.Table) -> pa.Table:
-        """Per document its base score and its tokens' cells; one more row holds the block's deleted counts."""
+        """Per document its base score and its tokens' classes and ratios; one more row holds the block's deleted counts."""
         grams = _grams(own.to_pylist()[0])
         parts = sorted((r, t) for r, t in zip(answers.column("range").to_pylist(), answers.column("totals").to_pylist()))
         count = []
@@ -167,37 +172,41 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             count[kind][np.argsort(grams["keys"][kind])] = total
         word, context, pair = count[0][grams["code"]], count[0][grams["before"]], count[1][grams["pair_of"]]
         k = grams["learn"]
-        deleted = np.bincount(_cells(pair[k] - 1, context[k] - 1, word[k] - 1, learned - 1, outcomes), minlength=CLASSES * STEPS)
+        deleted = tally(*context_shares(pair[k] - 1, context[k] - 1, word[k] - 1, learned - 1, outcomes))
         starts = np.cumsum(grams["lengths"]) - grams["lengths"]
-        cells = _cells(pair, context, word, learned, outcomes).astype(np.uint16)
+        frequency, ratio = context_shares(pair, context, word, learned, outcomes)
         base = np.add.reduceat(np.log10((word + 1) / (learned + outcomes)), starts)
         known = np.add.reduceat((word > 0).astype(np.int64), starts)
         ids = own.column("rows")[0].as_py()
         return pa.table({
             "doc_id": pa.array([*ids, None], pa.int64()), "n_tokens": pa.array([*grams["lengths"].tolist(), None], pa.int64()),
             "n_known": pa.array([*known.tolist(), None], pa.int64()), "base_score": pa.array([*base.tolist(), None], pa.float64()),
-            "cells": pa.array([*(c.tobytes() for c in np.split(cells, starts[1:])), deleted.astype(np.int64).tobytes()], pa.binary())})
+            "frequency": pa.array([*(f.tobytes() for f in np.split(frequency.astype(np.uint8), starts[1:])), None], pa.binary()),
+            "ratio": pa.array([*(r.tobytes() for r in np.split(ratio.astype(np.float32), starts[1:])), None], pa.binary()),
+            "deleted": pa.array([None] * len(ids) + [deleted.tobytes()], pa.binary())})
 
     weighed = stored(blocks.groupBy("block").cogroup(totals.select("block", "range", "totals").groupBy("block"))
-                     .applyInArrow(weigh, "doc_id long, n_tokens long, n_known long, base_score double, cells binary"), "token-cells", compression="zstd")
+                     .applyInArrow(weigh, "doc_id long, n_tokens long, n_known long, base_score double, frequency binary, ratio binary, deleted binary"), "token-shares", compression="zstd")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES * STEPS, np.int64)
         for batch in batches:
-            for cells in batch.column("cells"):
+            for cells in batch.column("deleted"):
                 total += np.frombuffer(cells.as_py(), np.int64)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"cell": pa.array(found, pa.int64()), "n": pa.array(total[found])})
 
     deleted = np.zeros(CLASSES * STEPS)
-    for r in weighed.where("n_tokens is null").select("cells").mapInArrow(add_up, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+    for r in weighed.where("n_tokens is null").select("deleted").mapInArrow(add_up, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         deleted[r["cell"]] = r["n"]  # at most CLASSES x STEPS rows
-    weight = mixture_weights(deleted)[:, None]
-    gain = np.log10(weight * RATIOS + 1 - weight).ravel()
+    weights = mixture_weights(deleted)
 
     @F.pandas_udf("double")
-    def mixed(cells: pd.Series) -> pd.Series:
-        return cells.map(lambda c: float(gain[np.frombuffer(c, np.uint16)].sum()))
+    def mixed(frequency: pd.Series, ratio: pd.Series) -> pd.Series:
+        def gain(f: bytes, r: bytes) -> float:
+            weight = weights[np.frombuffer(f, np.uint8)]
+            return float(np.log10(weight * np.frombuffer(r, np.float32) + 1 - weight).sum())
+        return pd.Series(map(gain, frequency, ratio), dtype="float64")
 
     return weighed.where("n_tokens is not null").select(
-        "doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + mixed("cells")).alias("score"))
+        "doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + mixed("frequency", "ratio")).alias("score"))

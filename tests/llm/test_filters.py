@@ -6,11 +6,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from labrador.llm.host_reputation import host_reputation, judge_urls, public_suffix, registered_domain
-from labrador.llm.interpolated_lm import score_texts
+from labrador.llm.interpolated_lm import CLASSES, context_shares, mixture_weights, score_texts, tally
 from labrador.llm.language_id import identify_languages, in_known_language, learn_languages
 from labrador.llm.quality_rules import first_rule, judge_quality, learn_rules
 
@@ -135,6 +136,16 @@ def test_text_scores(docs, rows, nothing, repeated):
     for i, ws in tokens.items():
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(ws), sum(w in count for w in ws), total)
         assert found[i]["base_score"] == pytest.approx(sum(math.log10((count[w] + 1) / (total + distinct + 1)) for w in ws))
+    pairs = Counter(p for i, ws in tokens.items() if i % 5 for p in zip([b"\n", *ws], ws))
+    deleted = np.array([(n - 1, count[context] - 1, count[word] - 1) for (context, word), n in pairs.items() for _ in range(n)])
+    weight = mixture_weights(tally(*context_shares(*deleted.T, total - 1, distinct + 1)))
+    for i, ws in tokens.items():
+        expected = 0.0
+        for context, word in zip([b"\n", *ws], ws):
+            among_all = (count[word] + 1) / (total + distinct + 1)
+            share = weight[min(count[context].bit_length(), CLASSES - 1)]
+            expected += math.log10(share * pairs[context, word] / max(count[context], 1) + (1 - share) * among_all)
+        assert found[i]["score"] == pytest.approx(expected, rel=1e-5)
     repeats = next(i for i, t, *_ in rows if t and t.startswith("a b c d"))
     assert found[repeats]["score"] > found[repeats]["base_score"]
     assert score_texts(nothing.withColumn("learn", F.lit(True))).count() == 0
