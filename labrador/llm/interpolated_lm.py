@@ -150,14 +150,16 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = docs.select(F.col(id_column).cast("long").alias("row"), F.coalesce(learn_column, F.lit(False)).alias("learn"), F.col(text_column).alias("text"))
     blocks = stored(rows.mapInArrow(_blocks, "block string, rows array<long>, learn array<long>, lengths array<long>, codes binary, words binary"),
                     "coded-texts", compression="zstd")
-    tokens, learned = blocks.select(
+    n_blocks, tokens, learned = blocks.select(
+        F.count("*"),
         F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)),
         F.sum(F.aggregate(F.zip_with("lengths", "learn", lambda n, k: n * k), F.lit(0).cast("long"), lambda a, n: a + n))).first()
     tokens, learned = tokens or 0, learned or 0
     ranges = -(-max(tokens, 1) // BLOCK_TOKENS)
+    by_block = max(n_blocks, 1), "block"  # as many partitions as blocks, so that tasks do not grow with the corpus
 
     requests = blocks.mapInArrow(lambda b: _requests(b, ranges), "range long, block string, keys binary, counts binary")
-    totals = stored(requests.groupBy("range").applyInArrow(_totals, "range long, block string, totals binary, seen long"), "corpus-counts", compression="zstd")
+    totals = stored(requests.repartition(2 * ranges, "range").groupBy("range").applyInArrow(_totals, "range long, block string, totals binary, seen long"), "corpus-counts", compression="zstd")
     vocabulary = totals.where(F.col("range") < ranges).agg(F.sum("seen")).first()[0] or 0
     outcomes = vocabulary + 1
 
@@ -185,7 +187,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             "ratio": pa.array([*(r.tobytes() for r in np.split(ratio.astype(np.float32), starts[1:])), None], pa.binary()),
             "deleted": pa.array([None] * len(ids) + [deleted.tobytes()], pa.binary())})
 
-    weighed = stored(blocks.groupBy("block").cogroup(totals.select("block", "range", "totals").groupBy("block"))
+    weighed = stored(blocks.repartition(*by_block).groupBy("block").cogroup(totals.select("block", "range", "totals").repartition(*by_block).groupBy("block"))
                      .applyInArrow(weigh, "doc_id long, n_tokens long, n_known long, base_score double, frequency binary, ratio binary, deleted binary"), "token-shares", compression="zstd")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
