@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import time
+
+from pyspark.sql import functions as F
 
 from labrador.sources.tables import read_table
 from labrador.streaming import feeds
@@ -52,3 +55,19 @@ def test_known_ids_come_from_the_state_and_not_from_the_ledger(spark, tmp_path):
     assert run(ledger.limit(0)) == expected
     lines([1, 4], "1.5", 2).union(lines([4], "2", 3)).write.mode("append").parquet(source)
     assert run(ledger.limit(0)) == sorted([*expected, (4, "2", 3)])
+
+
+def test_many_results_take_seconds(spark, tmp_path):
+    """Made-up results of 120,000 ids, a third of them known to the ledger. A new checkpoint takes none again."""
+    ids = spark.range(120_000).select(F.col("id").cast("string").alias("result_id"))
+    feed = ids.selectExpr("result_id", "'7' AS patient_id", "1L AS test_id", "'GLU' AS test_code", "'Glucose' AS test_name", "'1.5' AS text_result",
+                          "'' AS test_unit", "'' AS range", "timestamp_ntz'2025-01-01' AS inserted_ts", "timestamp_ntz'2025-01-01' AS collected_ts")
+    ledger = ids.where("result_id % 3 = 0").selectExpr("result_id AS source_id", "'1.5' AS result", "'CDW' AS laboratory")
+    enrolments = spark.createDataFrame([("7",)], "patient_id string")
+    source, sink = str(tmp_path / "inbox"), str(tmp_path / "out")
+    feed.repartition(2).write.parquet(source)
+    started = time.monotonic()
+    for checkpoint in ("first", "second"):
+        rows = feeds.run_result_feed(spark, source, feed.schema, ledger, enrolments, sink, str(tmp_path / checkpoint))
+        assert feeds.written_rows(spark, rows).select("source_id").distinct().count() == feeds.written_rows(spark, rows).count() == 80_000
+    assert time.monotonic() - started < 90
