@@ -71,3 +71,16 @@ def test_many_results_take_seconds(spark, tmp_path):
         rows = feeds.run_result_feed(spark, source, feed.schema, ledger, enrolments, sink, str(tmp_path / checkpoint))
         assert feeds.written_rows(spark, rows).select("source_id").distinct().count() == feeds.written_rows(spark, rows).count() == 80_000
     assert time.monotonic() - started < 90
+
+
+def test_many_observations_take_seconds(spark, tmp_path):
+    """Made-up observations of 120,000 ids, a third of them known to the ledger."""
+    feed = spark.range(120_000).selectExpr("CAST(id AS string) AS observation_id", "'7' AS patient_id", "'2025-01-01 08:00:00' AS date_text", "'1' AS test_id",
+                                           "'GLU' AS test_code", "'Glucose' AS test_name", "'1.5' AS result", "'' AS unit", "'' AS range")
+    ledger = feed.where("observation_id % 3 = 0").selectExpr("observation_id AS source_id", "'OBS' AS laboratory")
+    source = str(tmp_path / "inbox")
+    feed.repartition(2).write.parquet(source)
+    started = time.monotonic()
+    rows = feeds.run_observation_feed(spark, source, feed.schema, ledger, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert feeds.written_rows(spark, rows).select("source_id").distinct().count() == feeds.written_rows(spark, rows).count() == 80_000
+    assert time.monotonic() - started < 90
