@@ -75,3 +75,19 @@ def test_rows_without_position_get_a_visit(spark, small):
     panels = spark.read.parquet(f"{small}/stored_panels.parquet").limit(0)
     found = check_fixed_visits(rows, panels, placements).first()
     assert (found["visit"], found["slot"], found["status"]) == (place["visit"], 1, "L")
+
+
+def test_snapshots_parse_each_line_once(spark, tmp_path):
+    """Each made-up extract has a good and a damaged line."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    lines = spark.createDataFrame([(_line(),), (_line(test_id="five"),)], "line string")
+    lines = lines.select(F.udf(counted).asNondeterministic()("line").alias("line")).withColumn("source_line", F.col("line"))
+    current, history = extracts.load_result_snapshots(extracts.parse_results(lines), extracts.parse_results(lines), str(tmp_path))
+    assert parsed.value == 4
+    assert [spark.read.parquet(folder).count() for folder in (current, history, str(tmp_path / "rejects"))] == [1, 1, 2]
+    assert spark.read.parquet(str(tmp_path / "rejects")).where("source_line like '%five%'").count() == 2
