@@ -249,21 +249,25 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, model: str, with_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(model)
-        for batch in (b.slice(at, BATCH_DOCUMENTS) for b in batches for at in range(0, b.num_rows, BATCH_DOCUMENTS)):
-            owner, piece, start, data = [], [], [], []
-            for i, text in enumerate(batch.column("text")):
-                ids = tokenizer.encode(text.as_py()) + end
-                for k, at in enumerate(range(0, len(ids), width)):
-                    owner.append(i)
-                    piece.append(k)
-                    start.append(at // 4)
-                    data.append(ids[at: at + width])
-            columns = {
-                "doc_id": batch.column("doc_id").take(pa.array(owner, pa.int64())), "piece": pa.array(piece, pa.int32()),
-                "start": pa.array(start, pa.int64()), "length": pa.array([len(d) // 4 for d in data], pa.int64()),
-                "ids_crc32": pa.array(map(crc32, data), pa.int64()),
-            } | ({"ids": pa.array(data, pa.binary())} if with_ids else {})
-            yield pa.RecordBatch.from_pydict(columns)
+        try:
+            for batch in (b.slice(at, BATCH_DOCUMENTS) for b in batches for at in range(0, b.num_rows, BATCH_DOCUMENTS)):
+                owner, piece, start, data = [], [], [], []
+                for i, text in enumerate(batch.column("text")):
+                    ids = tokenizer.encode(text.as_py()) + end
+                    for k, at in enumerate(range(0, len(ids), width)):
+                        owner.append(i)
+                        piece.append(k)
+                        start.append(at // 4)
+                        data.append(ids[at: at + width])
+                columns = {
+                    "doc_id": batch.column("doc_id").take(pa.array(owner, pa.int64())), "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(start, pa.int64()), "length": pa.array([len(d) // 4 for d in data], pa.int64()),
+                    "ids_crc32": pa.array(map(crc32, data), pa.int64()),
+                } | ({"ids": pa.array(data, pa.binary())} if with_ids else {})
+                yield pa.RecordBatch.from_pydict(columns)
+        finally:  # the process outlives its task, and later steps need the memory
+            tokenizer.clear()
+            pa.default_memory_pool().release_unused()
 
     schema = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
               + ", ids binary" * with_ids)

@@ -72,5 +72,5 @@ class WordTokenizer(dict):
 
 @lru_cache(maxsize=1)
 def word_tokenizer(model: str, most_words: int = 600_000) -> WordTokenizer:
-    """One tokenizer per process, so that tasks share the words seen; a word takes about 200 bytes."""
+    """One tokenizer per process, so that tasks share the words seen unless they clear them; a word takes about 200 bytes."""
     return WordTokenizer(model, most_words)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,7 +12,7 @@ from labrador.llm.mixing import mix_sources, mixed_documents
 from labrador.llm.packing import GROUP_PIECES, MOST_GROUP_SEQUENCES, pack, pack_documents, pack_pieces
 from labrador.llm.scratch import new_folder
 from labrador.llm.token_files import STREAMS, Coder, read_token_files, scaled_frequencies, write_token_files
-from labrador.llm.tokens import read_model
+from labrador.llm.tokens import read_model, word_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,14 @@ def test_mixing(spark, nothing, repeated):
     assert mix_sources(nothing.withColumn("size", F.lit(1)), [1], 1.0).count() == 0
     assert mix_sources(repeated.withColumn("size", F.lit(1)), [1], 1.0).count() == 5
     assert mixed_documents(nothing, [1], 1.0).columns == nothing.columns
+
+
+def test_processes_keep_no_words_after_packing(spark, docs):
+    model = read_model()
+
+    def words_held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(word_tokenizer(model))] * batch.num_rows, pa.int64())})
+
+    assert pack_documents(docs).count() >= docs.count()
+    assert spark.range(0, 64, 1, 16).mapInArrow(words_held, "n long").agg(F.max("n")).first()[0] == 0
