@@ -135,18 +135,20 @@ def take_warehouse_results(results: DataFrame, ledger: DataFrame, enrolments: Da
     result (NULL-safe): new ids, late lines and corrections with a changed value enter,
     repeats of the same result once, whatever else differs in them. Columns: the ledger feed columns plus ``inserted_ts``.
     """
-    adapted = adapt_warehouse(results).withColumn("inserted_ts", F.col("received_ts"))
+    # As text that is never NULL, the result can be a plain key: lines are then shuffled once for both steps below.
+    version = F.coalesce(F.concat(F.lit("="), F.col("result")), F.lit(""))
+    adapted = adapt_warehouse(results).withColumns({"inserted_ts": F.col("received_ts"), "_version": version})
     have = ledger.filter(F.col("laboratory") == config.WAREHOUSE_LAB).select(
-        F.col("source_id").alias("_h_id"), F.col("result").alias("_h_result")
+        F.col("source_id").alias("_h_id"), version.alias("_h_version")
     ).distinct()
     taken = (
         adapted.join(bounded_broadcast(enrolled(enrolments)), "patient_id", "left_semi")
-        .join(have, (F.col("source_id") == F.col("_h_id")) & F.col("result").eqNullSafe(F.col("_h_result")),
-              "left_anti")
+        .join(have, (F.col("source_id") == F.col("_h_id")) & (F.col("_version") == F.col("_h_version")), "left_anti")
     )
     key = ("source_id", "inserted_ts", "result")
     rest = [c for c in LEDGER_FEED_COLUMNS if c not in key]
-    return taken.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_line")).select(*key, "_line.*")
+    return taken.groupBy("source_id", "_version", "inserted_ts").agg(
+        F.min("result").alias("result"), F.min(F.struct(*rest)).alias("_line")).select(*key, "_line.*")
 
 
 def first_observations(observations: DataFrame) -> DataFrame:

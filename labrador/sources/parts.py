@@ -45,16 +45,24 @@ def read_parts(path: str, like: DataFrame, parts: list[int]) -> DataFrame:
     return _table(path, like).where(F.col(PART).isin(parts)).drop(PART)
 
 
-def write_parts(rows: DataFrame, path: str, part: Column) -> DataFrame:
-    """Write ``rows`` in partitions and return the table at ``path``. Partitions without any of ``rows`` stay as they are."""
-    rows.withColumn(PART, part).hint("rebalance", F.col(PART)).write.mode("overwrite").option(
+def write_parts(rows: DataFrame, path: str, part: Column, spread: int | None = None) -> DataFrame:
+    """Write ``rows`` in partitions and return the table at ``path``. Partitions without any of ``rows`` stay as they are.
+
+    Rows of a partition are gathered into few files. Those of the partition ``spread``, which has rows
+    enough for a file of each task, are written where they are and not shuffled.
+    """
+    rows = rows.withColumn(PART, part)
+    gathered = rows if spread is None else rows.where(F.col(PART) != spread)
+    gathered = gathered.hint("rebalance", F.col(PART))
+    (gathered if spread is None else gathered.unionByName(rows.where(F.col(PART) == spread))).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
-    return _table(path, rows).drop(PART)
+    return _table(path, rows.drop(PART)).drop(PART)
 
 
 def replace_rows(table: DataFrame, path: str, changed: DataFrame, key: Sequence[str], part: Column) -> DataFrame:
     """``table``, which lies at ``path``, with ``changed`` rows added, in place of those with the same ``key``."""
     changed = changed.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema))
-    rest = read_parts(path, table, parts_of(changed, part)).join(changed.select(*key), list(key), "left_anti")
-    # Written aside first: the partitions to replace are read for it.
-    return write_parts(cut_lineage(rest.unionByName(changed)), path, part)
+    touched = parts_of(changed, part)
+    rest = read_parts(path, table, touched).join(changed.select(*key), list(key), "left_anti")
+    # Written aside first: the partitions to replace are read for it. Most rows that a run adds are of the newest one.
+    return write_parts(cut_lineage(rest.unionByName(changed)), path, part, max(touched, default=None))
