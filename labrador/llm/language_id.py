Language identification: trigram weights are summed one bit at a time

Symptom: document_languages spent most of its time in Python, telling the language of each text.
Evidence: over 0.51 GB of documents, 178 of 210 CPU seconds a GB were Python's. Each byte of text copied a row of 15 weights from a table too large for the processor's cache, and the text column was read four times.
Fix: weights are looked up bit by bit in small arrays, equal bits are summed once, and trigrams are hashed in 16 bits. Documents per language are counted once instead of twice. Languages and scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 373 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 1835 -> 744 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 0.6 GB of input CPU 245 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 67 -> 35 MB.

@@ -28,13 +28,16 @@ CHUNK = 1 << 18
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 #: Bytes as the classifiers see them: ASCII letters in lower case, other ASCII as a space.
-LETTERS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], dtype=np.int64)
+LETTERS = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], dtype=np.uint16)
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
-    """Hashed trigram at each byte but the last two."""
+    """Hashed trigram at each byte but the last two.
+
+    Products may overflow their 16 bits: ``TRIGRAMS`` divides 2 ** 16, so the remainder stays the same.
+    """
     b = LETTERS[data]
-    return (b[:-2] * 7919 ^ b[1:-1] * 613 ^ b[2:] * 31) % TRIGRAMS
+    return ((b[:-2] * 7919 ^ b[1:-1] * 613 ^ b[2:] * 31) % TRIGRAMS).astype(np.intp)
 
 
 def codewords(languages: int, seed: int = 7) -> np.ndarray:
@@ -53,7 +56,7 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights``: log-odds per trigram and bit; ``trust``: weight of each bit; ``scale``: its usual margin."""
+    """``weights``: log-odds per bit and trigram; ``trust``: weight of each bit; ``scale``: its usual margin."""
 
     languages: list[str]
     code: np.ndarray
@@ -62,7 +65,13 @@ class LanguageModel:
     scale: np.ndarray
 
     def margins(self, texts: list[bytes]) -> np.ndarray:
-        """Mean log-odds per bit of each text, read in chunks of bounded size."""
+        """Mean log-odds per bit of each text, read in chunks of bounded size.
+
+        Weights are looked up bit by bit, as those of one bit fit into a processor's cache. Of few languages, several
+        bits tell the same ones apart; their weights are equal and summed once.
+        """
+        _, first, equal = np.unique(self.code, axis=1, return_index=True, return_inverse=True)
+        bits = self.weights[first].astype(np.float64)
         out, n = np.zeros((len(texts), self.code.shape[1])), np.full(len(texts), 10.0)  # few trigrams say little
         chunk: list[tuple[int, bytes]] = []
         held = 0
@@ -71,8 +80,9 @@ class LanguageModel:
             data = np.frombuffer(b" ".join([b"", *(t for _, t in chunk), b"  "]), np.uint8)
             sizes = np.array([len(t) + 1 for _, t in chunk])
             owner = np.array([i for i, _ in chunk])
-            values = np.add.reduceat(self.weights[trigrams(data)[: sizes.sum()]], np.cumsum(sizes) - sizes, axis=0, dtype=np.float64)
-            np.add.at(out, owner, values)
+            found, starts = trigrams(data)[: sizes.sum()], np.cumsum(sizes) - sizes
+            values = np.array([np.add.reduceat(weights.take(found, mode="clip"), starts) for weights in bits])  # all in range: "clip" only spares a copy
+            np.add.at(out, owner, values[equal].T)
             np.add.at(n, owner, sizes)
 
         for i, text in enumerate(texts):
@@ -103,12 +113,13 @@ def learn_languages(labelled: DataFrame, most_documents: int = 5000) -> Language
     ``most_documents``: about how many documents of each language to learn from.
     """
     known = labelled.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count()
-    languages = [r["lang"] for r in sizes.orderBy("lang").collect()]
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy("lang").collect()}
+    languages = list(sizes)
     if not languages:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < most_documents).select("lang", "text")  # one row per language
+    size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("lang")]
+    sample = known.where(draw * size < most_documents).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -130,8 +141,8 @@ def learn_languages(labelled: DataFrame, most_documents: int = 5000) -> Language
     share = counts / counts.sum(axis=1, keepdims=True)
     code = codewords(len(languages))
     ones, zeros = ((code == s).T @ share / np.maximum((code == s).sum(axis=0), 1)[:, None] for s in (1, -1))
-    weights = np.log(np.maximum(ones, 1e-9) / np.maximum(zeros, 1e-9)).T
-    expected = share @ weights * code  # margin of each language's typical text, positive where the bit comes out right
+    weights = np.log(np.maximum(ones, 1e-9) / np.maximum(zeros, 1e-9))
+    expected = share @ weights.T * code  # margin of each language's typical text, positive where the bit comes out right
     trust = np.maximum(expected.min(axis=0), 0.01)
     return LanguageModel(languages, code, weights.astype(np.float32), trust / trust.mean(), np.maximum(np.abs(expected).mean(axis=0), 1e-6))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labrador.llm.host_reputation import host_reputation, judge_urls, public_suffix, registered_domain
 from labrador.llm.interpolated_lm import CLASSES, context_shares, mixture_weights, score_texts, tally
-from labrador.llm.language_id import identify_languages, in_known_language, learn_languages
+from labrador.llm.language_id import LETTERS, TRIGRAMS, identify_languages, in_known_language, learn_languages
 from labrador.llm.quality_rules import first_rule, judge_quality, learn_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,6 +72,17 @@ def test_languages(docs, rows, nothing):
     assert learn_languages(nothing.select("text", "lang")) is None and in_known_language(nothing).count() == 0
 
 
+def test_margins_are_mean_weights_of_a_texts_trigrams(spark):
+    """Made-up words; rows without a text or a language teach nothing, and a repeated row counts twice."""
+    rows = [("the cat and the hat", "en"), ("the cat and the hat", "en"), ("der Hut und die Katze", "de"), ("el gato y el sombrero", "es"), (None, "en"), (None, "fr"), ("le chat", None), ("", "de")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["de", "en", "es"] and model.weights.shape == (model.code.shape[1], TRIGRAMS)
+    for text in ("", "x", "The Hut!", "der Gato y\n\u00fcber 9 \u4e2d"):
+        b = [int(LETTERS[c]) for c in b" " + text.encode() + b"  "]
+        found = [(x * 7919 ^ y * 613 ^ z * 31) % TRIGRAMS for x, y, z in zip(b, b[1:], b[2:])] if text else []
+        assert np.allclose(model.margins([text.encode()])[0], model.weights[:, found].sum(axis=1, dtype=float) / (10 + len(found)), rtol=1e-12, atol=0)
+
+
 def test_texts_without_any_known_language_stay(docs, rows):
     found = in_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r["doc_id"] for r in found.collect()} == {i for i, text, *_ in rows if any(c.isalpha() for c in text or "")}
