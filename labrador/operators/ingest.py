@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from labrador import config
 from labrador.functions.dims import bounded_broadcast
-from labrador.functions.text import clean_enrolment_patient, clean_feed_patient, strip, trimmed_or_null
+from labrador.functions.text import blank_to_null, clean_enrolment_patient, clean_feed_patient, strip, trimmed_or_null
 from labrador.functions.times import combine_date_minutes, parse_dd_mon_rr, parse_hhmm, parse_iso_seconds, to_minute, zoneless
 
 LEDGER_FEED_COLUMNS = (
@@ -135,20 +135,20 @@ def take_warehouse_results(results: DataFrame, ledger: DataFrame, enrolments: Da
     result (NULL-safe): new ids, late lines and corrections with a changed value enter,
     repeats of the same result once, whatever else differs in them. Columns: the ledger feed columns plus ``inserted_ts``.
     """
-    # As text that is never NULL, the result can be a plain key: lines are then shuffled once for both steps below.
-    version = F.coalesce(F.concat(F.lit("="), F.col("result")), F.lit(""))
-    adapted = adapt_warehouse(results).withColumns({"inserted_ts": F.col("received_ts"), "_version": version})
-    have = ledger.filter(F.col("laboratory") == config.WAREHOUSE_LAB).select(
+    # A taken result is never empty, so empty text can stand for NULL: the result is then a plain key, and lines are shuffled
+    # once for both steps below. Each value crosses that shuffle in one column only; its copies are made afterwards.
+    version = F.coalesce("result", F.lit(""))
+    have = ledger.filter((F.col("laboratory") == config.WAREHOUSE_LAB) & (F.col("result").isNull() | (F.col("result") != ""))).select(
         F.col("source_id").alias("_h_id"), version.alias("_h_version")
     ).distinct()
     taken = (
-        adapted.join(bounded_broadcast(enrolled(enrolments)), "patient_id", "left_semi")
+        adapt_warehouse(results).withColumn("_version", version)
+        .join(bounded_broadcast(enrolled(enrolments)), "patient_id", "left_semi")
         .join(have, (F.col("source_id") == F.col("_h_id")) & (F.col("_version") == F.col("_h_version")), "left_anti")
     )
-    key = ("source_id", "inserted_ts", "result")
-    rest = [c for c in LEDGER_FEED_COLUMNS if c not in key]
-    return taken.groupBy("source_id", "_version", "inserted_ts").agg(
-        F.min("result").alias("result"), F.min(F.struct(*rest)).alias("_line")).select(*key, "_line.*")
+    rest = [c for c in LEDGER_FEED_COLUMNS if c not in ("source_id", "result")]
+    return taken.groupBy("source_id", "_version", F.col("received_ts").alias("inserted_ts")).agg(F.min(F.struct(*rest)).alias("_line")).select(
+        "source_id", "inserted_ts", blank_to_null("_version").alias("result"), "_line.*")
 
 
 def first_observations(observations: DataFrame) -> DataFrame:
