@@ -57,6 +57,26 @@ def test_known_ids_come_from_the_state_and_not_from_the_ledger(spark, tmp_path):
     assert run(ledger.limit(0)) == sorted([*expected, (4, "2", 3)])
 
 
+def test_streamed_results_equal_the_batch_ingest(spark, tmp_path, monkeypatch):
+    """Made-up results without an id or a value, repeated ones, and ones that the ledger knows. No value is streamed twice."""
+    first, second = dt.datetime(2025, 1, 1, 8, 0, 30), dt.datetime(2025, 1, 2)
+    lines = [[(None, "7", "5", first), ("1", " 7", " ", first), ("2", "7", "=", first), ("3", "7", "6", first), ("4", "8", "6", first), ("5", "7", None, first)],
+             [(None, "7", "5", first), ("1", "7", None, first), ("2", "7", "=", second), ("3", "7", " 6", second), ("3", "7", "7", second), ("5", "7", "", second)]]
+    columns = "result_id string, patient_id string, test_id long, test_code string, test_name string, text_result string, test_unit string, range string, inserted_ts timestamp_ntz, collected_ts timestamp_ntz"
+    parts = [spark.createDataFrame([(i, patient, 1, "GLU", None, value, "mg", " ", at, first) for i, patient, value, at in part], columns) for part in lines]
+    ledger = spark.createDataFrame([("3", "6", "CDW"), ("5", None, "CDW"), ("1", "", "CDW"), ("2", "=", "OBS")], "source_id string, result string, laboratory string")
+    enrolments, source, sink = spark.createDataFrame([("7",), ("7",), ("0-7",)], "patient_id string"), str(tmp_path / "inbox"), str(tmp_path / "out")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(source)
+    streamed, unknown = [], feeds.unknown
+    monkeypatch.setattr(feeds, "unknown", lambda batch, batch_id: streamed.append(batch.columns) or unknown(batch, batch_id))
+    expected = feeds.ingest.take_warehouse_results(parts[0].union(parts[1]), ledger, enrolments)
+    for checkpoint in ("first", "second"):  # a new checkpoint takes none again
+        rows = feeds.written_rows(spark, feeds.run_result_feed(spark, source, parts[0].schema, ledger, enrolments, sink, str(tmp_path / checkpoint)))
+        assert rows.columns == expected.columns and _bag(rows) == _bag(expected) and rows.count() == 5
+    assert len(streamed) == 4 and not {"result", "inserted_ts", "laboratory", "status"} & {c for columns in streamed for c in columns}
+
+
 def test_many_results_take_seconds(spark, tmp_path):
     """Made-up results of 120,000 ids, a third of them known to the ledger. A new checkpoint takes none again."""
     ids = spark.range(120_000).select(F.col("id").cast("string").alias("result_id"))
